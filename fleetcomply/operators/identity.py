@@ -5,7 +5,7 @@ shared value links its ids to the value's smallest id (a star), never all pairs,
 value carried by a third of the fleet yields one edge per id. Clusters are the
 connected components, found by iterated min-label propagation with pointer jumping:
 each round joins edges to labels and takes a grouped minimum (combined map-side), and
-the labels are checkpointed to the shared folder so the lineage stays one round long.
+the labels are written as a table in a shared folder so the lineage stays one round long.
 It runs until no label changes, which is exact; the round count grows with the log of
 the component diameter.
 """
@@ -20,6 +20,7 @@ from fleetcomply.functions.rules import valid_serial
 from fleetcomply.functions.text import non_empty
 from fleetcomply.operators.conform import conform_child
 from fleetcomply.operators.scope import device_id_set
+from fleetcomply.session import materialize
 
 
 def identity_links(devices_c: DataFrame, adapters: DataFrame | None,
@@ -54,24 +55,26 @@ def star_edges(links: DataFrame) -> DataFrame:
         .distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work: str,
+                         max_rounds: int = 200) -> DataFrame:
     """(rid, label): the smallest id of each node's component.
 
     ``nodes`` has column ``rid``; ``edges`` has ``src``, ``dst`` in both directions.
+    Each round's labels are written as a table under ``work`` (a shared folder).
     Raises if the labels have not settled after ``max_rounds`` rounds rather than
     returning partial clusters.
     """
-    edges = edges.checkpoint()
-    labels = nodes.select("rid", F.col("rid").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    edges = materialize(edges, f"{work}/edges")
+    labels = materialize(nodes.select("rid", F.col("rid").alias("label")), f"{work}/labels-0")
+    for round_no in range(1, max_rounds + 1):
         offered = (edges.join(labels.withColumnRenamed("rid", "src"), "src")
                    .groupBy(F.col("dst").alias("rid")).agg(F.min("label").alias("offer")))
         step = (labels.join(offered, "rid", "left")
                 .select("rid", F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = step.select(F.col("rid").alias("label"), F.col("label").alias("grand"))
         jumped = (step.join(parent, "label", "left")
-                  .select("rid", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
+                  .select("rid", F.least("label", F.coalesce("grand", "label")).alias("label")))
+        jumped = materialize(jumped, f"{work}/labels-{round_no}")
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "rid")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
@@ -80,11 +83,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
 
 
-def identity_clusters(devices_c: DataFrame, adapters: DataFrame | None,
+def identity_clusters(devices_c: DataFrame, adapters: DataFrame | None, work: str,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """resource_id, cluster_id (smallest id of its cluster) and cluster_size."""
+    """resource_id, cluster_id (smallest id of its cluster) and cluster_size.
+
+    ``work`` is a shared folder for the per-round label tables.
+    """
     nodes = device_id_set(devices_c)
-    labels = connected_components(nodes, star_edges(identity_links(devices_c, adapters, rules)))
+    labels = connected_components(nodes, star_edges(identity_links(devices_c, adapters, rules)),
+                                  work)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("rid").alias("resource_id"), F.col("label").alias("cluster_id"), "cluster_size")

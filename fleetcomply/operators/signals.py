@@ -53,11 +53,12 @@ PAYLOAD_FIELDS = (
     "passwordManagerExplanation", "windowsServices",
 )
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+def _no_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _strings(c: Column) -> Column:
-    return F.coalesce(c, _EMPTY_STRINGS)
+    return F.coalesce(c, _no_strings())
 
 
 def sensor_present(sense_id: Column) -> Column:
@@ -67,7 +68,7 @@ def sensor_present(sense_id: Column) -> Column:
 def antivirus_apps(rules: Rules = DEFAULT_RULES) -> Column:
     """Software signature hits, then the sensor label, then registered product names."""
     sensor = F.when(sensor_present(F.col("d_sense")), F.array(F.lit(rules.sensor_label))) \
-        .otherwise(_EMPTY_STRINGS)
+        .otherwise(_no_strings())
     return F.array_distinct(F.concat(_strings(F.col("av_names")), sensor,
                                      _strings(F.col("av_reg_names"))))
 
@@ -196,7 +197,7 @@ def payload_columns(has_services: bool, rules: Rules = DEFAULT_RULES) -> list[Co
         antivirus_enabled().alias("antivirusEnabled"),
         F.struct(antivirus_apps(rules).alias("antivirusApps")).alias("antivirusExplanation"),
         app_list().alias("appList"),
-        _EMPTY_STRINGS.alias("browserExtensions"),
+        _no_strings().alias("browserExtensions"),
         auto_update_enabled(rules).alias("autoUpdateEnabled"),
         auto_update_text(rules).alias("autoUpdateExplanation"),
         firewall_enabled(has_services, rules).alias("firewallEnabled"),

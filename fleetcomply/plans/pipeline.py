@@ -2,7 +2,7 @@
 
 ``build_plan`` declares the whole run as lazy DataFrames (users -> employment check ->
 device scope -> matching -> child summaries -> payloads -> gates). ``execute`` runs it:
-it checkpoints the merged records and the gated payloads to the shared folder (cutting
+it materializes the merged records and the gated payloads as tables in the run folder (cutting
 lineage so a lost executor recomputes from there, and so the several outputs do not
 recompute the joins), writes the raw, payload and rejected outputs as JSON Lines,
 delivers accepted records and reports the run funnel and the antivirus state histogram.
@@ -30,6 +30,7 @@ from fleetcomply.operators.scope import (
     scope_by_user,
 )
 from fleetcomply.operators.signals import payload, sandbox_rewrite, test_overlay
+from fleetcomply.session import materialize
 from fleetcomply.sources.delivery import Transport, deliver
 from fleetcomply.sources.export import run_folder, write_json_lines
 from fleetcomply.sources.registry import Inventory
@@ -166,7 +167,7 @@ def execute(spark: SparkSession, plan: RunPlan, output_dir: str, *,
             transport: Transport | None = None, deliver_records: bool = True,
             test_tag: bool = False, parallelism: int = 10,
             started: dt.datetime | None = None) -> RunResult:
-    """Run the plan: checkpoint, write outputs, gate, deliver and report.
+    """Run the plan: materialize, write outputs, gate, deliver and report.
 
     Raises EmptyRunError when no user, scoped device or record remains. Delivery is
     skipped when ``deliver_records`` is false or no transport is given; a test-overlay
@@ -180,12 +181,12 @@ def execute(spark: SparkSession, plan: RunPlan, output_dir: str, *,
         raise EmptyRunError("no users remain after the employment check")
     if plan.scoped.isEmpty():
         raise EmptyRunError("no devices are in scope")
-    records = plan.records.checkpoint()
+    records = materialize(plan.records, f"{folder}/_work/records")
     if records.isEmpty():
         raise EmptyRunError("no merged records were assembled")
     outputs = {"raw": f"{folder}/raw", "payloads": f"{folder}/payloads"}
     write_json_lines(raw_record(records), outputs["raw"])
-    tagged = plan.tagged(records).checkpoint()
+    tagged = materialize(plan.tagged(records), f"{folder}/_work/tagged")
     write_json_lines(tagged.drop("rejection_reason"), outputs["payloads"])
     rejected = gates.rejected(tagged)
     if not rejected.isEmpty():

@@ -610,7 +610,7 @@ def child_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checkpoint_dir(spark)
     return identity.identity_clusters(_devices(spark, tables_dir),
-                                      read_table(spark, tables_dir, "network_adapter"))
+                                      read_table(spark, tables_dir, "network_adapter"),
+                                      _run_dir(spark, "identity"))
 

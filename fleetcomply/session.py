@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "fleetcomply.work.dir"
 
@@ -64,3 +64,14 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_dir(spark).rstrip('/')}/fleetcomply"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table at ``path`` (a shared folder) and read it back.
+
+    This cuts the lineage: later actions read the table instead of recomputing the
+    plan, and a lost executor costs a re-read, not a recomputation. Unlike
+    ``DataFrame.checkpoint()`` the plan runs once, not once to count and once to write.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
