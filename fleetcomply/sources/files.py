@@ -46,6 +46,11 @@ def read_csv_parts(spark: SparkSession, path: str, columns: list[str],
     return null_tokens(raw.where(~F.coalesce(is_header, F.lit(False))), rules)
 
 
+def _unnamed(name: str, position: int) -> bool:
+    """A header cell that was empty: Spark names it ``_c<i>`` (or by the empty marker)."""
+    return name == f"_c{position}" or name.startswith(_EMPTY_MARK) or name.strip() == ""
+
+
 def read_roster(spark: SparkSession, path: str, *, types: dict[str, str] | None = None,
                 machine_names: DataFrame | None = None,
                 machine_column: str = "Netbios_Name0") -> DataFrame:
@@ -56,7 +61,7 @@ def read_roster(spark: SparkSession, path: str, *, types: dict[str, str] | None
     listed name exactly are kept; no null-token cleaning is applied.
     """
     raw = _restore_empty(_csv(spark, header=True).csv(path))
-    named = [c for i, c in enumerate(raw.columns) if c != f"_c{i}" and c.strip() != ""]
+    named = [c for i, c in enumerate(raw.columns) if not _unnamed(c, i)]
     typed = raw.select(*[
         (F.col(f"`{c}`").try_cast(types[c]) if types and c in types and types[c] != "string"
          else F.col(f"`{c}`")).alias(c) for c in named])
