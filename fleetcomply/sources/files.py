@@ -20,7 +20,8 @@ _EMPTY_MARK = "\u0000"
 
 def _csv(spark: SparkSession, schema: StructType | None = None, header: bool = False):
     reader = (spark.read.option("header", header).option("multiLine", True)
-              .option("escape", '"').option("emptyValue", _EMPTY_MARK))
+              .option("escape", '"').option("emptyValue", _EMPTY_MARK)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     return reader.schema(schema) if schema is not None else reader
 
 
