@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from fleetcomply.config import DEFAULT_RULES, Rules
 from fleetcomply.operators import children as ch
-from fleetcomply.sources.registry import Inventory
+from fleetcomply.operators.conform import resource_id
+from fleetcomply.sources.registry import CHILD_TABLES, ID_SPELLINGS, Inventory
+from fleetcomply.sources.tables import Columns
 
 
 @dataclass
@@ -94,22 +96,49 @@ def attach_children(pairs: DataFrame, summaries: ChildSummaries) -> DataFrame:
 def raw_record(records: DataFrame) -> DataFrame:
     """The raw merged record as written to the raw output.
 
-    Single-row children appear as the attached row (null when none); many-row children
-    appear as their row counts. The many-row children themselves are written as flat
-    rows next to it (see ``raw_children``), so no record has to hold a device's whole
-    software inventory.
+    It holds the matched user row, the device row and, per child table, whether rows
+    exist (single-row tables) or how many (many-row tables). The child rows themselves
+    are written next to it, flat and keyed by ``resource_id`` (see ``raw_children``), so
+    no record has to hold a device's whole software inventory.
     """
     return records.select(
         F.col("d_rid").alias("resource_id"),
         F.col("matched_by"),
         F.col("user"),
         F.col("device"),
-        F.col("wu").alias("windows_update"),
-        F.col("bl").alias("bitlocker"),
-        F.col("ss").alias("screensaver"),
-        F.struct(F.col("mac").alias("MACAddress0")).alias("network_adapter"),
+        F.col("has_update").alias("has_windows_update"),
+        F.col("has_bitlocker"),
+        F.col("has_screensaver"),
+        F.col("has_adapter").alias("has_network_adapter"),
         F.coalesce(F.col("software_rows"), F.lit(0)).alias("installed_software_rows"),
         F.coalesce(F.col("service_rows"), F.lit(0)).alias("services_rows"),
         F.coalesce(F.col("av_reg_rows"), F.lit(0)).alias("antivirus_product_rows"),
         F.coalesce(F.col("fw_reg_rows"), F.lit(0)).alias("firewall_product_rows"),
     )
+
+
+def raw_children(inventory: Inventory, records: DataFrame) -> dict[str, DataFrame]:
+    """Per supplied child table, the rows attached to the records, id as ``resource_id``.
+
+    Single-row tables give the attached (last) row per device; many-row tables give all
+    rows of the matched devices. Each is a left semi join on the distinct device ids of
+    the records, so a device shared by several records appears once.
+    """
+    ids = records.select(F.col("d_rid").alias("_rid")).where(F.col("_rid").isNotNull()).distinct()
+    out = {}
+    for spec in CHILD_TABLES:
+        child = inventory.child(spec.name)
+        if child is None:
+            continue
+        cols = Columns(child)
+        rest = cols.passthrough(exclude=ID_SPELLINGS)
+        keyed = cols.df.select(resource_id(cols).alias("_rid"), *rest)
+        kept = keyed.join(ids, "_rid", "left_semi")
+        names = [c for c in keyed.columns if c != "_rid"]
+        if spec.many:
+            out[spec.name] = kept.select(F.col("_rid").alias("resource_id"), *names)
+        else:
+            out[spec.name] = (kept.groupBy("_rid")
+                              .agg(F.max_by(F.struct(*names), F.col("_ord")).alias("_row"))
+                              .select(F.col("_rid").alias("resource_id"), "_row.*"))
+    return out

@@ -22,6 +22,7 @@ from fleetcomply.operators.conform import conform_devices, conform_users
 from fleetcomply.operators.matching import match_with_fallback
 from fleetcomply.operators.personnel import active_users
 from fleetcomply.operators.records import attach_children, child_summaries, raw_record
+from fleetcomply.operators.records import raw_children as raw_children_of
 from fleetcomply.operators.reports import av_state_distribution
 from fleetcomply.operators.scope import (
     name_prefix_filter,
@@ -165,27 +166,33 @@ class RunResult:
 
 def execute(spark: SparkSession, plan: RunPlan, output_dir: str, *,
             transport: Transport | None = None, deliver_records: bool = True,
-            test_tag: bool = False, parallelism: int = 10,
+            test_tag: bool = False, parallelism: int = 10, raw_children: bool = True,
             started: dt.datetime | None = None) -> RunResult:
     """Run the plan: materialize, write outputs, gate, deliver and report.
 
     Raises EmptyRunError when no user, scoped device or record remains. Delivery is
     skipped when ``deliver_records`` is false or no transport is given; a test-overlay
-    run refuses any transport not marked as a test sink.
+    run refuses any transport not marked as a test sink. ``raw_children`` also writes the
+    child rows attached to the records (``raw_<table>``), flat and keyed by device id.
     """
     if plan.options.test_overlay and deliver_records and transport is not None \
             and not transport.is_test_sink:
         raise PermissionError("forced-pass records may only go to a sink marked as test")
     folder = run_folder(output_dir, started or dt.datetime.now(dt.timezone.utc), test=test_tag)
-    if plan.users.isEmpty():
-        raise EmptyRunError("no users remain after the employment check")
-    if plan.scoped.isEmpty():
-        raise EmptyRunError("no devices are in scope")
     records = materialize(plan.records, f"{folder}/_work/records")
     if records.isEmpty():
+        # Only an empty run pays for finding out which stage emptied it.
+        if plan.users.isEmpty():
+            raise EmptyRunError("no users remain after the employment check")
+        if plan.scoped.isEmpty():
+            raise EmptyRunError("no devices are in scope")
         raise EmptyRunError("no merged records were assembled")
     outputs = {"raw": f"{folder}/raw", "payloads": f"{folder}/payloads"}
     write_json_lines(raw_record(records), outputs["raw"])
+    if raw_children:
+        for table, rows in raw_children_of(plan.inventory, records).items():
+            outputs[f"raw_{table}"] = f"{folder}/raw_{table}"
+            write_json_lines(rows, outputs[f"raw_{table}"])
     tagged = materialize(plan.tagged(records), f"{folder}/_work/tagged")
     write_json_lines(tagged.drop("rejection_reason"), outputs["payloads"])
     rejected = gates.rejected(tagged)
@@ -207,5 +214,6 @@ def execute(spark: SparkSession, plan: RunPlan, output_dir: str, *,
                            parallelism=parallelism,
                            require_test_sink=plan.options.test_overlay)
     return RunResult(folder=folder, records=records, tagged=tagged, accepted=accepted,
-                     rejected=rejected, funnel=spark.read.json(outputs["funnel"]),
+                     rejected=rejected,
+                     funnel=spark.read.schema("stage string, rows bigint").json(outputs["funnel"]),
                      av_states=av_states, receipts=receipts, outputs=outputs)

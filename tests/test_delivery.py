@@ -118,3 +118,27 @@ def test_validating_sink_checks_records():
                    '"appList": [{"name": "x"}]}')
     bad = sink.post('{"personnelId": "a", "externalId": "1", "platformName": "WINDOWS", "appList": [1]}')
     assert ok.status == 200 and bad.status == 422
+
+
+@dataclass
+class Directory(dv.Transport):
+    """An in-process HR directory (made-up people for the test)."""
+
+    is_test_sink: bool = True
+
+    def get(self, key):
+        if key.startswith("gone"):
+            return dv.Response(404, "")
+        if key.startswith("locked"):
+            return dv.Response(401, "no")
+        return dv.Response(200, '{"employmentStatus": "CURRENT_EMPLOYEE"}')
+
+
+def test_lookup_statuses_builds_the_personnel_table(spark, scratch_dir):
+    emails = spark.createDataFrame([("ann@x.example",), ("ann@x.example",), ("gone@x.example",),
+                                    ("locked@x.example",), ("no-at-sign",)], "email string")
+    table = dv.lookup_statuses(spark, emails, Directory(), f"{scratch_dir}/personnel",
+                               policy=dv.RetryPolicy(attempts=2, delays=(0.0,)))
+    got = {r.email: (r.employment_status, r.lookup_error) for r in table.collect()}
+    assert got == {"ann@x.example": ("CURRENT_EMPLOYEE", False), "gone@x.example": (None, False),
+                   "locked@x.example": (None, True)}
