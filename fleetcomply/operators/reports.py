@@ -32,10 +32,13 @@ def av_state_distribution(scoped: DataFrame, antivirus: DataFrame | None,
         return scoped.sparkSession.createDataFrame([], schema)
     ids = device_id_set(scoped)
     rows = conform_child(antivirus, {"name": ("display_name0",), "state": ("product_state0",)})
-    kept = rows.join(ids, "rid", "left_semi")
-    return (kept.select(F.coalesce(non_empty(F.col("name")), F.lit(NO_NAME)).alias("display_name"),
-                        F.col("state").alias("product_state"))
-            .groupBy("display_name", "product_state").agg(F.count(F.lit(1)).alias("rows"))
+    per_device = (rows.where(F.col("rid").isNotNull())
+                  .select("rid", F.coalesce(non_empty(F.col("name")), F.lit(NO_NAME))
+                          .alias("display_name"), F.col("state").alias("product_state"))
+                  .groupBy("rid", "display_name", "product_state")
+                  .agg(F.count(F.lit(1)).alias("rows")))
+    return (per_device.join(ids, "rid", "left_semi")
+            .groupBy("display_name", "product_state").agg(F.sum("rows").alias("rows"))
             .withColumn("decode", product_state_label(F.col("product_state"), rules)))
 
 
@@ -115,23 +118,30 @@ def app_count_quantiles(accepted: DataFrame, accuracy: int = 10000) -> DataFrame
              F.col("_q")[2].alias("p99"))
 
 
-def known_software(devices_c: DataFrame, software: DataFrame) -> DataFrame:
-    """Software rows (rid, name, version) of known device ids, repeats kept."""
+def known_software_items(devices_c: DataFrame, software: DataFrame) -> DataFrame:
+    """(rid, name, version, rows) of software on known device ids, non-empty names only.
+
+    Rows are reduced to one per (device, name, version) before the device-id join, so a
+    device holding a large share of all rows reaches the join as its distinct items.
+    """
     rows = conform_child(software, {"name": ("product_name_0",), "version": ("product_version_0",)})
-    return rows.join(device_id_set(devices_c), "rid", "left_semi")
+    items = (rows.where(F.col("rid").isNotNull() & non_empty(F.col("name")).isNotNull())
+             .groupBy("rid", "name", "version").agg(F.count(F.lit(1)).alias("rows")))
+    return items.join(device_id_set(devices_c), "rid", "left_semi")
 
 
 def software_install_counts(devices_c: DataFrame, software: DataFrame) -> DataFrame:
     """Per non-empty product name: distinct devices, rows and distinct non-empty versions.
 
-    The distinct counts are computed from a (name, device) and a (name, version)
-    pre-aggregation, so a popular product spreads across tasks by its second key.
+    All three come from the per-(device, name, version) items, grouped by name; the
+    distinct counts are pre-aggregations on (name, device) and (name, version), so a
+    popular product spreads across tasks by its second key.
     """
-    rows = known_software(devices_c, software).where(non_empty(F.col("name")).isNotNull())
-    installs = rows.groupBy("name").agg(F.count(F.lit(1)).alias("installs"))
-    devices = (rows.select("name", "rid").distinct().groupBy("name")
+    items = known_software_items(devices_c, software)
+    installs = items.groupBy("name").agg(F.sum("rows").alias("installs"))
+    devices = (items.select("name", "rid").distinct().groupBy("name")
                .agg(F.count(F.lit(1)).alias("devices")))
-    versions = (rows.where(non_empty(F.col("version")).isNotNull())
+    versions = (items.where(non_empty(F.col("version")).isNotNull())
                 .select("name", "version").distinct().groupBy("name")
                 .agg(F.count(F.lit(1)).alias("versions")))
     return (installs.join(devices, "name").join(versions, "name", "left")
@@ -142,8 +152,8 @@ def software_install_counts(devices_c: DataFrame, software: DataFrame) -> DataFr
 def software_devices_approx(devices_c: DataFrame, software: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Approximate distinct devices per product name (HyperLogLog++, ``rsd`` relative error)."""
-    rows = known_software(devices_c, software).where(non_empty(F.col("name")).isNotNull())
-    return rows.groupBy(F.col("name").alias("product_name")).agg(
+    items = known_software_items(devices_c, software)
+    return items.groupBy(F.col("name").alias("product_name")).agg(
         F.approx_count_distinct("rid", rsd).cast("double").alias("devices_approx"))
 
 
@@ -165,3 +175,65 @@ def child_coverage(spark, scoped: DataFrame, children: dict[str, DataFrame | Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def department_compliance_gaps(accepted_with_user: DataFrame) -> DataFrame:
+    """Per user department: accepted devices and how many miss each signal.
+
+    A signal that is false or unknown (null) counts as missed. Input: accepted payloads
+    with the matched user row in column ``user``.
+    """
+    misses = {s: ~F.coalesce(F.col(s), F.lit(False)) for s in SIX_SIGNALS}
+    names = ("antivirus", "password_manager", "auto_update", "firewall", "encryption",
+             "screen_lock")
+    any_miss = F.lit(False)
+    for m in misses.values():
+        any_miss = any_miss | m
+    return accepted_with_user.groupBy(F.col("user.department0").alias("department")).agg(
+        F.count(F.lit(1)).alias("devices"),
+        *[F.count_if(misses[s]).alias(f"missing_{n}") for s, n in zip(SIX_SIGNALS, names)],
+        F.count_if(any_miss).alias("not_fully_compliant"))
+
+
+def stale_inventory(scoped: DataFrame, children: dict[str, DataFrame | None],
+                    days: int = 30) -> DataFrame:
+    """Per child table: scoped devices with rows, and those whose newest scan is stale.
+
+    A device is stale in a table when its newest ``timestamp0`` there is more than
+    ``days`` days older than the newest ``timestamp0`` of the whole table. Each table is
+    reduced to one row per device (map-side combined) before the scoped-id join; the
+    table-wide newest scan is a one-row aggregate, broadcast with that fixed size.
+    """
+    ids = device_id_set(scoped)
+    parts = []
+    for name, df in children.items():
+        if df is None or "timestamp0" not in df.columns:
+            continue
+        rows = _child_scans(df)
+        newest = rows.groupBy("rid").agg(F.max("ts").alias("newest"))
+        scoped_newest = newest.join(ids, "rid", "left_semi")
+        overall = rows.agg(F.max("ts").alias("table_newest")).withColumn("_one", F.lit(1))
+        flagged = (scoped_newest.withColumn("_one", F.lit(1))
+                   .join(F.broadcast(overall), "_one")
+                   .withColumn("stale", F.col("newest") < F.col("table_newest")
+                               - F.make_interval(days=F.lit(days))))
+        parts.append(flagged.agg(
+            F.count(F.lit(1)).alias("devices_with_rows"),
+            F.count_if(F.col("stale")).alias("stale_devices"),
+            F.min("newest").alias("oldest_newest_scan"),
+        ).select(F.lit(name).alias("table"), "devices_with_rows", "stale_devices",
+                 "oldest_newest_scan"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _child_scans(child: DataFrame) -> DataFrame:
+    """(rid, ts): the device id and scan time of every child row with an id."""
+    from fleetcomply.operators.conform import resource_id
+    from fleetcomply.sources.tables import Columns
+
+    cols = Columns(child)
+    return (cols.df.select(resource_id(cols).alias("rid"), cols.col("timestamp0").alias("ts"))
+            .where(F.col("rid").isNotNull()))

@@ -573,7 +573,8 @@ def duplicate_external_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fleet reports
 
 def _accepted_run(spark, tables_dir):
-    return _execute(spark, tables_dir, deliver_records=False).accepted
+    """The accepted rows of a full table-mode run, as a lazy frame (no outputs written)."""
+    return gates.accepted(_plan(spark, tables_dir).tagged())
 
 
 def fleet_compliance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -614,3 +615,16 @@ def device_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       read_table(spark, tables_dir, "network_adapter"),
                                       _run_dir(spark, "identity"))
 
+
+
+def department_compliance_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user department, accepted devices missing each signal (full table-mode run)."""
+    plan = _plan(spark, tables_dir)
+    tagged = gates.tag_rejections(payload(plan.records, plan.has_services, keep=("user",)))
+    return reports.department_compliance_gaps(tagged.where(F.col("rejection_reason").isNull()))
+
+
+def stale_inventory_report(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Per child table, scoped devices whose newest scan is over ``days`` days behind."""
+    inventory = load_inventory(spark, tables_dir, with_personnel=False)
+    return reports.stale_inventory(_scoped(spark, tables_dir), inventory.children, days)

@@ -83,7 +83,8 @@ USERS_CTE = f"""u AS (
   SELECT _ord AS u_ord, ResourceID AS u_rid, {nt('user_name0')} AS u_name,
          {nt('windows_nt_domain0')} AS u_domain, {ne(nt('Netbios_Name0'))} AS u_machine,
          coalesce({ne(nt('User_Princiipal_Name0'))}, {ne(nt('user_principal_name0'))}) AS u_principal,
-         lower(coalesce({ne(nt('User_Princiipal_Name0'))}, {ne(nt('user_principal_name0'))})) AS u_email
+         lower(coalesce({ne(nt('User_Princiipal_Name0'))}, {ne(nt('user_principal_name0'))})) AS u_email,
+         {nt('department0')} AS u_department
   FROM users)"""
 
 PERSONNEL_CTE = """hr AS (
@@ -270,7 +271,7 @@ PAYLOAD_COLUMNS = ("personnelId, serialNumber, alias, externalId, model, macAddr
                    "screenLockExplanation, screenLockTime, passwordManagerEnabled, "
                    "passwordManagerExplanation, windowsServices")
 
-GATES_CTE = f"""pl AS (SELECT {PAYLOAD_SELECT}, u_ord, d_ord FROM r),
+GATES_CTE = f"""pl AS (SELECT {PAYLOAD_SELECT}, u_ord, d_ord, u_department FROM r),
 pre AS (
   SELECT *, CASE WHEN personnelId IS NULL OR {strip('personnelId')} = '' THEN 'missing_personnelId'
                  WHEN len(appList) = 0 THEN 'empty_applist'
@@ -636,3 +637,28 @@ SANDBOX_REWRITE_SQL = TABLE_MODE + (
     f"FROM (SELECT {PAYLOAD_COLUMNS} FROM pl)")
 COMPLIANCE_TEST_PUSH_SQL = run_ctes(active=True) + \
     f"{_OVERLAY} FROM (SELECT {PAYLOAD_COLUMNS} FROM tagged WHERE rejection_reason IS NULL)"
+
+DEPARTMENT_COMPLIANCE_GAPS_SQL = run_ctes(active=True) + """
+SELECT u_department AS department, count(*) AS devices,
+  count(*) FILTER (WHERE NOT coalesce(antivirusEnabled, false)) AS missing_antivirus,
+  count(*) FILTER (WHERE NOT coalesce(passwordManagerEnabled, false)) AS missing_password_manager,
+  count(*) FILTER (WHERE NOT coalesce(autoUpdateEnabled, false)) AS missing_auto_update,
+  count(*) FILTER (WHERE NOT coalesce(firewallEnabled, false)) AS missing_firewall,
+  count(*) FILTER (WHERE NOT coalesce(encryptionEnabled, false)) AS missing_encryption,
+  count(*) FILTER (WHERE NOT coalesce(screenLockEnabled, false)) AS missing_screen_lock,
+  count(*) FILTER (WHERE NOT (coalesce(antivirusEnabled, false) AND coalesce(passwordManagerEnabled, false)
+      AND coalesce(autoUpdateEnabled, false) AND coalesce(firewallEnabled, false)
+      AND coalesce(encryptionEnabled, false) AND coalesce(screenLockEnabled, false))) AS not_fully_compliant
+FROM tagged WHERE rejection_reason IS NULL GROUP BY 1"""
+STALE_INVENTORY_REPORT_SQL = _with(USERS_CTE, DEVICES_CTE, scoped_cte("u")) + \
+    ", ids AS (SELECT DISTINCT d_rid AS rid FROM s WHERE d_rid IS NOT NULL)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS \"table\", count(*) AS devices_with_rows, "
+        f"count(*) FILTER (WHERE newest < (SELECT max(timestamp0) FROM {t} WHERE {c} IS NOT NULL) "
+        f"- INTERVAL 30 DAY) AS stale_devices, min(newest) AS oldest_newest_scan "
+        f"FROM (SELECT {c} AS rid, max(timestamp0) AS newest FROM {t} WHERE {c} IN (SELECT rid FROM ids) "
+        f"GROUP BY 1)"
+        for t, c in (("windows_update", "RESOURCEID"), ("installed_software", "resource_id"),
+                     ("antivirus_product", "ResourceID"), ("firewall_product", "ResourceID"),
+                     ("bitlocker", "ResourceID"), ("screensaver", "ResourceID"),
+                     ("services", "ResourceID"), ("network_adapter", "ResourceID")))

@@ -7,7 +7,9 @@ the job reads it from the session and never falls back to a machine-local folder
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +77,33 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers that run delivery and lookups.
+
+    When the package is not installed on the executors, a zip of it is written once per
+    application to the shared work folder and added with ``addPyFile``.
+    """
+    import fleetcomply
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(fleetcomply.__file__))
+    target = f"{work_dir(spark)}/_py/{app}"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" not in local:
+        os.makedirs(local, exist_ok=True)
+        archive = os.path.join(local, "fleetcomply.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetcomply.session import ship_package
+
 RECEIPT_DDL = ("part int, seq bigint, externalId string, personnelId string, alias string, "
                "ok boolean, status int, attempts int, error string")
 STATUS_DDL = "email string, employment_status string, lookup_error boolean, checked_at timestamp"
@@ -189,6 +191,7 @@ def deliver(spark: SparkSession, accepted: DataFrame, transport: Transport, rece
     """
     if require_test_sink and not transport.is_test_sink:
         raise PermissionError("forced-pass records may only go to a sink marked as test")
+    ship_package(spark)
     bodies = (accepted.repartitionByRange(max(1, parallelism), "externalId")
               .sortWithinPartitions("externalId")
               .select("externalId", "personnelId", "alias",
@@ -242,6 +245,7 @@ def lookup_statuses(spark: SparkSession, emails: DataFrame, transport: Transport
     error; failed lookups set ``lookup_error``. Reading the written table back keeps the
     lookups to one pass.
     """
+    ship_package(spark)
     distinct = emails.select("email").where(F.col("email").contains("@")).distinct()
 
     def lookup_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

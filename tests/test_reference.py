@@ -75,6 +75,7 @@ CASES = [
     ("child_coverage", "CHILD_COVERAGE_SQL"),
     ("registry_load", "REGISTRY_LOAD_SQL"),
     ("resource_ids", "RESOURCE_ID_SQL"),
+    ("stale_inventory_report", "STALE_INVENTORY_REPORT_SQL"),
 ]
 
 # Whole runs, checked on the table set with nulls, repeats and repeated keys.
@@ -87,6 +88,7 @@ RUNS = [
     ("run_funnel", "RUN_FUNNEL_SQL"),
     ("fleet_compliance_summary", "FLEET_COMPLIANCE_SUMMARY_SQL"),
     ("user_compliance_rollup", "USER_COMPLIANCE_ROLLUP_SQL"),
+    ("department_compliance_gaps", "DEPARTMENT_COMPLIANCE_GAPS_SQL"),
 ]
 
 
