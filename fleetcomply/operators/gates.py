@@ -41,14 +41,23 @@ def duplicate_ids(prechecked: DataFrame) -> DataFrame:
 
 
 def tag_rejections(payloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Payloads plus ``rejection_reason`` (null when the record is accepted)."""
+    """Payloads plus ``rejection_reason`` (null when the record is accepted).
+
+    One left join decides gate four. Survivors of gates one to three join on their key;
+    records already rejected join on a hash of their own content under another prefix,
+    which matches nothing and spreads them over all partitions, so records without a
+    key never gather in one task.
+    """
+    cols = list(payloads.columns)
     pre = payloads.withColumn("_pre", first_three_reasons(rules))
-    dups = duplicate_ids(pre).select("externalId", F.lit(True).alias("_dup"))
-    joined = pre.join(dups, "externalId", "left")
-    reason = F.coalesce(F.col("_pre"),
-                        F.when(F.col("_dup"), F.lit(REASON_DUPLICATE_EXTERNAL)))
-    cols = [c for c in payloads.columns]
-    return joined.select(*cols, reason.alias("rejection_reason"))
+    dups = duplicate_ids(pre).select(F.concat(F.lit("k"), F.col("externalId")).alias("_k"),
+                                     F.lit(True).alias("_dup"))
+    spread = F.concat(F.lit("r"), F.xxhash64(*[F.col(c) for c in cols]).cast("string"))
+    keyed = pre.withColumn("_k", F.when(F.col("_pre").isNull(),
+                                        F.concat(F.lit("k"), F.col("externalId")))
+                           .otherwise(spread))
+    reason = F.coalesce(F.col("_pre"), F.when(F.col("_dup"), F.lit(REASON_DUPLICATE_EXTERNAL)))
+    return keyed.join(dups, "_k", "left").select(*cols, reason.alias("rejection_reason"))
 
 
 def accepted(tagged: DataFrame) -> DataFrame:

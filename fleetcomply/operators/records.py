@@ -78,7 +78,9 @@ def attach_children(pairs: DataFrame, summaries: ChildSummaries) -> DataFrame:
     """Left-join every supplied summary to the pairs on ``d_rid``.
 
     Adds ``has_<table>`` flags: true when the table was supplied and has rows for the
-    device. For an absent table the summary columns are typed nulls.
+    device. For an absent table the summary columns are typed nulls. A pair whose device
+    has no id matches nothing; such pairs share one join partition, which adaptive
+    execution splits across tasks (skew join) when it grows large.
     """
     out = pairs
     for name, columns in _SUMMARY_COLUMNS.items():
