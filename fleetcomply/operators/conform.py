@@ -58,17 +58,52 @@ def _typed(cols: Columns, name: str, dtype: str) -> Column:
     return cols.col(name).cast("string").try_cast(dtype)
 
 
-def exclusion_reason(cols: Columns) -> Column:
-    """The first eligibility test a device row fails, or null. A null never fails."""
-    os_name = cols.get(cols.first_present(OS_NAME) or OS_NAME[0])
-    fails = [
-        _typed(cols, "is_assigned_to_user0", "boolean") == F.lit(False),
-        _typed(cols, "is_virtual_machine0", "boolean") == F.lit(True),
-        _typed(cols, "decommissioned0", "bigint") != F.lit(0),
-        _typed(cols, "obsolete0", "bigint") != F.lit(0),
-        _typed(cols, "active0", "bigint") == F.lit(0),
-        os_name.contains("Server"),
+def eligibility_columns(cols: Columns) -> list[Column]:
+    """Five eligibility inputs as typed columns ``d_assigned`` ... ``d_active`` (the sixth is ``d_os``).
+
+    When the source already has the expected type these are plain column references,
+    so filters on them reach the Parquet scan.
+    """
+    return [
+        _typed(cols, "is_assigned_to_user0", "boolean").alias("d_assigned"),
+        _typed(cols, "is_virtual_machine0", "boolean").alias("d_virtual"),
+        _typed(cols, "decommissioned0", "bigint").alias("d_decommissioned"),
+        _typed(cols, "obsolete0", "bigint").alias("d_obsolete"),
+        _typed(cols, "active0", "bigint").alias("d_active"),
+    ]
+
+
+def eligibility_failures() -> list[Column]:
+    """Per test, the condition under which a conformed device fails it (null never fails)."""
+    return [
+        F.col("d_assigned") == F.lit(False),
+        F.col("d_virtual") == F.lit(True),
+        F.col("d_decommissioned") != F.lit(0),
+        F.col("d_obsolete") != F.lit(0),
+        F.col("d_active") == F.lit(0),
+        F.col("d_os").contains("Server"),
     ]
+
+
+def eligibility_condition() -> Column:
+    """All six tests pass, written as ``(c IS NULL OR test)`` terms that push down."""
+    passes = [
+        F.col("d_assigned").isNull() | F.col("d_assigned"),
+        F.col("d_virtual").isNull() | ~F.col("d_virtual"),
+        F.col("d_decommissioned").isNull() | (F.col("d_decommissioned") == 0),
+        F.col("d_obsolete").isNull() | (F.col("d_obsolete") == 0),
+        F.col("d_active").isNull() | (F.col("d_active") != 0),
+        F.col("d_os").isNull() | ~F.col("d_os").contains("Server"),
+    ]
+    cond = passes[0]
+    for p in passes[1:]:
+        cond = cond & p
+    return cond
+
+
+def exclusion_reason() -> Column:
+    """The first eligibility test a conformed device row fails, or null."""
+    fails = eligibility_failures()
     expr = None
     for reason, fail in zip(EXCLUSION_REASONS, fails):
         cond = F.coalesce(fail, F.lit(False))
@@ -103,9 +138,9 @@ def conform_devices(devices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         cols.first_non_empty(BUILD).alias("d_build"),
         cols.get("sense_id").alias("d_sense"),
         policy_off.alias("d_policy_off"),
-        exclusion_reason(cols).alias("d_exclusion"),
+        *eligibility_columns(cols),
         F.struct(*raw).alias("device"),
-    )
+    ).withColumn("d_exclusion", exclusion_reason())
 
 
 def conform_users(users: DataFrame) -> DataFrame:

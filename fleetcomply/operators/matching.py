@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from fleetcomply.functions.text import lower_stripped_or_empty
 
-DEVICE_COLUMNS = ("d_ord", "d_rid", "d_machine", "d_netbios", "d_user", "d_domain", "d_serial",
-                  "d_directory", "d_model", "d_os", "d_build", "d_sense", "d_policy_off",
-                  "d_exclusion", "device")
-
 
 def last_device_per_name(scoped: DataFrame) -> DataFrame:
     """One scoped device per machine name: the row with the highest ``d_ord``."""

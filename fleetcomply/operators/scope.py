@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from fleetcomply.config import DEFAULT_RULES, Rules
 from fleetcomply.functions.text import non_empty
-from fleetcomply.operators.conform import resource_id
+from fleetcomply.operators.conform import eligibility_condition, resource_id
 from fleetcomply.sources.tables import Columns
 
 
 def eligible(devices_c: DataFrame) -> DataFrame:
     """Conformed devices passing all six eligibility tests (a null passes each)."""
-    return devices_c.where(F.col("d_exclusion").isNull())
+    return devices_c.where(eligibility_condition())
 
 
 def prefix_condition(name: Column, rules: Rules = DEFAULT_RULES) -> Column:
