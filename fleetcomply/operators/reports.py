@@ -51,12 +51,10 @@ def top_av_states(distribution: DataFrame, n: int = 30) -> DataFrame:
     order = [F.col("rows").desc(), F.col("display_name").asc(),
              F.col("product_state").asc_nulls_first()]
     top = distribution.orderBy(*order).limit(n)
-    total = distribution.agg(F.count(F.lit(1)).alias("_total"))
+    total = distribution.agg(F.count(F.lit(1))).scalar()
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return (ranked.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-            .select("rank", "display_name", "product_state", "rows", "decode",
-                    F.greatest(F.col("_total") - F.lit(n), F.lit(0)).alias("others"))
+    return (ranked.select("rank", "display_name", "product_state", "rows", "decode",
+                          F.greatest(total - F.lit(n), F.lit(0)).alias("others"))
             .orderBy("rank"))
 
 
@@ -202,7 +200,7 @@ def stale_inventory(scoped: DataFrame, children: dict[str, DataFrame | None],
     A device is stale in a table when its newest ``timestamp0`` there is more than
     ``days`` days older than the newest ``timestamp0`` of the whole table. Each table is
     reduced to one row per device (map-side combined) before the scoped-id join; the
-    table-wide newest scan is a one-row aggregate, broadcast with that fixed size.
+    table-wide newest scan is a scalar subquery.
     """
     ids = device_id_set(scoped)
     parts = []
@@ -212,11 +210,9 @@ def stale_inventory(scoped: DataFrame, children: dict[str, DataFrame | None],
         rows = _child_scans(df)
         newest = rows.groupBy("rid").agg(F.max("ts").alias("newest"))
         scoped_newest = newest.join(ids, "rid", "left_semi")
-        overall = rows.agg(F.max("ts").alias("table_newest")).withColumn("_one", F.lit(1))
-        flagged = (scoped_newest.withColumn("_one", F.lit(1))
-                   .join(F.broadcast(overall), "_one")
-                   .withColumn("stale", F.col("newest") < F.col("table_newest")
-                               - F.make_interval(days=F.lit(days))))
+        table_newest = rows.agg(F.max("ts")).scalar()
+        flagged = scoped_newest.withColumn(
+            "stale", F.col("newest") < table_newest - F.make_interval(days=F.lit(days)))
         parts.append(flagged.agg(
             F.count(F.lit(1)).alias("devices_with_rows"),
             F.count_if(F.col("stale")).alias("stale_devices"),

@@ -22,7 +22,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -225,16 +225,10 @@ def delivery_summary(receipts: DataFrame) -> DataFrame:
 def delivery_errors(receipts: DataFrame, shown: int = 20) -> DataFrame:
     """The first ``shown`` failed records by position, with how many more failed."""
     failed = with_positions(receipts).where(~F.col("ok"))
-    more = failed.agg(F.greatest(F.count(F.lit(1)) - F.lit(shown), F.lit(0)).alias("not_shown"))
-    top = failed.orderBy("position").limit(shown).withColumn("_one", F.lit(1))
-    return top.join(F.broadcast(more.withColumn("_one", F.lit(1))), "_one").select("position", "externalId", "personnelId", "alias",
-                                      "status", "attempts", "error", "not_shown")
-
-
-@dataclass
-class LookupResult:
-    personnel: DataFrame
-    path: str = field(default="")
+    more = F.greatest(failed.agg(F.count(F.lit(1))).scalar() - F.lit(shown), F.lit(0))
+    top = failed.orderBy("position").limit(shown)
+    return top.select("position", "externalId", "personnelId", "alias", "status", "attempts",
+                      "error", more.alias("not_shown"))
 
 
 def lookup_statuses(spark: SparkSession, emails: DataFrame, transport: Transport, path: str, *,
