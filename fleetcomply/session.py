@@ -107,3 +107,15 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
         spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize_once(df: DataFrame, path: str) -> DataFrame:
+    """``materialize`` unless a complete table is already at ``path`` (a restarted run)."""
+    spark = df.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
+                and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+    return materialize(df, path)
