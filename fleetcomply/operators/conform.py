@@ -53,6 +53,8 @@ def _typed(cols: Columns, name: str, dtype: str) -> Column:
     current = dict(cols.df.dtypes)[cols._ref[name]]
     if current == dtype:
         return cols.col(name)
+    if dtype == "bigint" and current in ("int", "smallint", "tinyint"):
+        return cols.col(name).cast("bigint")
     if dtype == "bigint":
         return parse_int(cols.col(name))
     return cols.col(name).cast("string").try_cast(dtype)
@@ -125,7 +127,7 @@ def conform_devices(devices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     for f in flags:
         policy_off = policy_off | f
     return cols.df.select(
-        F.col("_ord").alias("d_ord") if cols.has("_ord") else F.lit(None).cast("bigint").alias("d_ord"),
+        _typed(cols, "_ord", "bigint").alias("d_ord"),
         resource_id(cols).alias("d_rid"),
         cols.first_non_empty(MACHINE_NAME).alias("d_machine"),
         cols.get("Netbios_Name0").alias("d_netbios"),
@@ -150,7 +152,7 @@ def conform_users(users: DataFrame) -> DataFrame:
     principal = cols.first_non_empty(PRINCIPAL)
     lookup = cols.first_non_empty(LOOKUP_PRINCIPAL)
     return cols.df.select(
-        F.col("_ord").alias("u_ord") if cols.has("_ord") else F.lit(None).cast("bigint").alias("u_ord"),
+        _typed(cols, "_ord", "bigint").alias("u_ord"),
         cols.get("user_name0").alias("u_name"),
         cols.get("windows_nt_domain0").alias("u_domain"),
         cols.first_non_empty(USER_MACHINE).alias("u_machine"),
@@ -163,7 +165,7 @@ def conform_users(users: DataFrame) -> DataFrame:
 def child_ids(child: DataFrame) -> DataFrame:
     """A child table reduced to its parsed device id ``rid`` and ``_ord``."""
     cols = Columns(child)
-    return cols.df.select(resource_id(cols).alias("rid"), cols.get("_ord", "bigint").alias("_ord"))
+    return cols.df.select(resource_id(cols).alias("rid"), _typed(cols, "_ord", "bigint").alias("_ord"))
 
 
 def conform_child(child: DataFrame, fields: dict[str, tuple[str, ...]]) -> DataFrame:
@@ -173,7 +175,7 @@ def conform_child(child: DataFrame, fields: dict[str, tuple[str, ...]]) -> DataF
     Non-string sources are read as text.
     """
     cols = Columns(child)
-    out = [resource_id(cols).alias("rid"), cols.get("_ord", "bigint").alias("_ord")]
+    out = [resource_id(cols).alias("rid"), _typed(cols, "_ord", "bigint").alias("_ord")]
     types = dict(cols.df.dtypes)
     for name, spellings in fields.items():
         present = cols.present(spellings)

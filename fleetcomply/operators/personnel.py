@@ -22,7 +22,8 @@ def _lookup(personnel: DataFrame) -> DataFrame:
     return personnel.select(
         F.col("email").alias("p_email"),
         F.col("employment_status").alias("p_status"),
-        F.coalesce(F.col("lookup_error").cast("boolean"), F.lit(False)).alias("p_error"),
+        F.coalesce(F.col("lookup_error").cast("string").try_cast("boolean"), F.lit(False))
+        .alias("p_error"),
         F.lit(True).alias("p_found"))
 
 

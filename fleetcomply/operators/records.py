@@ -18,7 +18,7 @@ from fleetcomply.config import DEFAULT_RULES, Rules
 from fleetcomply.operators import children as ch
 from fleetcomply.operators.conform import resource_id
 from fleetcomply.sources.registry import CHILD_TABLES, ID_SPELLINGS, Inventory
-from fleetcomply.sources.tables import Columns
+from fleetcomply.sources.tables import Columns, arrival_order
 
 
 @dataclass
@@ -134,13 +134,14 @@ def raw_children(inventory: Inventory, records: DataFrame) -> dict[str, DataFram
             continue
         cols = Columns(child)
         rest = cols.passthrough(exclude=ID_SPELLINGS)
-        keyed = cols.df.select(resource_id(cols).alias("_rid"), *rest)
+        keyed = cols.df.select(resource_id(cols).alias("_rid"), *rest,
+                               arrival_order(cols.df).alias("_arrival"))
         kept = keyed.join(ids, "_rid", "left_semi")
-        names = [c for c in keyed.columns if c != "_rid"]
+        names = [c for c in keyed.columns if c not in ("_rid", "_arrival")]
         if spec.many:
             out[spec.name] = kept.select(F.col("_rid").alias("resource_id"), *names)
         else:
             out[spec.name] = (kept.groupBy("_rid")
-                              .agg(F.max_by(F.struct(*names), F.col("_ord")).alias("_row"))
+                              .agg(F.max_by(F.struct(*names), F.col("_arrival")).alias("_row"))
                               .select(F.col("_rid").alias("resource_id"), "_row.*"))
     return out

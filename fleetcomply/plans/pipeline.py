@@ -35,6 +35,7 @@ from fleetcomply.session import materialize
 from fleetcomply.sources.delivery import Transport, deliver
 from fleetcomply.sources.export import run_folder, write_json_lines
 from fleetcomply.sources.registry import Inventory
+from fleetcomply.sources.tables import arrival_order
 
 
 class EmptyRunError(RuntimeError):
@@ -89,7 +90,7 @@ def limit_users(users: DataFrame, n: int | None) -> DataFrame:
     """The first ``n`` user rows by ``_ord`` (a top-k, so no global sort); None or 0 keeps all."""
     if not n:
         return users
-    return users.orderBy(F.col("_ord").asc_nulls_last()).limit(n)
+    return users.orderBy(arrival_order(users).asc_nulls_last()).limit(n)
 
 
 def build_plan(inventory: Inventory, options: RunOptions = RunOptions(),

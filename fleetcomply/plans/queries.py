@@ -61,7 +61,13 @@ from fleetcomply.sources import delivery
 from fleetcomply.sources.export import read_json_lines, sample_export
 from fleetcomply.sources.registry import CHILD_NAMES, load_inventory, registry_rows
 from fleetcomply.sources.sql import sql_query as run_sql
-from fleetcomply.sources.tables import Columns, read_raw, read_table, strip_internal
+from fleetcomply.sources.tables import (
+    Columns,
+    arrival_order,
+    read_raw,
+    read_table,
+    strip_internal,
+)
 
 SANDBOX_DOMAINS = ("@corp.example", "@sandbox.corp.example")
 
@@ -152,7 +158,7 @@ def table_scan(spark: SparkSession, tables_dir: str, table: str = "devices",
     if predicate:
         df = df.where(predicate)
     if limit:
-        df = df.orderBy(F.col("_ord").asc_nulls_last()).limit(limit)
+        df = df.orderBy(arrival_order(df).asc_nulls_last()).limit(limit)
     return df
 
 
@@ -355,7 +361,7 @@ def last_bitlocker_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, "bitlocker")
     keep = [c for c in df.columns if c != "ResourceID"]
     return (df.where(F.col("ResourceID").isNotNull()).groupBy("ResourceID")
-            .agg(F.max_by(F.struct(*keep), F.col("_ord")).alias("_last"))
+            .agg(F.max_by(F.struct(*keep), arrival_order(df)).alias("_last"))
             .select("ResourceID", *[F.col(f"_last.{c}").alias(c) for c in keep]))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fleetcomply.config import DEFAULT_RULES, Rules
-from fleetcomply.functions.text import first_non_empty, null_token
+from fleetcomply.functions.text import first_non_empty, null_token, parse_int
 
 
 class MissingTableError(RuntimeError):
@@ -64,6 +64,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, clean: bool =
     return null_tokens(df, rules) if clean else df
 
 
+def arrival_order(df: DataFrame) -> Column:
+    """``_ord`` as a 64-bit integer, whether the table stores it as a number or as text."""
+    dtype = dict(df.dtypes).get("_ord")
+    if dtype is None:
+        return F.lit(None).cast("bigint")
+    if dtype in ("bigint", "int", "smallint", "tinyint"):
+        return F.col("_ord").cast("bigint")
+    return parse_int(F.col("_ord"))
+
+
 def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
     try:
         read_raw(spark, tables_dir, name)

@@ -114,3 +114,17 @@ def test_identity_clusters_match_brute_force(spark, sf0001):
         groups.setdefault(find(n), []).append(n)
     expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
     assert clusters == expected
+
+
+def test_text_tables_give_the_same_payloads(spark, sf0001, tmp_path):
+    """Exports that carry every cell as text (booleans, ids and _ord included) agree."""
+    import glob
+    import os
+
+    for path in glob.glob(os.path.join(sf0001, "*.parquet")):
+        df = spark.read.parquet(path)
+        as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+        as_text.write.parquet(str(tmp_path / os.path.basename(path)))
+    typed = spark_rows(q.compliance_dry_run(spark, sf0001))
+    text = spark_rows(q.compliance_dry_run(spark, str(tmp_path)))
+    assert_same_rows(text, typed)
