@@ -57,26 +57,49 @@ def ordered_list(rows: DataFrame, value_cols: list[str], alias: str) -> DataFram
              .alias(alias))
 
 
-def update_summary(windows_update: DataFrame) -> DataFrame:
-    """rid, wu: last update row (auoptions0)."""
-    return last_per_key(keyed(windows_update, UPDATE_FIELDS), ["auoptions0"], "wu")
+# The single-row tables: (table, fields, struct column, presence flag).
+SINGLE_ROW_TABLES = (
+    ("windows_update", UPDATE_FIELDS, "wu", "has_update"),
+    ("bitlocker", BITLOCKER_FIELDS, "bl", "has_bitlocker"),
+    ("screensaver", SCREENSAVER_FIELDS, "ss", "has_screensaver"),
+    ("network_adapter", ADAPTER_FIELDS, "na", "has_adapter"),
+)
 
 
-def bitlocker_summary(bitlocker: DataFrame) -> DataFrame:
-    """rid, bl: last encryption row, whichever drive it describes."""
-    return last_per_key(keyed(bitlocker, BITLOCKER_FIELDS), list(BITLOCKER_FIELDS), "bl")
+def _struct_type(fields: dict[str, tuple[str, ...]]) -> str:
+    return "struct<" + ",".join(f"{f}:string" for f in fields) + ">"
 
 
-def screensaver_summary(screensaver: DataFrame) -> DataFrame:
-    """rid, ss: last screen-saver row."""
-    return last_per_key(keyed(screensaver, SCREENSAVER_FIELDS), list(SCREENSAVER_FIELDS), "ss")
+def single_row_summary(children: dict[str, DataFrame | None]) -> DataFrame | None:
+    """rid, wu, bl, ss, mac and has_* flags: the last row of each single-row table.
 
-
-def adapter_summary(network_adapter: DataFrame) -> DataFrame:
-    """rid, mac: the MAC address of the last adapter row (first non-empty spelling)."""
-    last = last_per_key(keyed(network_adapter, ADAPTER_FIELDS), list(ADAPTER_FIELDS), "na")
-    return last.select("rid", first_non_empty(
-        [F.col("na.mac_1"), F.col("na.mac_2"), F.col("na.mac_3")]).alias("mac"))
+    The four tables are tagged and unioned, then reduced by one aggregation keyed by
+    the device id (``max_by`` over ``_ord`` within each tag, combined map-side): one
+    shuffle and one join for all four instead of one each. A table that was not
+    supplied gives nulls and a false flag.
+    """
+    supplied = [t for t in SINGLE_ROW_TABLES if children.get(t[0]) is not None]
+    if not supplied:
+        return None
+    parts = []
+    for name, fields, alias, _ in supplied:
+        rows = keyed(children[name], fields)
+        cols = [F.struct(*fields).alias(a) if a == alias else F.lit(None).cast(_struct_type(f)).alias(a)
+                for _, f, a, _ in SINGLE_ROW_TABLES]
+        parts.append(rows.select("rid", "_ord", F.lit(alias).alias("_t"), *cols))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    aggs = []
+    for name, _, alias, flag in SINGLE_ROW_TABLES:
+        mine = F.col("_t") == F.lit(alias)
+        aggs.append(F.max_by(F.col(alias), F.when(mine, F.col("_ord"))).alias(alias))
+        aggs.append(F.coalesce(F.max(mine), F.lit(False)).alias(flag))
+    last = union.groupBy("rid").agg(*aggs)
+    return last.select(
+        "rid", "wu", "bl", "ss",
+        first_non_empty([F.col("na.mac_1"), F.col("na.mac_2"), F.col("na.mac_3")]).alias("mac"),
+        *[flag for *_, flag in SINGLE_ROW_TABLES])
 
 
 def software_summary(software: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -152,8 +175,3 @@ def service_summary(services: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         .alias("services"),
         F.col("_fw.status").alias("fw_status"),
         "service_rows")
-
-
-def row_counts(child: DataFrame, alias: str) -> DataFrame:
-    """rid and the number of rows of a child table per device id."""
-    return keyed(child, {}).groupBy("rid").agg(F.count(F.lit(1)).alias(alias))

@@ -25,14 +25,11 @@ from fleetcomply.sources.tables import Columns, arrival_order
 class ChildSummaries:
     """Per-device summaries; ``None`` marks a table that was not supplied."""
 
-    update: DataFrame | None
+    singles: DataFrame | None
     software: DataFrame | None
     antivirus: DataFrame | None
     firewall: DataFrame | None
-    bitlocker: DataFrame | None
-    screensaver: DataFrame | None
     services: DataFrame | None
-    adapter: DataFrame | None
 
     @property
     def has_services(self) -> bool:
@@ -45,33 +42,35 @@ def child_summaries(inventory: Inventory, rules: Rules = DEFAULT_RULES) -> Child
         return None if df is None else fn(df)
 
     return ChildSummaries(
-        update=opt("windows_update", ch.update_summary),
+        singles=ch.single_row_summary(inventory.children),
         software=opt("installed_software", lambda d: ch.software_summary(d, rules)),
         antivirus=opt("antivirus_product", lambda d: ch.distinct_names_summary(d, "av_reg")),
         firewall=opt("firewall_product", lambda d: ch.distinct_names_summary(d, "fw_reg")),
-        bitlocker=opt("bitlocker", ch.bitlocker_summary),
-        screensaver=opt("screensaver", ch.screensaver_summary),
         services=opt("services", lambda d: ch.service_summary(d, rules)),
-        adapter=opt("network_adapter", ch.adapter_summary),
     )
 
 
+SUMMARY_NAMES = ("singles", "software", "antivirus", "firewall", "services")
+
+
 # Columns each summary contributes, with the type used when the table is absent.
 _SUMMARY_COLUMNS = {
-    "update": {"wu": "struct<auoptions0:string>"},
+    "singles": {"wu": "struct<auoptions0:string>",
+                "bl": "struct<ProtectionStatus:string,EncryptionPercentage:string,"
+                      "DriveLetter:string>",
+                "ss": "struct<IsEnabled:string,IsSecure:string,WaitInterval:string>",
+                "mac": "string", "has_update": "boolean", "has_bitlocker": "boolean",
+                "has_screensaver": "boolean", "has_adapter": "boolean"},
     "software": {"app_list": "array<struct<name:string,version:string,description:string>>",
                  "av_names": "array<string>", "pm_names": "array<string>",
                  "software_rows": "bigint"},
     "antivirus": {"av_reg_names": "array<string>", "av_reg_rows": "bigint"},
     "firewall": {"fw_reg_names": "array<string>", "fw_reg_rows": "bigint"},
-    "bitlocker": {"bl": "struct<ProtectionStatus:string,EncryptionPercentage:string,"
-                        "DriveLetter:string>"},
-    "screensaver": {"ss": "struct<IsEnabled:string,IsSecure:string,WaitInterval:string>"},
     "services": {"services": "array<struct<description:string,name:string,startType:string,"
                              "status:string>>",
                  "fw_status": "string", "service_rows": "bigint"},
-    "adapter": {"mac": "string"},
 }
+_FLAGGED = {"software", "antivirus", "firewall", "services"}
 
 
 def attach_children(pairs: DataFrame, summaries: ChildSummaries) -> DataFrame:
@@ -86,12 +85,15 @@ def attach_children(pairs: DataFrame, summaries: ChildSummaries) -> DataFrame:
     for name, columns in _SUMMARY_COLUMNS.items():
         summary = getattr(summaries, name)
         if summary is None:
-            out = out.withColumns({c: F.lit(None).cast(t) for c, t in columns.items()})
-            out = out.withColumn(f"has_{name}", F.lit(False))
+            out = out.withColumns({c: F.lit(False) if c.startswith("has_") else F.lit(None).cast(t)
+                                   for c, t in columns.items()})
+            if name in _FLAGGED:
+                out = out.withColumn(f"has_{name}", F.lit(False))
             continue
-        s = summary.withColumn(f"has_{name}", F.lit(True))
+        s = summary.withColumn(f"has_{name}", F.lit(True)) if name in _FLAGGED else summary
         out = out.join(s, out["d_rid"] == s["rid"], "left").drop(s["rid"])
-        out = out.withColumn(f"has_{name}", F.coalesce(F.col(f"has_{name}"), F.lit(False)))
+        flags = [c for c in s.columns if c.startswith("has_")]
+        out = out.withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in flags})
     return out
 
 
