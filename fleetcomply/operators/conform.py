@@ -40,7 +40,7 @@ def resource_id(cols: Columns) -> Column:
     if name is None:
         return F.lit(None).cast("bigint")
     c = cols.col(name)
-    dtype = dict(cols.df.dtypes)[cols._ref[name]]
+    dtype = cols.dtype(name)
     if dtype in ("bigint", "int", "smallint", "tinyint"):
         return c.cast("bigint")
     return parse_int(c)
@@ -50,7 +50,7 @@ def _typed(cols: Columns, name: str, dtype: str) -> Column:
     """A column read as the type the eligibility tests expect (text is converted)."""
     if not cols.has(name):
         return F.lit(None).cast(dtype)
-    current = dict(cols.df.dtypes)[cols._ref[name]]
+    current = cols.dtype(name)
     if current == dtype:
         return cols.col(name)
     if dtype == "bigint" and current in ("int", "smallint", "tinyint"):
@@ -176,11 +176,10 @@ def conform_child(child: DataFrame, fields: dict[str, tuple[str, ...]]) -> DataF
     """
     cols = Columns(child)
     out = [resource_id(cols).alias("rid"), _typed(cols, "_ord", "bigint").alias("_ord")]
-    types = dict(cols.df.dtypes)
     for name, spellings in fields.items():
         present = cols.present(spellings)
-        as_text = [cols.col(s) if types[cols._ref[s]] == "string" else cols.col(s).cast(StringType())
-                    for s in present]
+        as_text = [cols.col(s) if cols.dtype(s) == "string" else cols.col(s).cast(StringType())
+                   for s in present]
         if not as_text:
             out.append(F.lit(None).cast("string").alias(name))
         elif len(as_text) == 1 and len(spellings) == 1:

@@ -101,10 +101,15 @@ class Columns:
             self.df = df.toDF(*positional)
             self._ref = dict(zip(names, positional))
         self.names: list[str] = list(names)
+        self._types = dict(self.df.dtypes)
 
     def has(self, name: str) -> bool:
         return name in self._ref
 
+    def dtype(self, name: str) -> str:
+        """Spark type name (``bigint``, ``string`` ...) of a source column."""
+        return self._types[self._ref[name]]
+
     def col(self, name: str) -> Column:
         return F.col(f"`{self._ref[name]}`")
 
