@@ -78,8 +78,9 @@ def _run_dir(spark: SparkSession, kind: str) -> str:
 
 
 def _plan(spark, tables_dir, **options):
-    inventory = load_inventory(spark, tables_dir)
-    return build_plan(inventory, RunOptions(**options))
+    run = RunOptions(**options)
+    inventory = load_inventory(spark, tables_dir, with_personnel=run.check_employment)
+    return build_plan(inventory, run)
 
 
 def _table_mode(spark, tables_dir):
