@@ -84,3 +84,27 @@ def test_payload_schema(spark, sf0001):
     df = q.device_payload(spark, sf0001)
     assert df.schema.simpleString() == _parse_datatype_string(PAYLOAD_DDL).simpleString()
     assert df.where(F.size("browserExtensions") != 0).count() == 0
+
+
+def test_run_outputs_are_complete(spark, sf0001, scratch_dir):
+    from fleetcomply.plans.pipeline import RunOptions, build_plan, execute
+    from fleetcomply.sources import delivery
+    from fleetcomply.sources.registry import load_inventory
+
+    plan = build_plan(load_inventory(spark, sf0001), RunOptions())
+    result = execute(spark, plan, f"{scratch_dir}/runs", transport=delivery.ValidatingTransport(),
+                     test_tag=False)
+    out = result.outputs
+    assert {"raw", "payloads", "funnel", "av_states", "receipts", "raw_installed_software",
+            "raw_windows_update"} <= set(out)
+    raw = spark.read.json(out["raw"])
+    assert raw.count() == result.records.count()
+    software = spark.read.json(out["raw_installed_software"])
+    per_device = {r.resource_id: r.n for r in software.groupBy("resource_id").count()
+                  .withColumnRenamed("count", "n").collect()}
+    for r in raw.select("resource_id", "installed_software_rows").distinct().collect():
+        assert per_device.get(r.resource_id, 0) == r.installed_software_rows
+    receipts = result.receipts.count()
+    assert receipts == result.accepted.count()
+    payloads = spark.read.schema(PAYLOAD_DDL).json(out["payloads"])
+    assert payloads.count() == result.tagged.count()
