@@ -3,11 +3,7 @@
 Ids are linked when they share a valid serial, a directory id or a MAC address. A
 shared value links its ids to the value's smallest id (a star), never all pairs, so a
 value carried by a third of the fleet yields one edge per id. Clusters are the
-connected components, found by iterated min-label propagation with pointer jumping:
-each round joins edges to labels and takes a grouped minimum (combined map-side), and
-the labels are written as a table in a shared folder so the lineage stays one round long.
-It runs until no label changes, which is exact; the round count grows with the log of
-the component diameter.
+connected components of these edges.
 """
 
 from __future__ import annotations
@@ -18,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetcomply.config import DEFAULT_RULES, Rules
 from fleetcomply.functions.rules import valid_serial
 from fleetcomply.functions.text import non_empty
+from fleetcomply.operators.components import connected_components
 from fleetcomply.operators.conform import conform_child
 from fleetcomply.operators.scope import device_id_set
 from fleetcomply.session import materialize
@@ -46,52 +43,30 @@ def identity_links(devices_c: DataFrame, adapters: DataFrame | None,
             .join(nodes, "rid", "left_semi").distinct())
 
 
-def star_edges(links: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) from each id to the smallest id sharing a key."""
-    rep = links.groupBy("key").agg(F.min("rid").alias("rep"))
-    star = (links.join(rep, "key").where(F.col("rid") != F.col("rep"))
-            .select(F.col("rid").alias("src"), F.col("rep").alias("dst")))
-    return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct()
+def star_edges(links: DataFrame, work: str) -> DataFrame:
+    """Edges (rid, rep) from each id to the smallest id that shares a key with it.
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, work: str,
-                         max_rounds: int = 200) -> DataFrame:
-    """(rid, label): the smallest id of each node's component.
-
-    ``nodes`` has column ``rid``; ``edges`` has ``src``, ``dst`` in both directions.
-    Each round's labels are written as a table under ``work`` (a shared folder).
-    Raises if the labels have not settled after ``max_rounds`` rounds rather than
-    returning partial clusters.
+    ``links`` is a stored table. The smallest ids are stored too, so both join sides come
+    straight from a shuffle and a key shared by a large part of the fleet can be split.
     """
-    edges = materialize(edges, f"{work}/edges")
-    labels = materialize(nodes.select("rid", F.col("rid").alias("label")), f"{work}/labels-0")
-    for round_no in range(1, max_rounds + 1):
-        offered = (edges.join(labels.withColumnRenamed("rid", "src"), "src")
-                   .groupBy(F.col("dst").alias("rid")).agg(F.min("label").alias("offer")))
-        step = (labels.join(offered, "rid", "left")
-                .select("rid", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parent = step.select(F.col("rid").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("rid", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = materialize(jumped, f"{work}/labels-{round_no}")
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "rid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not settle within {max_rounds} rounds")
+    reps = materialize(links.groupBy("key").agg(F.min("rid").alias("rep"), F.max("rid").alias("last"))
+                       .where("rep != last").drop("last"), f"{work}/reps")
+    return links.join(reps, "key").where("rid != rep").select("rid", "rep")
 
 
 def identity_clusters(devices_c: DataFrame, adapters: DataFrame | None, work: str,
                       rules: Rules = DEFAULT_RULES) -> DataFrame:
     """resource_id, cluster_id (smallest id of its cluster) and cluster_size.
 
-    ``work`` is a shared folder for the per-round label tables.
+    ``work`` is a new shared folder for the tables of each round. A device that shares
+    nothing is a cluster of its own.
     """
-    nodes = device_id_set(devices_c)
-    labels = connected_components(nodes, star_edges(identity_links(devices_c, adapters, rules)),
-                                  work)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("rid").alias("resource_id"), F.col("label").alias("cluster_id"), "cluster_size")
+    links = materialize(identity_links(devices_c, adapters, rules), f"{work}/links")
+    labels = connected_components(star_edges(links, work), f"{work}/components")
+    clusters = materialize(
+        device_id_set(devices_c).join(labels, F.col("rid") == F.col("node"), "left")
+        .select("rid", F.coalesce("component", "rid").alias("cluster_id")), f"{work}/clusters")
+    sizes = materialize(clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")),
+                        f"{work}/sizes")
+    return clusters.join(sizes, "cluster_id").select(
+        F.col("rid").alias("resource_id"), "cluster_id", "cluster_size")

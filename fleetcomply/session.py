@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +80,26 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def fresh_dir(spark: SparkSession, kind: str) -> str:
+    """A new folder name under the shared work folder, never used before."""
+    return f"{work_dir(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that Spark uses for it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers that run delivery and lookups.
+    """Make this package importable by the Python workers, once per application.
 
-    When the package is not installed on the executors, a zip of it is written once per
-    application to the shared work folder and added with ``addPyFile``.
+    A zip of the package is built in the driver's temporary folder and handed to
+    ``addPyFile``: Spark itself serves it to every executor, those that join later
+    included, so no shared folder is needed.
     """
     import fleetcomply
 
@@ -94,28 +107,24 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(fleetcomply.__file__))
-    target = f"{work_dir(spark)}/_py/{app}"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" not in local:
-        os.makedirs(local, exist_ok=True)
-        archive = os.path.join(local, "fleetcomply.zip")
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-            for root, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(root, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        spark.sparkContext.addPyFile(archive)
+    archive = os.path.join(tempfile.mkdtemp(prefix="fleetcomply-py-"), "fleetcomply.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
 def materialize_once(df: DataFrame, path: str) -> DataFrame:
-    """``materialize`` unless a complete table is already at ``path`` (a restarted run)."""
+    """``materialize`` unless a complete table is already at ``path`` (a restarted run).
+
+    Only a table with its ``_SUCCESS`` marker is complete. What an interrupted write
+    left at ``path`` is overwritten.
+    """
     spark = df.sparkSession
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
-                and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    return materialize(df, path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
