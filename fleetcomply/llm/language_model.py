@@ -7,8 +7,9 @@ counts of a held-out part of the training texts, with that part deleted from the
 
 Counts are exact and cover all training texts. Texts are taken in blocks of a few megabytes.
 A block sends the hashes of its words and pairs, sorted and packed, to the tasks that add up
-the counts, each for a range of hashes. Those send back only the counts that the block can't
-know itself. So a frequent word costs one entry for each block, not one for each occurrence.
+the counts, each for a range of hashes. Those send back the sums in the same order, without the
+hashes, which the block can work out again. So a frequent word costs one entry for each block,
+not one for each occurrence.
 """
 
 from __future__ import annotations
@@ -33,30 +34,41 @@ _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _ONE = np.uint64(1)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress integers; bytes of one rank stand together, where the high ones are mostly zero."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, dtype: str) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd") if size else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Ascending 64-bit keys as differences, high bytes together, where compression finds zeros."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending 64-bit keys, as differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_keys(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(unpack(data, "<u8"), dtype=np.uint64)
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pack(counts.astype("<u4"))
 
 
 def unpack_counts(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return unpack(data, "<u4").astype(np.int64)
 
 
 @dataclass
 class Tokens:
     """The words of consecutive texts, each text closed by an end token."""
 
-    first: int
-    words: np.ndarray  # even keys
+    first: int          # position of the first text
+    words: np.ndarray   # even keys
     pairs: np.ndarray  # odd keys: a word and the one before it
     before: np.ndarray  # the word before; the end token stands for a text's start
     bounds: np.ndarray
@@ -72,94 +84,98 @@ def token_slices(texts: pa.Array) -> Iterator[Tokens]:
         yield Tokens(part.first, words, pairs, before, bounds)
 
 
-def _count_block(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys with their training and tuning occurrences, from (keys, role of each)."""
-    keys, roles = (np.concatenate(x) for x in zip(*parts))
-    keys, place = np.unique(keys, return_inverse=True)
-    training = np.bincount(place[roles != NOT_TRAINING], minlength=len(keys))
-    return keys, training, np.bincount(place[roles == TUNING], minlength=len(keys))
+def _keys_of(slices: list[Tokens]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of some texts in ascending order, and how often each occurs."""
+    return np.unique(np.concatenate([k for t in slices for k in (t.words, t.pairs)]), return_counts=True)
 
 
 def _send_counts(shards: int):
-    def sent(block: int, parts) -> pa.RecordBatch:
-        keys, training, tuning = _count_block(parts)
+    """Requests of every fragment: what a task has of a block. It is named by its first id."""
+    def sent(block: int, ids: list[int], taught: list[bool], texts: list[pa.Array]) -> pa.RecordBatch:
+        slices = list(token_slices(pa.concat_arrays(texts)))
+        keys, count = _keys_of(slices)
+        if not all(taught):
+            known = np.array(taught)
+            inside = [known[t.first:t.first + len(t.bounds) - 1].repeat(np.diff(t.bounds)) for t in slices]
+            own = np.concatenate([k[i] for t, i in zip(slices, inside) for k in (t.words, t.pairs)])
+            count = np.bincount(np.searchsorted(keys, own), minlength=len(keys))
         shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
         cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
         rows = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         return pa.RecordBatch.from_arrays(
-            [pa.array([block] * len(rows), pa.int64()), pa.array([i for i, _ in rows], pa.int32()),
+            [pa.array([block] * len(rows), pa.int64()), pa.array([ids[0]] * len(rows), pa.int64()),
+             pa.array([i for i, _ in rows], pa.int32()),
+             pa.array([pack(np.array(ids, np.int64))] + [None] * (len(rows) - 1), pa.binary()),
              pa.array([pack_keys(keys[s]) for _, s in rows], pa.binary()),
-             pa.array([pack_counts(training[s]) for _, s in rows], pa.binary()),
-             pa.array([pack_counts(tuning[s]) for _, s in rows], pa.binary())],
-            ["block", "shard", "keys", "training", "tuning"])
+             pa.array([pack_counts(count[s]) for _, s in rows], pa.binary())],
+            ["block", "fragment", "shard", "ids", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
+        current, waiting = None, {}
         for batch in batches:
-            blocks, roles = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            cuts = np.flatnonzero(np.diff(blocks)) + 1
+            ids, blocks, roles = (batch.column(i).to_numpy() for i in range(3))
+            cuts = np.flatnonzero(np.diff(blocks >> 1)) + 1
             for a, b in zip([0, *cuts], [*cuts, len(blocks)]):
-                if a == b:
-                    continue
-                if blocks[a] != current:
-                    if parts:
-                        yield sent(current, parts)
-                    current, parts = int(blocks[a]), []
-                for t in token_slices(batch.column(3).slice(a, b - a)):
-                    role = np.repeat(roles[a + t.first:a + t.first + len(t.bounds) - 1], np.diff(t.bounds))
-                    parts += [(t.words, role), (t.pairs, role)]
-        if parts:
-            yield sent(current, parts)
+                if a < b and blocks[a] >> 1 != current:
+                    for block, held in waiting.items():
+                        yield sent(block, *held)
+                    current, waiting = blocks[a] >> 1, {}
+                for block in np.unique(blocks[a:b]):
+                    rows = a + np.flatnonzero(blocks[a:b] == block)
+                    held = waiting.setdefault(int(block), ([], [], []))
+                    held[0].extend(ids[rows].tolist())
+                    held[1].extend((roles[rows] != NOT_TRAINING).tolist())
+                    held[2].append(batch.column(3).take(pa.array(rows)))
+        for block, held in waiting.items():
+            yield sent(block, *held)
     return run
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Answers to the blocks, and one row of totals (block null) of the shard's words."""
-    own = [unpack_keys(k.as_py()) for k in table["keys"]]
-    training, tuning = ([unpack_counts(c.as_py()) for c in table[name]] for name in ("training", "tuning"))
+    """The sums for each fragment, and one row of totals (block null) of the shard's words."""
+    own, counts = [unpack_keys(k.as_py()) for k in table["keys"]], [unpack_counts(c.as_py()) for c in table["counts"]]
+    blocks = table["block"].to_pylist()
     keys, place = np.unique(np.concatenate(own), return_inverse=True)
-    total, tuned = (np.bincount(place, np.concatenate(c), len(keys)).astype(np.int64)
-                    for c in (training, tuning))
+    tuning = [c * (block & 1) for block, c in zip(blocks, counts)]
+    total, tuned = (np.bincount(place, np.concatenate(c), len(keys)).astype(np.int64) for c in (counts, tuning))
     words = (keys & _ONE) == 0
     rows = [{"tokens": int(total[words].sum()), "distinct": int((total[words] > 0).sum()),
              "tuning_tokens": int(tuned[words].sum())}]
-    start = 0
-    for block, k, c, t in zip(table["block"].to_pylist(), own, training, tuning):
-        at = place[start:start + len(k)]
-        start += len(k)
-        tell = (total[at] != c) | (t > 0)
-        rows.append({"block": block, "keys": pack_keys(k[tell]), "training": pack_counts(total[at][tell]),
-                     "tuning": pack_counts(tuned[at][tell])})
-    return pa.Table.from_pylist(rows, schema=_ANSWER)
-
-
-_ANSWER = pa.schema([("block", pa.int64()), ("keys", pa.binary()), ("training", pa.binary()),
-                     ("tuning", pa.binary()), ("tokens", pa.int64()), ("distinct", pa.int64()),
-                     ("tuning_tokens", pa.int64())])
-_ANSWER_DDL = ("block long, keys binary, training binary, tuning binary, tokens long, distinct long, "
-               "tuning_tokens long")
-
-
-class Counts:
-    """Counts of the keys of one block."""
-
-    def __init__(self, keys: np.ndarray, *counts: np.ndarray):
-        self.keys, one = np.unique(keys, return_index=True)
-        self.counts = [c[one] for c in counts]
-
-    @classmethod
-    def answered(cls, answers: pa.Table) -> Counts:
-        if not answers.num_rows:
-            return cls(*[np.zeros(0, t) for t in (np.uint64, np.int64, np.int64)])
-        return cls(np.concatenate([unpack_keys(k.as_py()) for k in answers["keys"]]),
-                   *[np.concatenate([unpack_counts(c.as_py()) for c in answers[name]])
-                     for name in ("training", "tuning")])
-
-    def of(self, keys: np.ndarray, which: int = 0, default: np.ndarray | int = 0) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64) + default
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[place] == keys, self.counts[which][place], default)
+    ends = np.cumsum([len(k) for k in own])
+    for block, fragment, shard, ids, end, k in zip(blocks, table["fragment"].to_pylist(), table["shard"].to_pylist(),
+                                                   table["ids"].to_pylist(), ends, own):
+        at = place[end - len(k):end]
+        rows.append({"block": block, "fragment": fragment, "shard": shard, "ids": ids,
+                     "training": pack_counts(total[at]), "tuning": pack_counts(tuned[at]) if block & 1 else None})
+    return pa.Table.from_pylist(rows, schema=_SUMS)
+
+
+_SUMS = pa.schema([("block", pa.int64()), ("fragment", pa.int64()), ("shard", pa.int32()), ("ids", pa.binary()),
+                   ("training", pa.binary()), ("tuning", pa.binary()), ("tokens", pa.int64()),
+                   ("distinct", pa.int64()), ("tuning_tokens", pa.int64())])
+_SUMS_DDL = ("block long, fragment long, shard int, ids binary, training binary, tuning binary, tokens long, "
+             "distinct long, tuning_tokens long")
+
+
+def _fragments(docs: pa.Table, sums: pa.Table):
+    """(ids, tokens, function from keys to their counts) of each fragment of a block."""
+    ids = docs["id"].to_numpy()
+    order = np.argsort(ids)
+    sums = sums.sort_by([("fragment", "ascending"), ("shard", "ascending")])
+    fragment = sums["fragment"].to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(fragment)) + 1), len(fragment)]
+    for a, b in zip(cuts, cuts[1:]) if len(fragment) else ():
+        rows = sums.slice(a, b - a)
+        own = unpack(next(i.as_py() for i in rows["ids"] if i.is_valid), "<i8")
+        texts = docs["text"].take(pa.array(order[np.searchsorted(ids, own, sorter=order)]))
+        slices = list(token_slices(texts))
+        keys = _keys_of(slices)[0]
+        totals = {name: np.concatenate([unpack_counts(c.as_py()) for c in rows[name]])
+                  for name in ("training", "tuning") if not rows[name].null_count}
+
+        def count(wanted: np.ndarray, name: str = "training", keys=keys, totals=totals) -> np.ndarray:
+            return totals[name][np.searchsorted(keys, wanted)]
+        yield own, slices, count
 
 
 def context_bucket(count: np.ndarray) -> np.ndarray:
@@ -167,18 +183,19 @@ def context_bucket(count: np.ndarray) -> np.ndarray:
     return np.frexp(count.astype(np.float64))[1]
 
 
-def _held_out_grid(tokens: int, distinct: int):
+def _held_out_grid(tokens: int):
     """How often held-out tokens have which estimates, in groups of nearly equal ones."""
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        counts, groups = Counts.answered(answers), []
-        left = lambda keys: counts.of(keys) - counts.of(keys, 1)
-        for t in token_slices(docs["text"].combine_chunks()):
-            context = left(t.before)
-            pair = left(t.pairs) / np.maximum(context, 1)
-            groups.append(np.stack([context_bucket(context), _grid(pair),
-                                    _grid(left(t.words) / max(tokens, 1))], axis=1))
-        found, n = np.unique(np.concatenate(groups), axis=0, return_counts=True) if groups \
-            else (np.zeros((0, 3), np.int64), np.zeros(0, np.int64))
+    def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
+        groups = [np.zeros((0, 3), np.int64)]
+        for _, slices, count in _fragments(docs, sums):
+            words, pairs, before = (np.concatenate(x) for x in zip(*(
+                (t.words, t.pairs, t.before) for t in slices)))
+            context = count(before) - count(before, "tuning")
+            groups.append(np.stack([
+                context_bucket(context),
+                _grid((count(pairs) - count(pairs, "tuning")) / np.maximum(context, 1)),
+                _grid((count(words) - count(words, "tuning")) / max(tokens, 1))], axis=1))
+        found, n = np.unique(np.concatenate(groups), axis=0, return_counts=True)
         return pa.table({"bucket": found[:, 0].astype(np.int32), "pair": found[:, 1].astype(np.int32),
                          "word": found[:, 2].astype(np.int32), "n": n.astype(np.int64)})
     return run
@@ -214,28 +231,21 @@ def learn_weights(rows: np.ndarray, distinct: int, rounds: int = 50) -> np.ndarr
 
 
 def _score_block(weights: np.ndarray, tokens: int, distinct: int):
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        answered, roles = Counts.answered(answers), docs["role"].to_numpy()
-        slices = list(token_slices(docs["text"].combine_chunks()))
-        parts = []
-        for t in slices:
-            role = np.repeat(roles[t.first:t.first + len(t.bounds) - 1], np.diff(t.bounds))
-            parts += [(t.words, role), (t.pairs, role)]
-        own = Counts(*_count_block(parts)) if parts else answered
-        count = lambda keys: answered.of(keys, default=own.of(keys))
-        out = []
-        for t in slices:
-            context, word = count(t.before), count(t.words)
-            w = weights[context_bucket(context)]
-            p = (w[:, 0] * count(t.pairs) / np.maximum(context, 1) + w[:, 1] * word / max(tokens, 1)
-                 + w[:, 2] / (distinct + 1))
-            starts = t.bounds[:-1]
-            out.append([np.diff(t.bounds), np.add.reduceat((word > 0).astype(np.int64), starts),
-                        np.add.reduceat(np.log10((word + 1) / (tokens + distinct + 1)), starts),
-                        np.add.reduceat(np.log10(p), starts)])
-        n, known, base, score = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0)] * 4
-        return pa.table({"id": docs["id"], "n_tokens": n.astype(np.int64), "n_known": known.astype(np.int64),
-                         "base_score": base, "score": score})
+    def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
+        out = [[np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.float64, np.float64)]]
+        for ids, slices, count in _fragments(docs, sums):
+            for t in slices:
+                context, word = count(t.before), count(t.words)
+                w = weights[context_bucket(context)]
+                p = (w[:, 0] * count(t.pairs) / np.maximum(context, 1) + w[:, 1] * word / max(tokens, 1)
+                     + w[:, 2] / (distinct + 1))
+                starts = t.bounds[:-1]
+                out.append([ids[t.first:t.first + len(starts)], np.diff(t.bounds),
+                            np.add.reduceat((word > 0).astype(np.int64), starts),
+                            np.add.reduceat(np.log10((word + 1) / (tokens + distinct + 1)), starts),
+                            np.add.reduceat(np.log10(p), starts)])
+        return pa.table(dict(zip(("id", "n_tokens", "n_known", "base_score", "score"),
+                                 (np.concatenate(x) for x in zip(*out)))))
     return run
 
 
@@ -275,19 +285,23 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column, work: str, *,
         .when(F.coalesce(tuning, F.lit(False)), TUNING).otherwise(TRAINING)
     texts, shards = _in_blocks(docs.select(F.col(id_col).cast("long").alias("id"), role.alias("role"),
                                            F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")))
-    texts = texts.select("id", F.col("block").cast("long").alias("block"), "role", "text")
-    answers = materialize(
+    # Tuning texts have blocks of their own, with odd numbers.
+    block = (2 * F.col("block") + (F.col("role") == TUNING).cast("long")).cast("long")
+    texts = texts.select("id", block.alias("block"), "role", "text")
+    sums = materialize(
         texts.mapInArrow(_send_counts(2 * shards),
-                         "block long, shard int, keys binary, training binary, tuning binary")
-        .groupBy("shard").applyInArrow(_add_up, _ANSWER_DDL), f"{work}/counts")
-    tokens, distinct, tuned = (x or 0 for x in answers.where("block IS NULL").agg(
+                         "block long, fragment long, shard int, ids binary, keys binary, counts binary")
+        .groupBy("shard").applyInArrow(_add_up, _SUMS_DDL), f"{work}/counts")
+    tokens, distinct, tuned = (x or 0 for x in sums.where("block IS NULL").agg(
         F.sum("tokens"), F.sum("distinct"), F.sum("tuning_tokens")).first())
-    answers = answers.where("block IS NOT NULL").select("block", "keys", "training", "tuning").groupBy("block")
-    grid = (texts.where(F.col("role") == TUNING).groupBy("block").cogroup(answers)
-            .applyInArrow(_held_out_grid(tokens - tuned, distinct), "bucket int, pair int, word int, n long")
+    sums = sums.where("block IS NOT NULL").select("block", "fragment", "shard", "ids", "training", "tuning")
+    odd = F.pmod(F.col("block"), F.lit(2)) == 1
+    grid = (texts.where(odd).select("id", "block", "text").groupBy("block")
+            .cogroup(sums.where(odd).groupBy("block"))
+            .applyInArrow(_held_out_grid(tokens - tuned), "bucket int, pair int, word int, n long")
             .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
     weights = learn_weights(grid.to_numpy(np.int64).reshape(-1, 4), distinct)
-    return (texts.groupBy("block").cogroup(answers)
+    return (texts.select("id", "block", "text").groupBy("block").cogroup(sums.groupBy("block"))
             .applyInArrow(_score_block(weights, tokens, distinct),
                           "id long, n_tokens long, n_known long, base_score double, score double")
             .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
