@@ -34,7 +34,7 @@ from fleetcomply.llm.words import mix, shingles, word_slices
 from fleetcomply.operators.components import connected_components
 from fleetcomply.session import materialize, ship_package
 
-PART_TEXTS = 512        # texts of a group that one part of it holds at most, on average
+PART_TEXTS = 1024       # texts of a group that one part of it holds at most, on average
 MATRIX_CELLS = 1 << 23  # cells of the matrix that are in memory at once
 
 
@@ -145,7 +145,7 @@ def forest(linked: np.ndarray) -> np.ndarray:
 def group_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set of its component among ``sets`` (its own place if alone)."""
     label = np.arange(len(sets))
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int32)
     tokens, column, common = np.unique(np.concatenate(sets), return_inverse=True,
                                        return_counts=True)
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -167,7 +167,7 @@ def group_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         matrix = np.zeros((len(opened), min(width, int(column[-1]) + 1 - start)), np.float32)
         matrix[row[a:b], column[a:b] - start] = 1
         overlap += matrix @ matrix.T
-    both = overlap.astype(np.int64)
+    both = overlap.astype(np.int32)
     union = sizes[opened][:, None] + sizes[opened][None, :] - both
     label[opened] = opened[forest(100 * both >= percent * union)]
     return label
