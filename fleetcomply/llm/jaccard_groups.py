@@ -30,12 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcomply.llm.packing import pack, pack_keys, shard_cuts, unpack, unpack_keys
 from fleetcomply.llm.words import mix, shingles, word_slices
 from fleetcomply.operators.components import connected_components
 from fleetcomply.session import materialize, ship_package
 
 PART_TEXTS = 1024       # texts of a group that one part of it holds at most, on average
-MATRIX_CELLS = 1 << 23  # cells of the matrix that are in memory at once
+MATRIX_CELLS = 1 << 23    # elements of the matrix that are in memory at once
+CELLS_AT_ONCE = 1 << 20   # cells that a task gathers before it sends them
+TOKENS_PER_SHARD = 2_000_000
 
 
 def _cell_counts() -> list[int]:
@@ -98,24 +101,67 @@ def _token_sets(batches: Iterator[pa.RecordBatch], size: int):
             yield ids, [_distinct(tokens[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
-
-
-def _describe(size: int, percent: int):
+def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _token_sets(batches, size):
-            cells = [cell_signatures(s, percent) if len(s) else s for s in sets]
-            offsets = np.concatenate([[0], np.cumsum([len(c) for c in cells])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-                           for s in sets], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), _signed(np.concatenate(cells)))],
-                ["id", "n_shingles", "digest", "cells"])
+                           for s in sets], pa.binary())],
+                ["id", "n_shingles", "digest"])
+    return run
+
+
+def _stars(cells: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct cells in order, the smallest id of each, and pairs (other id, smallest id)."""
+    order = np.lexsort((ids, cells))
+    cells, ids = cells[order], ids[order]
+    first = np.ones(len(cells), bool)
+    first[1:] = cells[1:] != cells[:-1]
+    leads = ids[first]
+    pairs = np.stack([ids, np.repeat(leads, np.diff(np.append(np.flatnonzero(first), len(ids))))], axis=1)
+    return cells[first], leads, np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+
+
+def _send_cells(size: int, percent: int, shards: int):
+    """Cells of many sets at a time: each distinct one once with its smallest id, by shard.
+
+    Pairs of ids that share a cell here already are sent along with the first shard.
+    """
+    def sent(cells: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+        keys, leads, pairs = _stars(np.concatenate(cells), np.concatenate(ids))
+        rows = shard_cuts(keys, shards)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([i for i, _ in rows], pa.int32()), pa.array([pack_keys(keys[s]) for _, s in rows], pa.binary()),
+             pa.array([pack(leads[s]) for _, s in rows], pa.binary()),
+             pa.array([pack(pairs.ravel())] + [None] * (len(rows) - 1), pa.binary())],
+            ["shard", "cells", "leads", "pairs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, owners, held = [], [], 0
+        for ids, sets in _token_sets(batches, size):
+            for i, tokens in zip(ids, sets):
+                if len(tokens):
+                    cells.append(cell_signatures(tokens, percent))
+                    owners.append(np.full(len(cells[-1]), i, np.int64))
+                    held += len(cells[-1])
+            if held > CELLS_AT_ONCE:
+                yield sent(cells, owners)
+                cells, owners, held = [], [], 0
+        if held:
+            yield sent(cells, owners)
     return run
 
 
+def _match_cells(table: pa.Table) -> pa.Table:
+    """(id, other) for ids that share a cell of one shard, and the pairs that came along."""
+    pairs = _stars(np.concatenate([unpack_keys(c.as_py()) for c in table["cells"]]),
+                   np.concatenate([unpack(i.as_py(), "<i8") for i in table["leads"]]))[2]
+    known = [unpack(p.as_py(), "<i8").reshape(-1, 2) for p in table["pairs"] if p.is_valid]
+    pairs = np.concatenate([pairs, *known])
+    return pa.table({"id": pairs[:, 0], "other": pairs[:, 1]})
+
+
 def _pack(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _token_sets(batches, size):
@@ -189,16 +235,6 @@ def _open_groups(percent: int):
     return run
 
 
-def _cell_groups(sets: DataFrame, reps: DataFrame, work: str) -> DataFrame:
-    """(node, component): representatives that share a cell's content, directly or not."""
-    cells = (sets.join(reps, sets["id"] == reps["rep"], "left_semi")
-             .select("id", F.explode("cells").alias("cell")))
-    shared = materialize(cells.groupBy("cell").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
-                         .where("lead != last").drop("last"), f"{work}/cells")
-    return connected_components(cells.join(shared, "cell").where("id != lead").select("id", "lead"),
-                                f"{work}/groups")
-
-
 def jaccard_components(docs: DataFrame, work: str, *, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Each text's near-duplicate component: id, n_shingles, rep_id, component_id.
@@ -213,14 +249,18 @@ def jaccard_components(docs: DataFrame, work: str, *, id_col: str = "doc_id", te
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(
-        texts.mapInArrow(_describe(shingle_words, percent),
-                         "id long, n_shingles long, digest binary, cells array<long>"), f"{work}/sets")
+    sets = materialize(texts.mapInArrow(_describe(shingle_words), "id long, n_shingles long, digest binary"),
+                       f"{work}/sets")
     reps = materialize(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("rep")),
                        f"{work}/reps")
-    groups = _cell_groups(sets, reps, work)
-    sizes = materialize(groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts")),
-                        f"{work}/sizes")
+    shards = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // TOKENS_PER_SHARD + 1
+    alike = (texts.mapInArrow(_send_cells(shingle_words, percent, shards),
+                              "shard int, cells binary, leads binary, pairs binary")
+             .groupBy("shard").applyInArrow(_match_cells, "id long, other long"))
+    groups = materialize(connected_components(alike, f"{work}/alike")
+                         .join(reps, F.col("node") == F.col("rep"), "left_semi"), f"{work}/groups")
+    sizes = materialize(groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts"))
+                        .where("texts > 1"), f"{work}/sizes")
     members = groups.join(sizes, "component").select(
         F.col("node").alias("id"), F.col("component").alias("group"),
         F.ceil(F.col("texts") / PART_TEXTS).cast("int").alias("parts"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcomply.llm.packing import pack, pack_keys, shard_cuts, unpack, unpack_keys
 from fleetcomply.llm.words import mix, word_slices
 from fleetcomply.session import materialize, ship_package
 
@@ -34,27 +35,6 @@ _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _ONE = np.uint64(1)
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress integers; bytes of one rank stand together, where the high ones are mostly zero."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpack(data: bytes, dtype: str) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd") if size else b"", np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
-
-
-def pack_keys(keys: np.ndarray) -> bytes:
-    """Ascending 64-bit keys, as differences."""
-    return pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def unpack_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data, "<u8"), dtype=np.uint64)
-
-
 def pack_counts(counts: np.ndarray) -> bytes:
     return pack(counts.astype("<u4"))
 
@@ -99,9 +79,7 @@ def _send_counts(shards: int):
             inside = [known[t.first:t.first + len(t.bounds) - 1].repeat(np.diff(t.bounds)) for t in slices]
             own = np.concatenate([k[i] for t, i in zip(slices, inside) for k in (t.words, t.pairs)])
             count = np.bincount(np.searchsorted(keys, own), minlength=len(keys))
-        shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-        cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
-        rows = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        rows = shard_cuts(keys, shards)
         return pa.RecordBatch.from_arrays(
             [pa.array([block] * len(rows), pa.int64()), pa.array([ids[0]] * len(rows), pa.int64()),
              pa.array([i for i, _ in rows], pa.int32()),
