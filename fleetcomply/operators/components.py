@@ -24,10 +24,9 @@ def connected_components(edges: DataFrame, work: str) -> DataFrame:
     loop ends when no label changes.
     """
     a, b = edges.columns[:2]
-    links = edges.select(F.col(a).alias("src"), F.col(b).alias("dst")).where("src != dst")
-    both = materialize(
-        links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct(), f"{work}/edges")
+    ways = F.array(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")),
+                   F.struct(F.col(b).alias("src"), F.col(a).alias("dst")))
+    both = materialize(edges.where(F.col(a) != F.col(b)).select(F.inline(ways)).distinct(), f"{work}/edges")
     labels = materialize(
         both.groupBy(F.col("src").alias("node"))
         .agg(F.least(F.min("dst"), F.first("src")).alias("component")), f"{work}/labels-0")
