@@ -4,10 +4,10 @@ A text's set holds its distinct runs of a few words. Two texts are linked when t
 Jaccard similarity reaches the threshold; the result is each text's connected component.
 
 1. Texts with the same set are one *representative*; the rest of the work sees it once.
-2. Similar representatives are put into groups. A set's members are dealt by hash into
-   slightly more cells than the number of members in which two linked sets can differ, so
-   linked sets agree completely in some cell. Sets that share the content of a cell go into
-   one group, directly or through others: every link lies inside a group.
+2. Similar representatives are put into groups. Each set has 64 band hashes, each of several
+   MinHash values, as many as make linked sets share a band one time in three at the least. Sets
+   that share a band go into one group, directly or through others. Two linked sets share none
+   with a probability below 1e-11, so every link lies inside a group.
 3. A group's matrix has a row for each text and a column for each token of the group's
    token union. A text can only link with its group if enough of its tokens occur in the
    union of the *others*; texts that fail this bound are set aside, and only groups with
@@ -22,8 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from fractions import Fraction
-from math import floor
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -37,54 +36,20 @@ from fleetcomply.session import materialize, ship_package
 
 PART_TEXTS = 1024       # texts of a group that one part of it holds at most, on average
 MATRIX_CELLS = 1 << 23    # elements of the matrix that are in memory at once
-CELLS_AT_ONCE = 1 << 20   # cells that a task gathers before it sends them
-TOKENS_PER_SHARD = 2_000_000
+BANDS = 64
+BANDS_AT_ONCE = 1 << 20   # band hashes that a task gathers before it sends them
+TEXTS_PER_SHARD = 20_000
 
 
-def _cell_counts() -> list[int]:
-    counts = [1]
-    while counts[-1] < 1 << 40:
-        counts.append(max(counts[-1] + 1, counts[-1] * 3 // 2))
-    return counts
-
-
-# Divisions in use, and how many of their cells are sure to agree between linked sets.
-_CELLS = np.array(_cell_counts())
-_SURE = np.where(_CELLS == 1, 1, np.where(_CELLS < 11, 2, 3))
-
-
-def divisions(size: int, percent: int) -> range:
-    """Places in ``_CELLS`` of the divisions that a set of ``size`` tokens takes part in.
-
-    Sets of sizes a >= b that link differ in at most (a+b)(1-t)/(1+t) tokens, t being the
-    threshold. The larger size picks the division, so a set also takes part in those of
-    every larger partner.
-    """
-    t = Fraction(percent, 100)
-    first, last = (int(np.searchsorted(_CELLS - _SURE, floor(2 * n * (1 - t) / (1 + t))))
-                   for n in (size, floor(size / t)))
-    return range(first, last + 1)
-
-
-def cell_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the content of every cell, for all divisions of a set of distinct tokens.
-
-    Empty cells agree between unrelated sets. They are left out unless a set has so many
-    that the cells sure to agree with a partner might all be empty.
-    """
-    found = []
-    low, high = tokens & np.uint64(0xFFFFFFFF), tokens >> np.uint64(32)
-    for place in divisions(len(tokens), percent):
-        cells = int(_CELLS[place])
-        cell = (mix(tokens) % np.uint64(cells)).astype(np.int64)
-        # Sums of 32-bit halves are exact in doubles up to two million tokens a cell.
-        sums = [np.bincount(cell, part, cells).astype(np.uint64) for part in (low, high)]
-        used = np.bincount(cell, minlength=cells) > 0
-        if cells - np.count_nonzero(used) >= _SURE[place]:
-            used[:] = True
-        names = np.arange(cells, dtype=np.uint64) + np.uint64(cells << 20)
-        found.append(mix(mix(sums[0] + mix(names)) ^ sums[1])[used])
-    return np.concatenate(found)
+def band_hashes(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """``BANDS`` hashes of a set; sets at the threshold share each with a chance of a third."""
+    rows = min(20, max(1, round(log(1 / 3) / log(percent / 100)))) if percent < 100 else 20
+    factors = mix(np.arange(1, BANDS * rows + 1, dtype=np.uint64)) | np.uint64(1)
+    lowest = np.full(len(factors), np.iinfo(np.uint64).max)
+    for start in range(0, len(tokens), 1024):
+        lowest = np.minimum(lowest, np.multiply.outer(factors, tokens[start:start + 1024]).min(axis=1))
+    values = mix(lowest + mix(factors)).reshape(BANDS, rows)
+    return mix(values.sum(axis=1, dtype=np.uint64))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -112,50 +77,50 @@ def _describe(size: int):
     return run
 
 
-def _stars(cells: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct cells in order, the smallest id of each, and pairs (other id, smallest id)."""
-    order = np.lexsort((ids, cells))
-    cells, ids = cells[order], ids[order]
-    first = np.ones(len(cells), bool)
-    first[1:] = cells[1:] != cells[:-1]
+def _stars(bands: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct band hashes in order, the smallest id of each, and pairs (other id, smallest id)."""
+    order = np.lexsort((ids, bands))
+    bands, ids = bands[order], ids[order]
+    first = np.ones(len(bands), bool)
+    first[1:] = bands[1:] != bands[:-1]
     leads = ids[first]
     pairs = np.stack([ids, np.repeat(leads, np.diff(np.append(np.flatnonzero(first), len(ids))))], axis=1)
-    return cells[first], leads, np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+    return bands[first], leads, np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
 
 
-def _send_cells(size: int, percent: int, shards: int):
-    """Cells of many sets at a time: each distinct one once with its smallest id, by shard.
+def _send_bands(size: int, percent: int, shards: int):
+    """Band hashes of many sets at a time: each distinct one once with its smallest id, by shard.
 
-    Pairs of ids that share a cell here already are sent along with the first shard.
+    Pairs of ids that share a band here already are sent along with the first shard.
     """
-    def sent(cells: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-        keys, leads, pairs = _stars(np.concatenate(cells), np.concatenate(ids))
+    def sent(bands: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+        keys, leads, pairs = _stars(np.concatenate(bands), np.concatenate(ids))
         rows = shard_cuts(keys, shards)
         return pa.RecordBatch.from_arrays(
             [pa.array([i for i, _ in rows], pa.int32()), pa.array([pack_keys(keys[s]) for _, s in rows], pa.binary()),
              pa.array([pack(leads[s]) for _, s in rows], pa.binary()),
              pa.array([pack(pairs.ravel())] + [None] * (len(rows) - 1), pa.binary())],
-            ["shard", "cells", "leads", "pairs"])
+            ["shard", "bands", "leads", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, owners, held = [], [], 0
+        bands, owners, held = [], [], 0
         for ids, sets in _token_sets(batches, size):
             for i, tokens in zip(ids, sets):
                 if len(tokens):
-                    cells.append(cell_signatures(tokens, percent))
-                    owners.append(np.full(len(cells[-1]), i, np.int64))
-                    held += len(cells[-1])
-            if held > CELLS_AT_ONCE:
-                yield sent(cells, owners)
-                cells, owners, held = [], [], 0
+                    bands.append(band_hashes(tokens, percent))
+                    owners.append(np.full(len(bands[-1]), i, np.int64))
+                    held += len(bands[-1])
+            if held > BANDS_AT_ONCE:
+                yield sent(bands, owners)
+                bands, owners, held = [], [], 0
         if held:
-            yield sent(cells, owners)
+            yield sent(bands, owners)
     return run
 
 
-def _match_cells(table: pa.Table) -> pa.Table:
-    """(id, other) for ids that share a cell of one shard, and the pairs that came along."""
-    pairs = _stars(np.concatenate([unpack_keys(c.as_py()) for c in table["cells"]]),
+def _match_bands(table: pa.Table) -> pa.Table:
+    """(id, other) for ids that share a band hash of one shard, and the pairs that came along."""
+    pairs = _stars(np.concatenate([unpack_keys(c.as_py()) for c in table["bands"]]),
                    np.concatenate([unpack(i.as_py(), "<i8") for i in table["leads"]]))[2]
     known = [unpack(p.as_py(), "<i8").reshape(-1, 2) for p in table["pairs"] if p.is_valid]
     pairs = np.concatenate([pairs, *known])
@@ -244,7 +209,7 @@ def jaccard_components(docs: DataFrame, work: str, *, id_col: str = "doc_id", te
     words; a shorter text is one run. ``rep_id`` is the smallest id with the same set and
     ``component_id`` the smallest id reachable by links. A null, empty or blank text has no
     set (n_shingles 0) and is a component of its own. An empty table gives no rows.
-    ``percent`` must be over 50. ``work`` is a new shared folder.
+    ``work`` is a new shared folder.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -253,10 +218,10 @@ def jaccard_components(docs: DataFrame, work: str, *, id_col: str = "doc_id", te
                        f"{work}/sets")
     reps = materialize(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("rep")),
                        f"{work}/reps")
-    shards = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // TOKENS_PER_SHARD + 1
-    alike = (texts.mapInArrow(_send_cells(shingle_words, percent, shards),
-                              "shard int, cells binary, leads binary, pairs binary")
-             .groupBy("shard").applyInArrow(_match_cells, "id long, other long"))
+    shards = sets.count() // TEXTS_PER_SHARD + 1
+    alike = (texts.mapInArrow(_send_bands(shingle_words, percent, shards),
+                              "shard int, bands binary, leads binary, pairs binary")
+             .groupBy("shard").applyInArrow(_match_bands, "id long, other long"))
     groups = materialize(connected_components(alike, f"{work}/alike")
                          .join(reps, F.col("node") == F.col("rep"), "left_semi"), f"{work}/groups")
     sizes = materialize(groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts"))
