@@ -12,7 +12,7 @@ splits a skewed partition of the device side across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcomply.functions.text import lower_stripped_or_empty
@@ -27,6 +27,13 @@ def last_device_per_name(scoped: DataFrame) -> DataFrame:
             .select("m_name", "m.*"))
 
 
+def _same_machine(users_c: DataFrame, by_name: DataFrame) -> Column:
+    """Join condition on the machine name. Most users have none: their rows are dealt out by
+    a hash, not sent to one task together, and match nothing."""
+    key = F.coalesce(users_c["u_machine"], F.xxhash64(users_c["u_ord"]).cast("string"))
+    return (key == by_name["m_name"]) & users_c["u_machine"].isNotNull()
+
+
 def match_by_machine(users_c: DataFrame, scoped: DataFrame) -> DataFrame:
     """User rows with a roster machine name hitting a scoped device, with that device."""
     by_name = last_device_per_name(scoped)
@@ -60,7 +67,7 @@ def match_with_fallback(users_c: DataFrame, scoped: DataFrame) -> DataFrame:
     unmatched go on to the account join. Unmatched users produce nothing.
     """
     by_name = last_device_per_name(scoped)
-    tried = users_c.join(by_name, users_c["u_machine"] == by_name["m_name"], "left")
+    tried = users_c.join(by_name, _same_machine(users_c, by_name), "left")
     by_machine = (tried.where(F.col("m_name").isNotNull()).drop("m_name")
                   .withColumn("matched_by", F.lit("machine")))
     rest = tried.where(F.col("m_name").isNull()).select(*users_c.columns)
@@ -75,7 +82,7 @@ def unmatched_users(users_c: DataFrame, scoped: DataFrame) -> DataFrame:
     have hit), else ``no_match``. Anti joins keep repeated user rows.
     """
     by_name = last_device_per_name(scoped).select("m_name")
-    no_machine = users_c.join(by_name, users_c["u_machine"] == by_name["m_name"], "left_anti")
+    no_machine = users_c.join(by_name, _same_machine(users_c, by_name), "left_anti")
     keyed_devices = _account_keyed_devices(scoped).select("k_user", "k_domain").distinct()
     keyed = (no_machine.withColumn("k_user", lower_stripped_or_empty(F.col("u_name")))
              .withColumn("k_domain", lower_stripped_or_empty(F.col("u_domain"))))

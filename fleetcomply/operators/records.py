@@ -78,8 +78,7 @@ def attach_children(pairs: DataFrame, summaries: ChildSummaries) -> DataFrame:
 
     Adds ``has_<table>`` flags: true when the table was supplied and has rows for the
     device. For an absent table the summary columns are typed nulls. A pair whose device
-    has no id matches nothing; such pairs share one join partition, which adaptive
-    execution splits across tasks (skew join) when it grows large.
+    has no id matches nothing; such pairs are dealt out by a hash instead of their null id.
     """
     out = pairs
     for name, columns in _SUMMARY_COLUMNS.items():
@@ -91,7 +90,8 @@ def attach_children(pairs: DataFrame, summaries: ChildSummaries) -> DataFrame:
                 out = out.withColumn(f"has_{name}", F.lit(False))
             continue
         s = summary.withColumn(f"has_{name}", F.lit(True)) if name in _FLAGGED else summary
-        out = out.join(s, out["d_rid"] == s["rid"], "left").drop(s["rid"])
+        key = F.coalesce(out["d_rid"], F.xxhash64(out["u_ord"], out["d_ord"]))
+        out = out.join(s, (key == s["rid"]) & out["d_rid"].isNotNull(), "left").drop(s["rid"])
         flags = [c for c in s.columns if c.startswith("has_")]
         out = out.withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in flags})
     return out
@@ -125,10 +125,10 @@ def raw_children(inventory: Inventory, records: DataFrame) -> dict[str, DataFram
     """Per supplied child table, the rows attached to the records, id as ``resource_id``.
 
     Single-row tables give the attached (last) row per device; many-row tables give all
-    rows of the matched devices. Each is a left semi join on the distinct device ids of
-    the records, so a device shared by several records appears once.
+    rows of the matched devices. Each is a left semi join on the device ids of the records,
+    so a device shared by several records appears once.
     """
-    ids = records.select(F.col("d_rid").alias("_rid")).where(F.col("_rid").isNotNull()).distinct()
+    ids = records.select(F.col("d_rid").alias("_rid")).where(F.col("_rid").isNotNull())
     out = {}
     for spec in CHILD_TABLES:
         child = inventory.child(spec.name)

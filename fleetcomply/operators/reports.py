@@ -13,7 +13,7 @@ from fleetcomply.config import DEFAULT_RULES, Rules
 from fleetcomply.functions.rules import product_state_label, valid_serial
 from fleetcomply.functions.text import non_empty, strip
 from fleetcomply.operators.conform import EXCLUSION_REASONS, conform_child
-from fleetcomply.operators.scope import device_id_set
+from fleetcomply.operators.scope import device_id_set, device_ids
 
 NO_NAME = "(no name)"
 SIX_SIGNALS = ("antivirusEnabled", "passwordManagerEnabled", "autoUpdateEnabled",
@@ -125,7 +125,7 @@ def known_software_items(devices_c: DataFrame, software: DataFrame) -> DataFrame
     rows = conform_child(software, {"name": ("product_name_0",), "version": ("product_version_0",)})
     items = (rows.where(F.col("rid").isNotNull() & non_empty(F.col("name")).isNotNull())
              .groupBy("rid", "name", "version").agg(F.count(F.lit(1)).alias("rows")))
-    return items.join(device_id_set(devices_c), "rid", "left_semi")
+    return items.join(device_ids(devices_c), "rid", "left_semi")
 
 
 def software_install_counts(devices_c: DataFrame, software: DataFrame) -> DataFrame:
@@ -210,7 +210,7 @@ def stale_inventory(scoped: DataFrame, children: dict[str, DataFrame | None],
         rows = _child_scans(df)
         newest = rows.groupBy("rid").agg(F.max("ts").alias("newest"))
         scoped_newest = newest.join(ids, "rid", "left_semi")
-        table_newest = rows.agg(F.max("ts")).scalar()
+        table_newest = df.agg(F.max("timestamp0")).scalar()
         flagged = scoped_newest.withColumn(
             "stale", F.col("newest") < table_newest - F.make_interval(days=F.lit(days)))
         parts.append(flagged.agg(

@@ -37,15 +37,15 @@ def name_prefix_filter(devices_c: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def user_names(users_c: DataFrame) -> DataFrame:
-    """Distinct non-empty raw account names of users, as column ``name``."""
+    """Non-empty raw account names of users, as column ``name``."""
     return (users_c.select(non_empty(F.col("u_name")).alias("name"))
-            .where(F.col("name").isNotNull()).distinct())
+            .where(F.col("name").isNotNull()))
 
 
 def roster_names(users_c: DataFrame) -> DataFrame:
-    """Distinct non-empty roster machine names of users, as column ``name``."""
+    """Non-empty roster machine names of users, as column ``name``."""
     return (users_c.select(F.col("u_machine").alias("name"))
-            .where(F.col("name").isNotNull()).distinct())
+            .where(F.col("name").isNotNull()))
 
 
 def scope_by_user(devices_c: DataFrame, users_c: DataFrame) -> DataFrame:
@@ -67,9 +67,14 @@ def scoped_devices(devices_c: DataFrame, users_c: DataFrame, *, roster: bool = F
     return name_prefix_filter(scoped, rules)
 
 
+def device_ids(devices_c: DataFrame) -> DataFrame:
+    """Non-null device ids as column ``rid``, repeats included, for semi joins."""
+    return devices_c.select(F.col("d_rid").alias("rid")).where(F.col("rid").isNotNull())
+
+
 def device_id_set(devices_c: DataFrame) -> DataFrame:
     """Distinct non-null device ids as column ``rid``."""
-    return devices_c.select(F.col("d_rid").alias("rid")).where(F.col("rid").isNotNull()).distinct()
+    return device_ids(devices_c).distinct()
 
 
 def scope_by_id(child: DataFrame, ids: DataFrame) -> DataFrame:

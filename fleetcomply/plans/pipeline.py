@@ -162,6 +162,7 @@ class RunResult:
     funnel: DataFrame
     av_states: DataFrame
     receipts: DataFrame | None = None
+    absent_tables: list[str] = field(default_factory=list)  # optional tables that were not supplied
     outputs: dict[str, str] = field(default_factory=dict)
 
 
@@ -217,4 +218,5 @@ def execute(spark: SparkSession, plan: RunPlan, output_dir: str, *,
     return RunResult(folder=folder, records=records, tagged=tagged, accepted=accepted,
                      rejected=rejected,
                      funnel=spark.read.schema("stage string, rows bigint").json(outputs["funnel"]),
-                     av_states=av_states, receipts=receipts, outputs=outputs)
+                     av_states=av_states, receipts=receipts,
+                     absent_tables=list(plan.inventory.absent), outputs=outputs)

@@ -45,7 +45,7 @@ from fleetcomply.operators.matching import (
     unmatched_users,
 )
 from fleetcomply.operators.scope import (
-    device_id_set,
+    device_ids,
     eligible,
     name_prefix_filter,
     scope_by_machine,
@@ -186,7 +186,7 @@ def strip_internal_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     inventory = load_inventory(spark, tables_dir, with_personnel=False)
-    ids = device_id_set(conform_devices(inventory.devices)).select(
+    ids = device_ids(conform_devices(inventory.devices)).select(
         F.col("rid").alias("resource_id"))
     return registry_rows(spark, inventory, ids)
 
@@ -253,7 +253,7 @@ def scope_devices_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scope_software_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ids = device_id_set(_scoped(spark, tables_dir))
+    ids = device_ids(_scoped(spark, tables_dir))
     return scope_rows_by_id(read_table(spark, tables_dir, "installed_software"), ids)
 
 
@@ -334,7 +334,8 @@ def attach_many(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 ("services", "Name", "services"),
                                 ("antivirus_product", "display_name0", "antivirus"),
                                 ("firewall_product", "display_name0", "firewall")):
-        rows = ch.keyed(read_table(spark, tables_dir, table), {"v": (field,)})
+        rows = ch.keyed(read_table(spark, tables_dir, table), {"v": (field,)}).join(
+            pairs.select(F.col("d_rid").alias("rid")).where("rid IS NOT NULL"), "rid", "left_semi")
         lists = ch.ordered_list(rows, ["v"], "_l").select(
             "rid", F.transform("_l", lambda x: x["v"]).alias(alias))
         out = (out.join(lists, out["resource_id"] == lists["rid"], "left").drop("rid")

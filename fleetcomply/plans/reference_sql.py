@@ -654,7 +654,7 @@ STALE_INVENTORY_REPORT_SQL = _with(USERS_CTE, DEVICES_CTE, scoped_cte("u")) + \
     ", ids AS (SELECT DISTINCT d_rid AS rid FROM s WHERE d_rid IS NOT NULL)\n" + \
     "\nUNION ALL\n".join(
         f"SELECT '{t}' AS \"table\", count(*) AS devices_with_rows, "
-        f"count(*) FILTER (WHERE newest < (SELECT max(timestamp0) FROM {t} WHERE {c} IS NOT NULL) "
+        f"count(*) FILTER (WHERE newest < (SELECT max(timestamp0) FROM {t}) "
         f"- INTERVAL 30 DAY) AS stale_devices, min(newest) AS oldest_newest_scan "
         f"FROM (SELECT {c} AS rid, max(timestamp0) AS newest FROM {t} WHERE {c} IN (SELECT rid FROM ids) "
         f"GROUP BY 1)"

@@ -118,13 +118,22 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def materialize_once(df: DataFrame, path: str) -> DataFrame:
-    """``materialize`` unless a complete table is already at ``path`` (a restarted run).
+def complete_or_new(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where the complete table of ``path`` is (true), or where to write it (false).
 
-    Only a table with its ``_SUCCESS`` marker is complete. What an interrupted write
-    left at ``path`` is overwritten.
+    Only a table with its ``_SUCCESS`` marker is complete. What an interrupted write left
+    stays where it is, and the next attempt gets a folder of its own.
     """
-    spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    attempt, place = 0, path
+    while path_exists(spark, place):
+        if path_exists(spark, f"{place}/_SUCCESS"):
+            return place, True
+        attempt += 1
+        place = f"{path}-{attempt}"
+    return place, False
+
+
+def materialize_once(df: DataFrame, path: str) -> DataFrame:
+    """``materialize`` unless a complete table is already there (a restarted run)."""
+    place, complete = complete_or_new(df.sparkSession, path)
+    return df.sparkSession.read.parquet(place) if complete else materialize(df, place)

@@ -28,10 +28,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table exactly as stored. Raises MissingTableError when it does not exist."""
+    """The table exactly as stored. Raises MissingTableError when its path does not exist.
+
+    Any other error, such as that of an empty folder, is passed on: a table that is there but
+    can't be read must not count as one that was never supplied.
+    """
     try:
         return spark.read.parquet(table_path(tables_dir, name))
     except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise MissingTableError(f"table {name!r} is not available under {tables_dir}") from exc
 
 

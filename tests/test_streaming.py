@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from fleetcomply.plans import queries as q
+from fleetcomply.session import materialize_once
+from fleetcomply.sources.delivery import ValidatingTransport
 from fleetcomply.sources.registry import load_inventory
 from fleetcomply.sources.tables import read_raw
 from fleetcomply.streaming.app_lists import current_app_lists, run_app_list_stream
@@ -37,3 +41,22 @@ def test_resumable_run_equals_one_batch_run(spark, sf0001, scratch_dir):
     batches = users.select(F.floor(F.col("_ord") / 40)).distinct().count()
     assert second.finished and first.batches_run + second.batches_run == batches
     assert_same_rows(spark_rows(second.tagged), spark_rows(q.compliance_dry_run(spark, sf0001)))
+
+
+def test_finished_run_sends_nothing_again(spark, sf0001, scratch_dir):
+    users = read_raw(spark, sf0001, "users")
+    users.write.parquet(f"{scratch_dir}/users")
+    args = (spark, load_inventory(spark, sf0001), f"{scratch_dir}/users", users.schema, f"{scratch_dir}/run")
+    first = run_resumable(*args, transport=ValidatingTransport())
+    again = run_resumable(*args, transport=None)
+    assert first.receipts.count() > 0
+    assert_same_rows(spark_rows(again.receipts), spark_rows(first.receipts))
+    assert_same_rows(spark_rows(again.tagged), spark_rows(first.tagged))
+
+
+def test_incomplete_table_is_not_taken_for_the_whole(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    spark.range(100).repartition(4).write.parquet(path)
+    os.rename(f"{path}/_SUCCESS", f"{scratch_dir}/marker")  # as an interrupted write leaves it
+    assert materialize_once(spark.range(7), path).count() == 7
+    assert materialize_once(spark.range(9), path).count() == 7
