@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcomply.llm.byte_bpe import decode_tokens, encode_texts
+from fleetcomply.llm.byte_bpe import encode_and_decode
 from fleetcomply.llm.decontamination import find_contamination
 from fleetcomply.llm.jaccard_groups import jaccard_components
 from fleetcomply.llm.language_id import UNDETERMINED, identify_languages, learn_profiles
@@ -50,8 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with their number and the bytes that they decode to."""
-    path = vocabulary("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_tokens(encode_texts(docs, path), path)
+    decoded = encode_and_decode(docs, vocabulary("byte_bpe_multi_50k.tiktoken"))
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
                           F.octet_length("decoded").alias("n_bytes"))
 

@@ -16,7 +16,7 @@ import base64
 import codecs
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from fleetcomply.session import ship_package
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 KEPT_PIECES = 3_000_000
+DECODED_AT_ONCE = 1 << 20  # ids
 
 _BYTE = np.arange(256)
 _WHITE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
@@ -80,6 +81,9 @@ class Codec:
         for token, i in vocab.items():
             plain = all(c in byte_of for c in token)
             self.token_bytes[i] = bytes(byte_of[c] for c in token) if plain else token.encode()
+        self._token_data = np.frombuffer(b"".join(self.token_bytes), np.uint8)
+        self._token_size = np.array([len(t) for t in self.token_bytes], np.int64)
+        self._token_at = np.cumsum(self._token_size) - self._token_size
         self._written = str.maketrans(dict(enumerate(byte_characters())))
         self._forget()
 
@@ -131,8 +135,12 @@ class Codec:
             ids = self._ids[np.arange(ends[-1]) + np.repeat(at - ends[:-1], count)]
             yield first, ids, ends[np.searchsorted(starts, offsets)]
 
-    def decode_bytes(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes behind consecutive lists of ids, and where each list's bytes start and end."""
+        size = self._token_size[ids]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        at = np.arange(ends[-1]) + np.repeat(self._token_at[ids] - ends[:-1], size)
+        return self._token_data[at], ends[bounds]
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """Text token by token. A character split between tokens comes with its last one."""
@@ -184,6 +192,61 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
+Batches = Iterator[pa.RecordBatch]
+
+ENCODED = "id long, token_ids array<int>"
+DECODED = f"{ENCODED}, decoded binary"
+DIGESTS = "id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
+def _encode(own: Codec, batches: Batches) -> Batches:
+    for batch in batches:
+        for first, ids, bounds in own.encode(batch.column(1)):
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(lists)), lists], ["id", "token_ids"])
+
+
+def _decode(own: Codec, batches: Batches) -> Batches:
+    for batch in batches:
+        lists = batch.column(1)
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        first = 0
+        while first < len(lists):  # whole lists, at least one
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + DECODED_AT_ONCE, "right")) - 1)
+            part = lists.slice(first, last - first)
+            data, bounds = own.decode(part.flatten().to_numpy(), ends[first:last + 1] - ends[first])
+            decoded = pa.Array.from_buffers(pa.binary(), len(part), [
+                None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), part, decoded],
+                                             ["id", "token_ids", "decoded"])
+            first = last
+
+
+def _digest(batches: Batches) -> Batches:
+    for batch in batches:
+        lists = batch.column(1)
+        packed = packed_ids(lists.fill_null([]) if lists.null_count else lists)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
+             pa.array([hashlib.sha256(p).hexdigest() for p in packed], pa.string()),
+             pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column(2)], pa.string())],
+            ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def _apply(rows: DataFrame, vocabulary: str, steps: Callable[[Codec, Batches], Batches], schema: str,
+           id_col: str) -> DataFrame:
+    """``steps`` over the rows' batches, all in one Python worker with one codec."""
+    ship_package(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    return rows.mapInArrow(lambda batches: steps(codec(shared.value), batches), schema) \
+        .withColumnRenamed("id", id_col)
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(id, token_ids): the ids of each whole text; a null or empty text has an empty list.
@@ -191,61 +254,29 @@ def encode_texts(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
     ``vocabulary`` is the path of a tokenizers JSON file or a rank file, read by the driver.
     Other columns are ignored; repeated rows stay.
     """
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
-        for batch in batches:
-            for first, ids, bounds in own.encode(batch.column(1)):
-                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
-                                                 pa.array(ids.view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(lists)), lists],
-                                                 ["id", "token_ids"])
-
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(run, "id long, token_ids array<int>").withColumnRenamed("id", id_col))
+    return _apply(_texts(docs, id_col, text_col), vocabulary, _encode, ENCODED, id_col)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str, *, id_col: str = "doc_id") -> DataFrame:
     """(id, token_ids, decoded): the bytes behind ``token_ids``; a null list gives no bytes."""
-    ship_package(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    return _apply(encoded.select(F.col(id_col).alias("id"), "token_ids"), vocabulary, _decode, DECODED, id_col)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):  # ids as Python objects need memory
-                part = batch.slice(start, 500)
-                decoded = [own.decode_bytes(ids or ()) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(decoded, pa.binary())],
-                    ["id", "token_ids", "decoded"])
+def encode_and_decode(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``, without sending the ids from one worker to another."""
+    return _apply(_texts(docs, id_col, text_col), vocabulary,
+                  lambda own, batches: _decode(own, _encode(own, batches)), DECODED, id_col)
 
-    return (encoded.select(F.col(id_col).alias("id"), "token_ids")
-            .mapInArrow(run, "id long, token_ids array<int>, decoded binary")
-            .withColumnRenamed("id", id_col))
+
+def round_trip_digests(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """(id, n_tokens, ids_sha256, decoded_sha256) of ``encode_and_decode``'s result."""
+    return _apply(_texts(docs, id_col, text_col), vocabulary,
+                  lambda own, batches: _digest(_decode(own, _encode(own, batches))), DIGESTS, id_col)
 
 
 def packed_ids(ids: pa.ListArray) -> list[bytes]:
     """Each list of ids as little-endian unsigned 32-bit integers."""
     values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
     return [values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-
-
-def token_digests(decoded: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """(id, n_tokens, ids_sha256, decoded_sha256) of ``decode_tokens``' result."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = packed_ids(batch.column(1).fill_null([]) if batch.column(1).null_count
-                                else batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
-                 pa.array([hashlib.sha256(p).hexdigest() for p in packed], pa.string()),
-                 pa.array([hashlib.sha256(x.as_py()).hexdigest() for x in batch.column(2)], pa.string())],
-                ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return (decoded.select(F.col(id_col).alias("id"), "token_ids", "decoded")
-            .mapInArrow(run, "id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
-            .withColumnRenamed("id", id_col))

@@ -83,9 +83,8 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents and decode them again; digests of the ids and the decoded bytes."""
-    path = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(read_raw(spark, tables_dir, "documents"), path)
-    return byte_bpe.token_digests(byte_bpe.decode_tokens(encoded, path))
+    return byte_bpe.round_trip_digests(read_raw(spark, tables_dir, "documents"),
+                                       vocabulary("byte_bpe_multi_50k.tiktoken"))
 
 
 def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -112,6 +113,11 @@ def test_byte_bpe_round_trip(docs, texts, nothing):
         assert list(row.token_ids) == peer.encode_ordinary(texts[row.doc_id] or "")
         assert bytes(row.decoded).decode() == (texts[row.doc_id] or "")
         assert "".join(own.decode_stream(row.token_ids)) == (texts[row.doc_id] or "")
+    assert sorted(map(str, byte_bpe.encode_and_decode(docs, path).collect())) == sorted(map(str, rows))
+    digests = {r.doc_id: tuple(r)[1:] for r in byte_bpe.round_trip_digests(docs, path).collect()}
+    for row in rows:
+        ids = np.array(row.token_ids, "<u4").tobytes()
+        assert digests[row.doc_id] == (len(row.token_ids), sha256(ids).hexdigest(), sha256(row.decoded).hexdigest())
     assert byte_bpe.encode_texts(nothing, path).count() == 0
 
 
