@@ -155,6 +155,27 @@ def software_devices_approx(devices_c: DataFrame, software: DataFrame,
         F.approx_count_distinct("rid", rsd).cast("double").alias("devices_approx"))
 
 
+def software_version_drift(software: DataFrame) -> DataFrame:
+    """Per product, the version most devices have, and how many devices lack it.
+
+    Only rows with a device id, a name and a known version count; of equally common versions
+    the first in code point order is taken. Rows are reduced to one per (device, name, version)
+    first. A product's versions are then counted in a frame of their own, with one row for each
+    version, so that a product found everywhere is spread over tasks by version.
+    """
+    rows = conform_child(software, {"name": ("product_name_0",), "version": ("product_version_0",)})
+    known = F.col("rid").isNotNull() & (F.col("name") != "") & ~F.col("version").isin("", "Unknown")
+    items = rows.where(known).select("rid", "name", "version").distinct()
+    holders = items.groupBy("name", "version").agg(F.count(F.lit(1)).alias("holders"))
+    versions = holders.groupBy(F.col("name").alias("product_name")).agg(
+        F.min(F.struct((-F.col("holders")).alias("n"), "version")).alias("top"),
+        F.count(F.lit(1)).alias("versions"))
+    devices = items.select("name", "rid").distinct().groupBy("name").agg(F.count(F.lit(1)).alias("devices"))
+    return versions.join(devices, versions["product_name"] == devices["name"]).select(
+        "product_name", F.col("top.version").alias("common_version"), "versions", "devices",
+        (F.col("devices") + F.col("top.n")).alias("drifted_devices"))
+
+
 def child_coverage(spark, scoped: DataFrame, children: dict[str, DataFrame | None]) -> DataFrame:
     """Per child table: scoped device ids with at least one row, and without."""
     ids = device_id_set(scoped)

@@ -605,6 +605,11 @@ def software_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.software_devices_approx(_devices(spark, tables_dir), _software(spark, tables_dir))
 
 
+def software_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, devices on another version than the most common one."""
+    return reports.software_version_drift(_software(spark, tables_dir))
+
+
 def eligible_device_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.eligible_device_exclusions(_devices(spark, tables_dir))
 

@@ -662,3 +662,18 @@ STALE_INVENTORY_REPORT_SQL = _with(USERS_CTE, DEVICES_CTE, scoped_cte("u")) + \
                      ("antivirus_product", "ResourceID"), ("firewall_product", "ResourceID"),
                      ("bitlocker", "ResourceID"), ("screensaver", "ResourceID"),
                      ("services", "ResourceID"), ("network_adapter", "ResourceID")))
+
+SOFTWARE_VERSION_DRIFT_SQL = """
+WITH items AS (
+  SELECT DISTINCT resource_id AS rid, product_name_0 AS name, product_version_0 AS version
+  FROM installed_software
+  WHERE resource_id IS NOT NULL AND product_name_0 NOT IN ('', 'null', 'NULL', 'Null')
+    AND product_version_0 NOT IN ('', 'Unknown', 'null', 'NULL', 'Null')),
+common AS (
+  SELECT name, version FROM items GROUP BY name, version
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, version) = 1)
+SELECT i.name AS product_name, any_value(c.version) AS common_version,
+       count(DISTINCT i.version) AS versions, count(DISTINCT i.rid) AS devices,
+       count(DISTINCT i.rid) - count(DISTINCT i.rid) FILTER (WHERE i.version = c.version) AS drifted_devices
+FROM items i JOIN common c ON i.name = c.name GROUP BY i.name
+"""

@@ -46,6 +46,7 @@ CASES = [
     ("scope_software_by_id", "SCOPE_BY_ID_SQL"),
     ("eligible_devices", "ELIGIBLE_DEVICES_SQL"),
     ("name_prefix", "NAME_PREFIX_FILTER_SQL"),
+    ("software_version_drift", "SOFTWARE_VERSION_DRIFT_SQL"),
     ("eligible_device_exclusions", "ELIGIBLE_DEVICE_EXCLUSIONS_SQL"),
     ("active_user_rows", "ACTIVE_USERS_SQL"),
     ("status_lookup", "STATUS_LOOKUP_SQL"),
