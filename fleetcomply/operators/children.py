@@ -102,14 +102,21 @@ def single_row_summary(children: dict[str, DataFrame | None]) -> DataFrame | Non
         *[flag for *_, flag in SINGLE_ROW_TABLES])
 
 
-def software_summary(software: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def _of_devices(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """The rows whose ``rid`` is in ``ids`` (column ``rid``); all of them without ``ids``."""
+    return rows if ids is None else rows.join(ids, "rid", "left_semi")
+
+
+def software_summary(software: DataFrame, rules: Rules = DEFAULT_RULES,
+                     ids: DataFrame | None = None) -> DataFrame:
     """rid, app_list, av_names, pm_names, software_rows.
 
     app_list: first-seen distinct (name, version) with an empty version read as
     ``Unknown``; av_names / pm_names: first-seen distinct names matching the signature
     lists. Stage one groups by (rid, name, version) so repeats and a hot device are
     reduced map-side; stage two builds each device's list from its distinct items, and
-    the signature regexes run once per distinct item instead of once per row.
+    the signature regexes run once per distinct item instead of once per row. With
+    ``ids`` only those devices get a list.
     """
     rows = keyed(software, SOFTWARE_FIELDS)
     items = (rows.select(
@@ -118,7 +125,7 @@ def software_summary(software: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         F.coalesce(non_empty(F.col("version")), F.lit("Unknown")).alias("version"))
         .groupBy("rid", "name", "version")
         .agg(F.min("_ord").alias("first"), F.count(F.lit(1)).alias("n")))
-    flagged = items.select(
+    flagged = _of_devices(items, ids).select(
         "rid", "n",
         F.when(F.col("name").isNotNull(), F.struct(
             "first", "name", "version",
@@ -156,9 +163,13 @@ def distinct_names_summary(products: DataFrame, prefix: str) -> DataFrame:
         f"{prefix}_rows")
 
 
-def service_summary(services: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """rid, services (every row in order), fw (first firewall service row), service_rows."""
-    rows = keyed(services, SERVICE_FIELDS).select(
+def service_summary(services: DataFrame, rules: Rules = DEFAULT_RULES,
+                    ids: DataFrame | None = None) -> DataFrame:
+    """rid, services (every row in order), fw (first firewall service row), service_rows.
+
+    With ``ids`` only those devices get a list.
+    """
+    rows = _of_devices(keyed(services, SERVICE_FIELDS), ids).select(
         "rid", "_ord",
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in SERVICE_FIELDS])
     lname = F.lower(F.col("name"))

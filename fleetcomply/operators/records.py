@@ -36,17 +36,23 @@ class ChildSummaries:
         return self.services is not None
 
 
-def child_summaries(inventory: Inventory, rules: Rules = DEFAULT_RULES) -> ChildSummaries:
+def child_summaries(inventory: Inventory, rules: Rules = DEFAULT_RULES,
+                    ids: DataFrame | None = None) -> ChildSummaries:
+    """Summaries of the supplied child tables.
+
+    ``ids`` (column ``rid``) names the devices that records can use. Software and service
+    lists, which grow with a device's rows, are built for these devices only.
+    """
     def opt(name, fn):
         df = inventory.child(name)
         return None if df is None else fn(df)
 
     return ChildSummaries(
         singles=ch.single_row_summary(inventory.children),
-        software=opt("installed_software", lambda d: ch.software_summary(d, rules)),
+        software=opt("installed_software", lambda d: ch.software_summary(d, rules, ids)),
         antivirus=opt("antivirus_product", lambda d: ch.distinct_names_summary(d, "av_reg")),
         firewall=opt("firewall_product", lambda d: ch.distinct_names_summary(d, "fw_reg")),
-        services=opt("services", lambda d: ch.service_summary(d, rules)),
+        services=opt("services", lambda d: ch.service_summary(d, rules, ids)),
     )
 
 
@@ -100,10 +106,10 @@ def attach_children(pairs: DataFrame, summaries: ChildSummaries) -> DataFrame:
 def raw_record(records: DataFrame) -> DataFrame:
     """The raw merged record as written to the raw output.
 
-    It holds the matched user row, the device row and, per child table, whether rows
-    exist (single-row tables) or how many (many-row tables). The child rows themselves
-    are written next to it, flat and keyed by ``resource_id`` (see ``raw_children``), so
-    no record has to hold a device's whole software inventory.
+    It holds the matched user row, the device row, the fields that the signals use of each
+    single-row table's last row, and how many rows each many-row table has. The child rows
+    themselves are written next to it, flat and keyed by ``resource_id`` (see
+    ``raw_children``), so no record has to hold a device's whole software inventory.
     """
     return records.select(
         F.col("d_rid").alias("resource_id"),
@@ -114,6 +120,10 @@ def raw_record(records: DataFrame) -> DataFrame:
         F.col("has_bitlocker"),
         F.col("has_screensaver"),
         F.col("has_adapter").alias("has_network_adapter"),
+        F.col("wu").alias("windows_update"),
+        F.col("bl").alias("bitlocker"),
+        F.col("ss").alias("screensaver"),
+        F.col("mac").alias("mac_address"),
         F.coalesce(F.col("software_rows"), F.lit(0)).alias("installed_software_rows"),
         F.coalesce(F.col("service_rows"), F.lit(0)).alias("services_rows"),
         F.coalesce(F.col("av_reg_rows"), F.lit(0)).alias("antivirus_product_rows"),

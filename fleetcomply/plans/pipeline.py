@@ -2,9 +2,9 @@
 
 ``build_plan`` declares the whole run as lazy DataFrames (users -> employment check ->
 device scope -> matching -> child summaries -> payloads -> gates). ``execute`` runs it:
-it materializes the merged records and the gated payloads as tables in the run folder (cutting
-lineage so a lost executor recomputes from there, and so the several outputs do not
-recompute the joins), writes the raw, payload and rejected outputs as JSON Lines,
+it materializes the users, the devices in scope, the merged records and the gated payloads as
+tables in the run folder (cutting lineage so a lost executor recomputes from there, and so the
+several outputs and reports do not recompute the joins), writes the raw, payload and rejected outputs as JSON Lines,
 delivers accepted records and reports the run funnel and the antivirus state histogram.
 """
 
@@ -25,6 +25,7 @@ from fleetcomply.operators.records import attach_children, child_summaries, raw_
 from fleetcomply.operators.records import raw_children as raw_children_of
 from fleetcomply.operators.reports import av_state_distribution
 from fleetcomply.operators.scope import (
+    device_ids,
     name_prefix_filter,
     prefix_condition,
     scope_by_machine,
@@ -51,7 +52,8 @@ class RunOptions:
     check_employment: keep only users the HR status marks as current staff.
     user_limit: keep the first N users by arrival order before the check (None or 0: all).
     test_overlay: force the five monitored signals to passing values before the gates.
-    sandbox: (old, new) e-mail domain rewrite of personnelId.
+    sandbox: (old, new) e-mail domains. The employment check then looks up the e-mail under
+    the new domain, and personnelId is rewritten to it.
     """
 
     roster: bool = False
@@ -82,6 +84,12 @@ class RunPlan:
             out = sandbox_rewrite(out, *self.options.sandbox)
         return out
 
+    def stored(self, folder: str) -> RunPlan:
+        """The same plan over its users and scoped devices, written once as tables in ``folder``."""
+        return _assemble(self.users_loaded, materialize(self.users, f"{folder}/users"),
+                         materialize(self.scoped_unfiltered, f"{folder}/scoped"),
+                         self.inventory, self.options, self.rules)
+
     def tagged(self, records: DataFrame | None = None) -> DataFrame:
         return gates.tag_rejections(self.payloads(records), self.rules)
 
@@ -103,13 +111,22 @@ def build_plan(inventory: Inventory, options: RunOptions = RunOptions(),
     if options.check_employment:
         if inventory.personnel is None:
             raise EmptyRunError("the employment check needs the personnel table")
+        if options.sandbox:
+            old, new = (F.lit(domain.lower()) for domain in options.sandbox)
+            users_c = users_c.withColumn("u_email", F.replace("u_email", old, new))
         users_c = active_users(users_c, inventory.personnel, rules).drop("employment_status")
     devices_c = conform_devices(inventory.devices, rules)
     unfiltered = (scope_by_machine(devices_c, users_c) if options.roster
                   else scope_by_user(devices_c, users_c))
+    return _assemble(users_loaded, users_c, unfiltered, inventory, options, rules)
+
+
+def _assemble(users_loaded: DataFrame, users_c: DataFrame, unfiltered: DataFrame,
+              inventory: Inventory, options: RunOptions, rules: Rules) -> RunPlan:
+    """The rest of the plan, from the users to match and the devices before the prefix filter."""
     scoped = name_prefix_filter(unfiltered, rules)
     pairs = match_with_fallback(users_c, scoped)
-    summaries = child_summaries(inventory, rules)
+    summaries = child_summaries(inventory, rules, device_ids(scoped))
     records = attach_children(pairs, summaries)
     return RunPlan(users_loaded=users_loaded, users=users_c, scoped_unfiltered=unfiltered,
                    scoped=scoped, pairs=pairs, records=records,
@@ -181,6 +198,7 @@ def execute(spark: SparkSession, plan: RunPlan, output_dir: str, *,
             and not transport.is_test_sink:
         raise PermissionError("forced-pass records may only go to a sink marked as test")
     folder = run_folder(output_dir, started or dt.datetime.now(dt.timezone.utc), test=test_tag)
+    plan = plan.stored(f"{folder}/_work")
     records = materialize(plan.records, f"{folder}/_work/records")
     if records.isEmpty():
         # Only an empty run pays for finding out which stage emptied it.

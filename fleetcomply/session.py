@@ -91,6 +91,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of what the folder ``path`` holds; nothing if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [entry.getPath().getName()
+            for entry in target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)]
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -2,45 +2,41 @@
 
 The new snapshot is every new record plus every old record whose key no new record
 has (a left anti join, so the old side never has to fit anywhere). Applying the same
-records again gives the same snapshot. Versions are written side by side and a
-pointer file names the current one, written only after the new version is complete;
-readers of the old version are never disturbed.
+records again gives the same snapshot. Versions are written side by side, in any store
+that Spark can write to. The current version is the newest one whose write was completed,
+so an interrupted write changes nothing and readers of the old version are never disturbed.
 """
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})$")
-_POINTER = "_CURRENT"
+from fleetcomply.session import materialize, names_in, path_exists
+
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 def upsert(old: DataFrame, new: DataFrame, key: str = "externalId") -> DataFrame:
     """Rows of ``new`` plus rows of ``old`` whose key does not occur in ``new``."""
-    kept = old.join(new.select(key).distinct(), key, "left_anti").select(*new.columns)
+    kept = old.join(new.select(key), key, "left_anti").select(*new.columns)
     return new.unionByName(kept)
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all versions under ``root``, complete or not, newest first."""
+    return sorted((int(m.group(1)) for n in names_in(spark, root) if (m := _VERSION.match(n))),
+                  reverse=True)
 
 
-def current_version(root: str) -> str | None:
+def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the current snapshot version under ``root``, or None."""
-    local = _local(root)
-    if local is None:
-        raise ValueError("snapshot roots must be on a mounted file system")
-    pointer = os.path.join(local, _POINTER)
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer, encoding="utf-8") as fh:
-        name = fh.read().strip()
-    return os.path.join(root, name) if name else None
+    for number in _versions(spark, root):
+        path = f"{root}/v{number:06d}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def write_snapshot(spark: SparkSession, root: str, new: DataFrame, key: str = "externalId",
@@ -50,22 +46,10 @@ def write_snapshot(spark: SparkSession, root: str, new: DataFrame, key: str = "e
     Without a current version, ``initial`` (or nothing) is the old snapshot. Returns the
     new snapshot read back from its version folder.
     """
-    local = _local(root)
-    if local is None:
-        raise ValueError("snapshot roots must be on a mounted file system")
-    os.makedirs(local, exist_ok=True)
-    existing = current_version(root)
+    existing = current_version(spark, root)
     if existing is not None:
         old = spark.read.parquet(existing)
-    elif initial is not None:
-        old = initial
     else:
-        old = new.limit(0)
-    numbers = [int(m.group(1)) for n in os.listdir(local) if (m := _VERSION.match(n))]
-    name = f"v{(max(numbers) + 1) if numbers else 1:06d}"
-    upsert(old, new, key).write.mode("errorifexists").parquet(os.path.join(root, name))
-    tmp = os.path.join(local, f"{_POINTER}.{name}.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(name)
-    os.replace(tmp, os.path.join(local, _POINTER))
-    return spark.read.parquet(os.path.join(root, name))
+        old = new.limit(0) if initial is None else initial
+    newest = max(_versions(spark, root), default=0)
+    return materialize(upsert(old, new, key), f"{root}/v{newest + 1:06d}")

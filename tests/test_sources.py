@@ -50,12 +50,25 @@ def test_upsert_laws(spark, scratch_dir):
     assert sorted(map(tuple, once.collect())) == [("B", 1), ("a", 1), ("b", 2), ("c", 2)]
     twice = upsert(once, new)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
-    root = f"{scratch_dir}/snap"
+    root = f"file://{scratch_dir}/snap"
     first = write_snapshot(spark, root, new, initial=old)
-    v1 = current_version(root)
+    v1 = current_version(spark, root)
     second = write_snapshot(spark, root, new)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
-    assert current_version(root) != v1 and spark.read.parquet(v1).count() == 4
+    assert current_version(spark, root) != v1 and spark.read.parquet(v1).count() == 4
+
+
+def test_interrupted_snapshot_is_not_current(spark, scratch_dir):
+    root = f"{scratch_dir}/snap"
+    one = spark.createDataFrame([("a", 1)], "externalId string, v int")
+    write_snapshot(spark, root, one)
+    before = current_version(spark, root)
+    one.write.parquet(f"{root}/v000002")
+    os.rename(f"{root}/v000002/_SUCCESS", f"{scratch_dir}/marker")  # as an interrupted write leaves it
+    assert current_version(spark, root) == before
+    write_snapshot(spark, root, spark.createDataFrame([("b", 2)], "externalId string, v int"))
+    assert current_version(spark, root) == f"{root}/v000003"
+    assert spark.read.parquet(f"{root}/v000003").count() == 2
 
 
 def test_sql_returns_text(spark, sf0001):

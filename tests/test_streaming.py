@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetcomply.plans import queries as q
+from fleetcomply.plans.pipeline import build_plan, execute
 from fleetcomply.session import materialize_once
 from fleetcomply.sources.delivery import ValidatingTransport
 from fleetcomply.sources.registry import load_inventory
@@ -54,6 +55,18 @@ def test_finished_run_sends_nothing_again(spark, sf0001, scratch_dir):
     assert_same_rows(spark_rows(again.tagged), spark_rows(first.tagged))
 
 
+def test_restartable_run_writes_the_child_rows_of_a_plain_run(spark, sf0001, scratch_dir):
+    read_raw(spark, sf0001, "users").write.parquet(f"{scratch_dir}/users")
+    inventory = load_inventory(spark, sf0001)
+    run_resumable(spark, inventory, f"{scratch_dir}/users", read_raw(spark, sf0001, "users").schema,
+                  f"{scratch_dir}/run")
+    plain = execute(spark, build_plan(inventory), f"{scratch_dir}/plain")
+    for table in ("installed_software", "bitlocker"):
+        expected = spark_rows(spark.read.json(plain.outputs[f"raw_{table}"]))
+        assert expected
+        assert_same_rows(spark_rows(spark.read.json(f"{scratch_dir}/run/raw_{table}")), expected)
+
+
 def test_incomplete_table_is_not_taken_for_the_whole(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     spark.range(100).repartition(4).write.parquet(path)
