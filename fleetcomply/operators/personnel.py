@@ -16,6 +16,7 @@ from fleetcomply.config import DEFAULT_RULES, Rules
 OUTCOME_ACTIVE = "active"
 OUTCOME_EXCLUDED = "excluded"
 OUTCOME_ERRORED = "errored"
+FORMER_STATUS = "FORMER_EMPLOYEE"
 
 
 def _lookup(personnel: DataFrame) -> DataFrame:
@@ -78,3 +79,21 @@ def personnel_counts(users_c: DataFrame, personnel: DataFrame,
         F.count_if(F.col("employment") == OUTCOME_ACTIVE).alias("active"),
         F.count_if(F.col("employment") == OUTCOME_EXCLUDED).alias("excluded"),
         F.count_if(F.col("employment") == OUTCOME_ERRORED).alias("errored"))
+
+
+def leaver_devices(pairs: DataFrame, personnel: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Devices matched to a former employee and to no current staff, with the leavers' e-mails.
+
+    ``pairs`` holds the matched (user, device) rows. Users of any other or unknown status
+    neither add nor remove a device.
+    """
+    used = with_employment(
+        pairs.select("u_email", "d_ord", "d_rid", "d_netbios",
+                     F.col("device.Last_Logon_Timestamp0").alias("last_logon")), personnel, rules)
+    left = (F.col("p_status") == FORMER_STATUS) & (F.col("employment") != OUTCOME_ERRORED)
+    return (used.groupBy(F.col("d_ord").alias("device_ord"))
+            .agg(F.first("d_rid").alias("resource_id"), F.first("d_netbios").alias("machine_name"),
+                 F.first("last_logon").alias("last_logon"),
+                 F.sort_array(F.collect_set(F.when(left, F.col("u_email")))).alias("emails"),
+                 F.max(F.col("employment") == OUTCOME_ACTIVE).alias("in_use"))
+            .where((F.size("emails") > 0) & ~F.col("in_use")).drop("in_use"))

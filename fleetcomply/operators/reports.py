@@ -246,6 +246,30 @@ def stale_inventory(scoped: DataFrame, children: dict[str, DataFrame | None],
     return out
 
 
+def stale_scans(scoped: DataFrame, children: dict[str, DataFrame | None], days: int = 30) -> DataFrame:
+    """Per child table, the scoped devices whose newest scan is more than ``days`` days old.
+
+    Age is measured back from the newest scan of the whole table. Each table is reduced to
+    one row per device (map-side combined) before the scoped-id join.
+    """
+    ids, day = device_ids(scoped), 24 * 3600 * 1_000_000
+    parts = []
+    for name, df in children.items():
+        if df is None or "timestamp0" not in df.columns:
+            continue
+        newest = (_child_scans(df).groupBy("rid").agg(F.max("ts").cast("timestamp").alias("newest_scan"))
+                  .join(ids, "rid", "left_semi"))
+        latest = df.agg(F.max("timestamp0").cast("timestamp")).scalar()
+        parts.append(newest.withColumn("age", F.unix_micros(latest) - F.unix_micros("newest_scan"))
+                     .where(F.col("age") > days * day)
+                     .select(F.lit(name).alias("table"), F.col("rid").alias("resource_id"), "newest_scan",
+                             F.floor(F.col("age") / day).cast("bigint").alias("days_old")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _child_scans(child: DataFrame) -> DataFrame:
     """(rid, ts): the device id and scan time of every child row with an id."""
     from fleetcomply.operators.conform import resource_id

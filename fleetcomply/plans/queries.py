@@ -25,7 +25,7 @@ from fleetcomply.functions.rules import (
 )
 from fleetcomply.functions.text import parse_flag
 from fleetcomply.operators import children as ch
-from fleetcomply.operators import gates, identity, reports
+from fleetcomply.operators import delivery_log, gates, identity, reports
 from fleetcomply.operators import personnel as hr
 from fleetcomply.operators.conform import (
     DEVICE_DOMAIN,
@@ -641,3 +641,27 @@ def stale_inventory_report(spark: SparkSession, tables_dir: str, days: int = 30)
     """Per child table, scoped devices whose newest scan is over ``days`` days behind."""
     inventory = load_inventory(spark, tables_dir, with_personnel=False)
     return reports.stale_inventory(_scoped(spark, tables_dir), inventory.children, days)
+
+
+def stale_scan_report(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """The devices behind ``stale_inventory_report``: one row per child table and stale device."""
+    inventory = load_inventory(spark, tables_dir, with_personnel=False)
+    return reports.stale_scans(_scoped(spark, tables_dir), inventory.children, days)
+
+
+def leaver_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices to recover or lock: used by a former employee and by no current staff."""
+    pairs = match_with_fallback(_users(spark, tables_dir), _scoped(spark, tables_dir))
+    return hr.leaver_devices(pairs, read_table(spark, tables_dir, "personnel"))
+
+
+# ---------------------------------------------------------------- the log of earlier deliveries
+
+def delivery_receipts_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries per final HTTP status and number of attempts: the retry pressure on the service."""
+    return delivery_log.receipts_by_status(read_table(spark, tables_dir, "service_attempts"))
+
+
+def undelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose newest delivery failed, and whether sending them again can help."""
+    return delivery_log.undelivered_records(read_table(spark, tables_dir, "service_attempts"))

@@ -677,3 +677,43 @@ SELECT i.name AS product_name, any_value(c.version) AS common_version,
        count(DISTINCT i.rid) - count(DISTINCT i.rid) FILTER (WHERE i.version = c.version) AS drifted_devices
 FROM items i JOIN common c ON i.name = c.name GROUP BY i.name
 """
+
+STALE_SCAN_REPORT_SQL = _with(USERS_CTE, DEVICES_CTE, scoped_cte("u")) + \
+    ", ids AS (SELECT DISTINCT d_rid AS rid FROM s WHERE d_rid IS NOT NULL)\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS \"table\", rid AS resource_id, newest AS newest_scan, "
+        f"(epoch_us(latest) - epoch_us(newest)) // 86400000000 AS days_old "
+        f"FROM (SELECT {c} AS rid, max(timestamp0) AS newest FROM {t} WHERE {c} IN (SELECT rid FROM ids) GROUP BY 1), "
+        f"(SELECT max(timestamp0) AS latest FROM {t}) WHERE epoch_us(latest) - epoch_us(newest) > 30 * 86400000000"
+        for t, c in (("windows_update", "RESOURCEID"), ("installed_software", "resource_id"),
+                     ("antivirus_product", "ResourceID"), ("firewall_product", "ResourceID"),
+                     ("bitlocker", "ResourceID"), ("screensaver", "ResourceID"),
+                     ("services", "ResourceID"), ("network_adapter", "ResourceID")))
+
+LEAVER_DEVICES_SQL = _with(USERS_CTE, PERSONNEL_CTE, DEVICES_CTE, scoped_cte("u"), pairs_cte("u")) + """
+, staff AS (
+  SELECT DISTINCT u_ord, u_email, employment = 'active' AS active,
+         coalesce(contains(u_email, '@') AND p_status = 'FORMER_EMPLOYEE' AND NOT p_error, false) AS leaver
+  FROM hr)
+SELECT p.d_ord AS device_ord, any_value(p.d_rid) AS resource_id, any_value(d.Netbios_Name0) AS machine_name,
+       any_value(d.Last_Logon_Timestamp0) AS last_logon,
+       list_sort(list(DISTINCT x.u_email) FILTER (WHERE x.leaver)) AS emails
+FROM pairs p JOIN staff x USING (u_ord) JOIN (SELECT DISTINCT * FROM devices) d ON d._ord = p.d_ord
+GROUP BY p.d_ord HAVING bool_or(x.leaver) AND NOT bool_or(x.active)"""
+
+_OUTCOMES_SQL = f"""WITH outcomes AS (
+  SELECT request_id, {nt('target')} AS target, http_status, attempt, {nt('message')} AS message, sent_at
+  FROM service_attempts WHERE operation = 'deliver'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, _ord DESC) = 1)"""
+DELIVERY_RECEIPTS_BY_STATUS_SQL = _OUTCOMES_SQL + """
+SELECT http_status, attempt AS attempts, count(*) AS receipts FROM outcomes GROUP BY ALL"""
+UNDELIVERED_RECORDS_SQL = _OUTCOMES_SQL + """
+, ranked AS (
+  SELECT *, coalesce(http_status >= 400, true) AS failed,
+         row_number() OVER (PARTITION BY target ORDER BY sent_at DESC, request_id DESC) AS place
+  FROM outcomes WHERE target IS NOT NULL),
+totals AS (
+  SELECT target, coalesce(min(place) FILTER (WHERE NOT failed) - 1, count(*)) AS failures FROM ranked GROUP BY target)
+SELECT r.target AS externalId, http_status, attempt AS attempts, message,
+       coalesce(http_status = 429 OR http_status >= 500, true) AS retryable, failures
+FROM ranked r JOIN totals USING (target) WHERE place = 1 AND failed"""

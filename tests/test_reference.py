@@ -79,6 +79,14 @@ CASES = [
     ("stale_inventory_report", "STALE_INVENTORY_REPORT_SQL"),
 ]
 
+# Checked on both table sets.
+REPORTS = [
+    ("stale_scan_report", "STALE_SCAN_REPORT_SQL"),
+    ("leaver_devices", "LEAVER_DEVICES_SQL"),
+    ("delivery_receipts_by_status", "DELIVERY_RECEIPTS_BY_STATUS_SQL"),
+    ("undelivered_records", "UNDELIVERED_RECORDS_SQL"),
+]
+
 # Whole runs, checked on the table set with nulls, repeats and repeated keys.
 RUNS = [
     ("compliance_sync", "COMPLIANCE_SYNC_SQL"),
@@ -103,13 +111,14 @@ def odd_duck(odd):
     return duck(odd)
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES + REPORTS, ids=[c[0] for c in CASES + REPORTS])
 def test_job_matches_reference(spark, sf0001, small_duck, job, sql):
     actual = spark_rows(getattr(q, job)(spark, sf0001))
     assert_same_rows(actual, duck_rows(small_duck, getattr(ref, sql)))
 
 
-@pytest.mark.parametrize("job,sql", CASES[:12] + CASES[21:30], ids=[c[0] for c in CASES[:12] + CASES[21:30]])
+@pytest.mark.parametrize("job,sql", CASES[:12] + CASES[21:30] + REPORTS,
+                         ids=[c[0] for c in CASES[:12] + CASES[21:30] + REPORTS])
 def test_job_matches_reference_on_odd_rows(spark, odd, odd_duck, job, sql):
     actual = spark_rows(getattr(q, job)(spark, odd))
     assert_same_rows(actual, duck_rows(odd_duck, getattr(ref, sql)))
