@@ -28,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents hold, and documents with nothing else."""
-    kept = dedup_lines(docs).where(F.trim("kept_text") != "").select("doc_id", "kept_text")
+    """Keep lines that ten or more documents hold in the first of them only; drop documents left empty."""
+    kept = dedup_lines(docs, keep_first=True).where(F.col("kept_text").rlike(r"\S")).select("doc_id", "kept_text")
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
     return docs.drop("text").join(kept, "doc_id").select(
         *[changed.get(c, F.col(c)).alias(c) for c in docs.columns])

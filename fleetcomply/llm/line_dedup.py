@@ -224,17 +224,24 @@ def _passing(held: dict[int, bytes]):
     return run
 
 
-def drop_lines(docs: DataFrame, common: DataFrame, *, id_col: str = "doc_id",
+def drop_lines(docs: DataFrame, common: DataFrame, *, keep_first: bool = False, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
-    """(id, kept_text, n_lines, n_dropped): each text without its lines in ``common``."""
-    per_document = common.groupBy("id").agg(F.collect_set("line").alias("lines"))
+    """(id, kept_text, n_lines, n_dropped): each text without its lines in ``common``.
+
+    With ``keep_first`` a line stays in the document with the smallest id that ``common`` has for it.
+    """
+    marked = common.select("id", "line", F.lit(False).alias("first"))
+    if keep_first:  # told apart by document, so that no join meets all holders of a line
+        marked = marked.unionByName(common.groupBy("line").agg(F.min("id").alias("id")).withColumn("first", F.lit(True)))
+    per_document = marked.groupBy("id").agg(F.collect_set(F.when(~F.col("first"), F.col("line"))).alias("lines"),
+                                            F.collect_set(F.when(F.col("first"), F.col("line"))).alias("stay"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, dropped = [], [], []
-            for text, drop in zip(batch.column(1).cast(pa.large_binary()), batch.column(2)):
+            for text, drop, stay in zip(batch.column(1).cast(pa.large_binary()), batch.column(2), batch.column(3)):
                 lines = (text.as_py() or b"").split(b"\n")
-                gone = set(drop.as_py() or ())
+                gone = set(drop.as_py() or ()).difference(stay.as_py() or ())
                 left = [x for x in lines if digest(line_key(x)) not in gone] if gone else lines
                 kept.append(b"\n".join(left))
                 total.append(len(lines))
@@ -251,9 +258,12 @@ def drop_lines(docs: DataFrame, common: DataFrame, *, id_col: str = "doc_id",
 
 
 def dedup_lines(docs: DataFrame, work: str | None = None, *, id_col: str = "doc_id", text_col: str = "text",
-                min_chars: int = 1, limit: int = 10) -> DataFrame:
+                min_chars: int = 1, limit: int = 10, keep_first: bool = False) -> DataFrame:
     """Drop every line that at least ``limit`` documents hold, from all documents.
 
+    With ``keep_first`` such a line stays in the document with the smallest id that holds it, so
+    that no text is lost from the corpus as a whole.
+
     Returns (id, kept_text, n_lines, n_dropped). Lines are what stands between line feeds; a
     null or empty text is one empty line. Lines are compared without white space at their ends
     and with A-Z in lower case; those under ``min_chars`` characters then always stay, empty
@@ -264,4 +274,7 @@ def dedup_lines(docs: DataFrame, work: str | None = None, *, id_col: str = "doc_
     lines = materialize(document_lines(docs, id_col=id_col, text_col=text_col, min_chars=min_chars),
                         f"{work}/lines")
     index = LineIndex.empty(spark, limit).add(lines, f"{work}/index")
-    return drop_lines(docs, index.common_lines(lines), id_col=id_col, text_col=text_col)
+    common = index.common_lines(lines)
+    if keep_first:  # read twice
+        common = materialize(common, f"{work}/common")
+    return drop_lines(docs, common, keep_first=keep_first, id_col=id_col, text_col=text_col)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetcomply.llm import (byte_bpe, decontamination, embedding_dedup, jaccard_groups, language_id,
                              language_model, licences, line_dedup, repeated_passages, token_files)
 from fleetcomply.session import fresh_dir
@@ -92,6 +93,15 @@ def test_line_dedup_is_reversible(spark, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_text_with_many_copies_keeps_one(spark):
+    rows = [(i, f"A first line\nA second line\nOwn {i}" if i == 20 else "A first line\n\n\nA second line", "en", "x", 27)
+            for i in range(5, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_common_lines(spark, docs, "").collect()}
+    assert kept == {5: rows[0][1], 20: "Own 20"}
+    assert {r.kept_text for r in line_dedup.dedup_lines(docs).collect()} == {"\n", "Own 20"}
+
+
 def test_cuckoo_filter_holds_and_forgets():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
     own = line_dedup.build_filter(keys)
