@@ -9,6 +9,7 @@ looked at further.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from math import ceil
 
@@ -60,16 +61,22 @@ class Templates:
 
     def __init__(self, notices: list[tuple[str, str]], threshold: float):
         self.threshold = threshold
-        self.names, self.bigrams = [], []
+        self.names, self.lengths, bigrams = [], [], []
         for words in word_slices(pa.array([text for _, text in notices], pa.string()), PUNCTUATION):
             found, bounds = shingles(words, 2)
             for i in range(len(words)):
                 self.names.append(notices[words.first + i][0])
-                self.bigrams.append(np.unique(found[bounds[i]:bounds[i + 1]]))
-        self.known = np.unique(np.concatenate(self.bigrams)) if self.bigrams else np.zeros(0, np.uint64)
-        sizes = np.array([len(b) for b in self.bigrams])
+                self.lengths.append(int(bounds[i + 1] - bounds[i]))
+                bigrams.append(np.unique(found[bounds[i]:bounds[i + 1]]))
+        self.known = np.unique(np.concatenate(bigrams)) if bigrams else np.zeros(0, np.uint64)
+        self.own = [np.searchsorted(self.known, b) for b in bigrams]
+        sizes = np.array([len(b) for b in bigrams], np.int64)
         self.least_shared = np.ceil(threshold / (2 - threshold) * sizes - 1e-9)
-        self.has = np.array([np.isin(self.known, b) for b in self.bigrams]).reshape(len(sizes), len(self.known))
+        # The templates that hold known bigram k are holders[first[k]:first[k + 1]].
+        places = np.concatenate([*self.own, np.zeros(0, np.int64)])
+        order = np.argsort(places, kind="stable")
+        self.holders = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self.first = np.searchsorted(places[order], np.arange(len(self.known) + 1))
 
     def places(self, bigrams: np.ndarray) -> np.ndarray:
         """Each bigram's place among the known ones, or -1."""
@@ -78,44 +85,52 @@ class Templates:
         at = np.minimum(np.searchsorted(self.known, bigrams), len(self.known) - 1)
         return np.where(self.known[at] == bigrams, at, -1)
 
+    def _shared(self, place: np.ndarray) -> np.ndarray:
+        """How many different bigrams each template shares with the text."""
+        own = np.unique(place[place >= 0])
+        count = self.first[own + 1] - self.first[own]
+        at = np.arange(count.sum()) + np.repeat(self.first[own] - np.cumsum(count) + count, count)
+        return np.bincount(self.holders[at], minlength=len(self.names))
+
     def matches(self, bigrams: np.ndarray, place: np.ndarray) -> list[tuple[float, int, int, str]]:
         """(dice, first bigram, bigram after the last, name) of passages that don't overlap."""
-        own = np.unique(place[place >= 0])
-        candidates = np.flatnonzero(self.has[:, own].sum(axis=1) >= self.least_shared)
+        candidates = np.flatnonzero(self._shared(place) >= self.least_shared)
+        if not len(candidates):
+            return []
+        order = np.argsort(bigrams, kind="stable")
+        before = np.full(len(bigrams), -1)  # where the same bigram stood last
+        before[order[1:]] = np.where(bigrams[order[1:]] == bigrams[order[:-1]], order[:-1], -1)
         found = []
         for t in candidates:
-            hit = np.append(self.has[t], False)[place]
-            for a, b in self._passages(hit, len(self.bigrams[t])):
-                passage = np.unique(bigrams[a:b])
-                shared = np.isin(passage, self.bigrams[t], assume_unique=True).sum()
-                dice = 2 * shared / (len(passage) + len(self.bigrams[t]))
-                if dice >= self.threshold:
-                    found.append((float(dice), a, b, self.names[t]))
-        chosen: list[tuple[float, int, int, str]] = []
-        for match in sorted(found, key=lambda m: (-m[0], m[1] - m[2], m[1], m[3])):
-            if all(match[2] <= c[1] or match[1] >= c[2] for c in chosen):
-                chosen.append(match)
-        return sorted(chosen, key=lambda m: m[1])
-
-    def _passages(self, hit: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-        """Runs of hits, with gaps, that could reach the threshold with a template of ``size``."""
-        t = self.threshold
-        most, least = ceil((2 - t) / t * size), int(ceil(t / (2 - t) * size - 1e-9))
-        at = np.flatnonzero(hit)
-        # Longer gaps than a passage can have bigrams outside the template split the hits.
-        for run in np.split(at, np.flatnonzero(np.diff(at) > max(1, most - least + 1)) + 1):
-            while len(run) >= least:
-                inside = run[run < run[0] + most]
-                if len(inside) >= least:
-                    gain = np.cumsum(np.full(len(inside), 2.0)) - t * (inside - inside[0] + 1)
-                    end = int(np.argmax(gain))
-                    back = 2.0 * np.arange(end + 1, 0, -1) - t * (inside[end] - inside[:end + 1] + 1)
-                    start = int(np.argmax(back))
-                    if end - start + 1 >= least:
-                        yield int(inside[start]), int(inside[end]) + 1
-                        run = run[run > inside[end]]
-                        continue
-                run = run[1:]
+            held = np.zeros(len(self.known) + 1, bool)
+            held[self.own[t]] = True
+            found += [(*passage, self.names[t]) for passage in self._passages(held[place], before, t)]
+        chosen: list[tuple[int, int, float, str]] = []
+        for _, dice, a, b, name in sorted(found, key=lambda m: (-m[0], -m[1], m[2] - m[3], m[2], m[4])):
+            at = bisect_left(chosen, (a,))
+            if (at == 0 or chosen[at - 1][1] <= a) and (at == len(chosen) or chosen[at][0] >= b):
+                chosen.insert(at, (a, b, dice, name))
+        return [(dice, a, b, name) for a, b, dice, name in chosen]
+
+    def _passages(self, hit: np.ndarray, before: np.ndarray, t: int) -> Iterator[tuple[float, float, int, int]]:
+        """(weight, dice, start, end) of the best passage from each start that reaches the threshold.
+
+        A bigram of the template next to a passage never lowers its coefficient, so the best
+        passages start where a run of such bigrams does and end where one ends.
+        """
+        size, least = len(self.own[t]), self.least_shared[t]
+        most = ceil((2 - self.threshold) / self.threshold * self.lengths[t])
+        edges = np.diff(np.concatenate([[0], hit, [0]]).astype(np.int8))
+        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        hits = np.concatenate([[0], np.cumsum(hit)])
+        for a in starts[hits[np.minimum(starts + most, len(hit))] - hits[starts] >= least]:
+            new = before[a:a + most] < a
+            length = np.cumsum(new)
+            dice = 2 * np.cumsum(new & hit[a:a + most]) / (length + size)
+            best = int(np.argmax(dice))
+            if dice[best] >= self.threshold:
+                yield (float((dice[best] - self.threshold) * (length[best] + size)), float(dice[best]), int(a),
+                       int(ends[np.searchsorted(ends, a + best + 1)]))
 
 
 def find_licences(docs: DataFrame, notices: list[tuple[str, str]] | None = None, *, threshold: float = 0.8,
@@ -123,12 +138,14 @@ def find_licences(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     """(id, licence, dice, start, end) for every passage of a text that matches a notice.
 
     ``notices`` are pairs of a name and a text of two words or more, ``NOTICES`` by default.
-    Places are in the text's UTF-8 bytes. Where passages overlap, the most similar notice is
-    told, of equals the longest passage. Null and empty texts match nothing; repeated rows
+    Places are in the text's UTF-8 bytes. Where passages overlap, the notice is told that shares
+    most beyond what the threshold asks of its length: a whole licence with a changed word goes
+    before a sentence within it, and of notices of one length the most similar is told. Null and empty texts match nothing; repeated rows
     each give their rows; other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(Templates(NOTICES if notices is None else notices, threshold))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        Templates(NOTICES if notices is None else notices, threshold))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates: Templates = shared.value

@@ -10,12 +10,14 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetcomply.llm import (byte_bpe, decontamination, embedding_dedup, jaccard_groups, language_id,
                              language_model, licences, line_dedup, repeated_passages, token_files)
+from fleetcomply.llm.words import PUNCTUATION, shingles, word_slices
 from fleetcomply.session import fresh_dir
 
 SCHEMA = "doc_id long, text string, id string, tokens string"  # two columns with names the operators use
@@ -202,6 +204,21 @@ def test_licence_notices(spark, docs, nothing):
     assert licences.find_licences(nothing).count() == 0
 
 
+def notices_in(templates, text):
+    for found in word_slices(pa.array([text]), PUNCTUATION):
+        bigrams, _ = shingles(found, 2)
+        return [(m[3], round(m[0], 2)) for m in templates.matches(bigrams, templates.places(bigrams))]
+
+
+def test_stray_words_before_a_notice_do_not_hide_it():
+    rng = random.Random(2)
+    notice = dict(licences.NOTICES)["ISC"]
+    own = licences.Templates([("ISC", notice)], 0.8)
+    changed = notice.replace("to use, copy", "to apply, copy").replace("and/or", "and then")
+    for gap in range(40):
+        assert [name for name, _ in notices_in(own, f"this software {words(rng, gap)} {changed}")] == ["ISC"], gap
+
+
 def test_embedding_components(monkeypatch, spark):
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 20)
     rng = np.random.default_rng(2)
