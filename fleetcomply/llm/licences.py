@@ -18,44 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcomply.llm.licence_notices import usual_notices
 from fleetcomply.llm.words import PUNCTUATION, shingles, word_slices
 from fleetcomply.session import ship_package
 
-#: Notices by which common licences are declared: licence identifier and text.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                   "except in compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
-            "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
-            "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
-            "furnished to do so, subject to the following conditions: The above copyright notice and this "
-            "permission notice shall be included in all copies or substantial portions of the Software."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-            "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
-            "in all copies."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
-    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
-             "Lesser General Public License as published by the Free Software Foundation"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or "
-                "neighboring rights to this work."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-]
-
-
 class Templates:
     """Bigrams of all templates, ordered for lookup."""
 
@@ -137,7 +103,7 @@ def find_licences(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, licence, dice, start, end) for every passage of a text that matches a notice.
 
-    ``notices`` are pairs of a name and a text of two words or more, ``NOTICES`` by default.
+    ``notices`` are pairs of a name and a text of two words or more, ``usual_notices`` by default.
     Places are in the text's UTF-8 bytes. Where passages overlap, the notice is told that shares
     most beyond what the threshold asks of its length: a whole licence with a changed word goes
     before a sentence within it, and of notices of one length the most similar is told. Null and empty texts match nothing; repeated rows
@@ -145,7 +111,7 @@ def find_licences(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(
-        Templates(NOTICES if notices is None else notices, threshold))
+        Templates(usual_notices() if notices is None else notices, threshold))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates: Templates = shared.value

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetcomply.llm import (byte_bpe, decontamination, embedding_dedup, jaccard_groups, language_id,
-                             language_model, licences, line_dedup, repeated_passages, token_files)
+                             language_model, licence_notices, licences, line_dedup, repeated_passages, token_files)
 from fleetcomply.llm.words import PUNCTUATION, shingles, word_slices
 from fleetcomply.session import fresh_dir
 
@@ -204,15 +204,46 @@ def test_licence_notices(spark, docs, nothing):
     assert licences.find_licences(nothing).count() == 0
 
 
+@pytest.fixture(scope="module")
+def templates():
+    return licences.Templates(licence_notices.usual_notices(), 0.8)
+
+
 def notices_in(templates, text):
     for found in word_slices(pa.array([text]), PUNCTUATION):
         bigrams, _ = shingles(found, 2)
         return [(m[3], round(m[0], 2)) for m in templates.matches(bigrams, templates.places(bigrams))]
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("Licensed under the Apache License 2.0.", "Apache-2.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("Licensed under the BSD 3-Clause License.", "BSD-3-Clause"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+     "CC-BY-NC-4.0"),
+    ("This project is available under the GNU Lesser General Public License v2.1 or later.", "LGPL-2.1"),
+])
+def test_licence_versions_and_variants_have_their_own_names(templates, text, licence):
+    assert [name for name, _ in notices_in(templates, f"Some prose here. {text} More prose follows.")] == [licence]
+
+
+@pytest.mark.parametrize("text", ["Released under the new rules of the house.", "This work is licensed under the terms of a contract.",
+                                  "It was distributed under the terms of the treaty."])
+def test_sentence_without_a_licence_is_no_notice(templates, text):
+    assert notices_in(templates, text) == []
+
+
+def test_full_licence_texts_are_found_whole(templates):
+    for path in licence_notices.TEXTS.glob("*.txt"):
+        text = path.read_text().replace(" any ", " some ", 3)
+        found = notices_in(templates, f"Before it. {text} After it.")
+        assert len(found) == 1 and found[0][0] == path.stem and found[0][1] > 0.95, (path.stem, found)
+
+
 def test_stray_words_before_a_notice_do_not_hide_it():
     rng = random.Random(2)
-    notice = dict(licences.NOTICES)["ISC"]
+    notice = licence_notices.ISC_GRANT + licence_notices.ISC_CONDITION
     own = licences.Templates([("ISC", notice)], 0.8)
     changed = notice.replace("to use, copy", "to apply, copy").replace("and/or", "and then")
     for gap in range(40):
