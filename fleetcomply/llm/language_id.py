@@ -87,20 +87,22 @@ class LanguageProfiles:
 
 
 def learn_profiles(docs: DataFrame, training: Column, *, texts_per_language: int = 2000,
-                   text_col: str = "text", lang_col: str = "lang") -> LanguageProfiles:
+                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageProfiles:
     """Profiles of every language named in the rows where ``training`` holds.
 
     A language is learned from about ``texts_per_language`` of its texts, picked by a hash of
-    the text, or from all if it has fewer. Rows without language or text are not used.
+    the id, so that copies of a text are picked apart, or from all if it has fewer. Rows without language or text are not used.
     """
     ship_package(docs.sparkSession)
-    rows = docs.where(training).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
+    rows = docs.where(training).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
         .where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageProfiles({})
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / n)])
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20) < share[F.col("lang")])
+    picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20) < share[F.col("lang")]) \
+        .select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

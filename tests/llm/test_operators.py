@@ -170,6 +170,16 @@ def test_language_identification(spark, nothing):
     assert language_id.identify_languages(nothing, profiles).count() == 0
 
 
+def test_language_with_many_copies_of_few_texts_is_learned(spark):
+    rows = [(i, text, lang) for i in range(600) for text, lang in (
+        ("the house and the garden with this", "en"), ("der und die das nicht mit einem", "de"),
+        ("les maisons et le jardin avec cette", "fr"), ("las casas y el jardin con esta", "es"))]
+    train = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language_id.learn_profiles(train, F.lit(True), texts_per_language=60)
+    assert profiles.names == ["de", "en", "es", "fr"]
+    assert ((profiles.places < language_id.PROFILE_LENGTH).sum(axis=1) > 0).all()
+
+
 def test_reordered_benchmark_item_is_found(spark, docs, nothing):
     rng = random.Random(3)
     item = words(rng, 40).split(" ")
