@@ -16,17 +16,19 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcomply.llm.words import mix
 from fleetcomply.session import fresh_dir, materialize, ship_package
 
 BLANKS = b" \t\n\x0b\x0c\r"
-FILTER_BYTES = 32 << 20  # filters that a task holds at once
+COMMON_PER_SHARD = 100_000  # common lines in a shard, at most, by which an index is sized
+LINES_PER_GROUP = 1 << 16   # lines that meet a copy of their shard's filter at once
 
 
 class CuckooFilter:
@@ -139,8 +141,8 @@ class LineIndex:
 
     @classmethod
     def empty(cls, spark, limit: int, shards: int = 16) -> LineIndex:
-        """``limit``: documents that make a line common. ``shards``: about one for each million
-        common lines that are expected."""
+        """``limit``: documents that make a line common. ``shards``: about one for each
+        ``COMMON_PER_SHARD`` common lines that are expected."""
         return cls(spark.createDataFrame([], "line binary, documents long"),
                    spark.createDataFrame([], "shard int, filter binary"), limit, shards)
 
@@ -161,9 +163,8 @@ class LineIndex:
             .groupBy("line").agg(F.sum("documents").alias("before"),
                                  F.sum(F.col("documents") + F.col("change")).alias("documents"))
             .where("before > 0 OR documents > 0"), f"{work}/references")
-        shard = F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int").alias("shard")
         common, was = F.col("documents") >= self.limit, F.col("before") >= self.limit
-        touched = counts.where(common | was).select(shard, "line", common.alias("now"), was.alias("was"))
+        touched = counts.where(common | was).select(self._shard().alias("shard"), "line", common.alias("now"), was.alias("was"))
         filters = materialize(
             touched.groupBy("shard").cogroup(self.filters.groupBy("shard"))
             .applyInArrow(_changed_filter, "shard int, filter binary"), f"{work}/filters")
@@ -171,20 +172,25 @@ class LineIndex:
                          self.limit, self.shards)
 
     def common_lines(self, lines: DataFrame) -> DataFrame:
-        """(id, line) for the lines of ``document_lines`` that are common."""
-        passed = None
-        for low, high in _shard_blocks(self.filters):
-            block = self.filters.where(F.col("shard").between(low, high))
-            held = {row["shard"]: bytes(row["filter"]) for row in block.collect()}
-            exploded = (lines.select("id", F.explode("lines").alias("line"))
-                        .withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int"))
-                        .where(F.col("shard").between(low, high)))
-            found = exploded.mapInArrow(_passing(held), "id long, line binary")
-            passed = found if passed is None else passed.unionByName(found)
-        if passed is None:
-            return lines.select("id", F.explode("lines").alias("line")).where("false")
+        """(id, line) for the lines of ``document_lines`` that are common.
+
+        Lines meet their shard's filter on the executors. A shard with many lines, such as one
+        that most documents hold, is dealt out in parts, each with a copy of the filter.
+        """
+        exploded = lines.select("id", F.explode("lines").alias("line")).withColumn("shard", self._shard())
+        parts = F.broadcast(exploded.groupBy("shard").agg(  # one short row for each shard
+            F.ceil(F.count(F.lit(1)) / LINES_PER_GROUP).cast("int").alias("parts")))
+        dealt = exploded.join(parts, "shard").select(
+            "id", "line", "shard", F.pmod(F.xxhash64("line", "id"), F.col("parts")).cast("int").alias("part"))
+        filters = self.filters.join(parts, "shard").select(
+            "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "filter")
+        passed = dealt.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part")).applyInArrow(
+            _passing, "id long, line binary")
         return passed.join(self.references.where(F.col("documents") >= self.limit), "line").select("id", "line")
 
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int")
+
 
 def _changed_filter(touched: pa.Table, held: pa.Table) -> pa.Table:
     shard = (touched if touched.num_rows else held)["shard"][0].as_py()
@@ -198,30 +204,13 @@ def _changed_filter(touched: pa.Table, held: pa.Table) -> pa.Table:
     return pa.table({"shard": pa.array([shard], pa.int32()), "filter": pa.array([data], pa.binary())})
 
 
-def _shard_blocks(filters: DataFrame) -> Iterator[tuple[int, int]]:
-    """Runs of shards whose filters fit into ``FILTER_BYTES`` together."""
-    sizes = filters.select("shard", F.octet_length("filter")).orderBy("shard").collect()
-    low, total = None, 0
-    for i, (shard, size) in enumerate(sizes):
-        low, total = shard if low is None else low, total + size
-        if i + 1 == len(sizes) or total + sizes[i + 1][1] > FILTER_BYTES:
-            yield low, shard
-            low, total = None, 0
-
-
-def _passing(held: dict[int, bytes]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {shard: CuckooFilter.from_bytes(data) for shard, data in held.items()}
-        for batch in batches:
-            shards = batch.column(2).to_numpy()
-            keys = _filter_keys(batch.column(1)) if len(shards) else np.zeros(0, np.uint64)
-            keep = np.zeros(len(shards), bool)
-            for shard in np.unique(shards):
-                if shard in filters:
-                    rows = shards == shard
-                    keep[rows] = filters[shard].contains(keys[rows])
-            yield batch.select(["id", "line"]).filter(pa.array(keep))
-    return run
+def _passing(lines: pa.Table, held: pa.Table) -> pa.Table:
+    """The lines that the filter of their shard lets pass."""
+    found = lines.select(["id", "line"])
+    if not lines.num_rows or not held.num_rows:
+        return found.slice(0, 0)
+    own = CuckooFilter.from_bytes(held["filter"][0].as_py())
+    return found.filter(pa.array(own.contains(_filter_keys(lines["line"].combine_chunks()))))
 
 
 def drop_lines(docs: DataFrame, common: DataFrame, *, keep_first: bool = False, id_col: str = "doc_id",
@@ -273,7 +262,9 @@ def dedup_lines(docs: DataFrame, work: str | None = None, *, id_col: str = "doc_
     work = work or fresh_dir(spark, "line-dedup")
     lines = materialize(document_lines(docs, id_col=id_col, text_col=text_col, min_chars=min_chars),
                         f"{work}/lines")
-    index = LineIndex.empty(spark, limit).add(lines, f"{work}/index")
+    held = lines.agg(F.sum(F.size("lines"))).first()[0] or 0
+    shards = max(16, ceil(held / limit / COMMON_PER_SHARD))  # a common line is held ``limit`` times or more
+    index = LineIndex.empty(spark, limit, shards).add(lines, f"{work}/index")
     common = index.common_lines(lines)
     if keep_first:  # read twice
         common = materialize(common, f"{work}/common")

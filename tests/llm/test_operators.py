@@ -104,6 +104,20 @@ def test_text_with_many_copies_keeps_one(spark):
     assert {r.kept_text for r in line_dedup.dedup_lines(docs).collect()} == {"\n", "Own 20"}
 
 
+def test_line_filters_stay_on_the_executors(monkeypatch, spark):
+    rows = [(i, "\n".join(["held by all", f"held by some {i % 20}", f"own {i}"]), "x", None) for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    lines = line_dedup.document_lines(docs)
+    index = line_dedup.LineIndex.empty(spark, 10).add(lines, fresh_dir(spark, "t"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "collect", lambda _: pytest.fail("rows were sent to the driver"))
+        common = index.common_lines(lines)
+    assert common.count() == 800
+    monkeypatch.setattr(line_dedup, "LINES_PER_GROUP", 7)
+    monkeypatch.setattr(line_dedup, "COMMON_PER_SHARD", 2)
+    assert {r.kept_text for r in line_dedup.dedup_lines(docs).collect()} == {f"own {i}" for i in range(400)}
+
+
 def test_cuckoo_filter_holds_and_forgets():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
     own = line_dedup.build_filter(keys)
