@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcomply.llm import (byte_bpe, decontamination, embedding_dedup, jaccard_groups, language_id,
-                             language_model, licences, line_dedup, repeated_passages, token_files)
+from fleetcomply.llm import (byte_bpe, decontamination, embedding_dedup, infilling, jaccard_groups, language_id,
+                             language_model, lexical_search, licences, line_dedup, repeated_passages, token_files,
+                             vector_search)
 from fleetcomply.session import fresh_dir
 from fleetcomply.sources.tables import read_raw
 
@@ -91,3 +92,23 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
     """Drop lines that ten or more documents hold; counts and a digest of what stays."""
     kept = line_dedup.dedup_lines(read_raw(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.rank_documents(read_raw(spark, tables_dir, "documents"),
+                                         read_raw(spark, tables_dir, "benchmark"), fresh_dir(spark, "lexical-search"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For one embedding in twenty, the twenty others with the highest inner products."""
+    return vector_search.highest_products(read_raw(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0,
+                                          fresh_dir(spark, "vector-search"))
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example: lengths, and digests of it and of the text restored."""
+    made = infilling.fill_in_middle(read_raw(spark, tables_dir, "documents"))
+    restored = infilling.restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
