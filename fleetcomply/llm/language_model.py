@@ -1,12 +1,13 @@
-"""Scoring texts with a word bigram model smoothed by deleted interpolation.
+"""Scoring texts with a word trigram model smoothed by deleted interpolation.
 
-The probability of a word after another mixes three maximum-likelihood estimates: of the
-pair, of the word alone, and of any word. The weights depend on how often the first word was
-seen (a bucket for each power of two). They are found by expectation-maximisation on the
-counts of a held-out part of the training texts, with that part deleted from the model.
+The probability of a word after two others mixes four maximum-likelihood estimates: of the three
+words, of the last two, of the word alone, and of any word. The weights depend on how often the two
+words before were seen together or, if never, the last of them (a bucket for each power of two). They
+are found by expectation-maximisation on the counts of a held-out part of the training texts, with
+that part deleted from the model.
 
 Counts are exact and cover all training texts. Texts are taken in blocks of a few megabytes.
-A block sends the hashes of its words and pairs, sorted and packed, to the tasks that add up
+A block sends the hashes of its words, pairs and triples, sorted and packed, to the tasks that add up
 the counts, each for a range of hashes. Those send back the sums in the same order, without the
 hashes, which the block can work out again. So a frequent word costs one entry for each block,
 not one for each occurrence.
@@ -27,20 +28,21 @@ from fleetcomply.llm.words import mix, word_slices
 from fleetcomply.session import materialize, ship_package
 
 BLOCK_BYTES = 8 << 20
-GRID = 10  # steps of a decade in which probabilities are grouped to learn the weights
+GRID = 5  # steps of a decade in which probabilities are grouped to learn the weights
 NOT_TRAINING, TRAINING, TUNING = 0, 1, 2
 
 END, START = np.uint64(2), np.uint64(4)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
+_TRIPLE = np.uint64(0xA0761D6478BD642F)
 _ONE = np.uint64(1)
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    return pack(counts.astype("<u4"))
+    return pack(counts.astype("<i8"))
 
 
 def unpack_counts(data: bytes) -> np.ndarray:
-    return unpack(data, "<u4").astype(np.int64)
+    return unpack(data, "<i8")
 
 
 @dataclass
@@ -49,10 +51,16 @@ class Tokens:
 
     first: int          # position of the first text
     words: np.ndarray   # even keys
-    pairs: np.ndarray  # odd keys: a word and the one before it
+    pairs: np.ndarray   # odd keys: a word and the one before it
+    triples: np.ndarray  # odd keys: a word and the two before it
     before: np.ndarray  # the word before; the end token stands for a text's start
+    context: np.ndarray  # the pair before; the end token at a text's start
     bounds: np.ndarray
 
+    @property
+    def keys(self) -> tuple[np.ndarray, ...]:
+        return self.words, self.pairs, self.triples
+
 
 def token_slices(texts: pa.Array) -> Iterator[Tokens]:
     for part in word_slices(texts):
@@ -61,12 +69,14 @@ def token_slices(texts: pa.Array) -> Iterator[Tokens]:
         before = np.concatenate([[END], words[:-1]])
         # Every training text has one end, so the end's count is also that of the start.
         pairs = mix(before * _PAIR + mix(words)) | _ONE
-        yield Tokens(part.first, words, pairs, before, bounds)
+        context = np.concatenate([[END], pairs[:-1]])
+        context[bounds[:-1]] = END
+        yield Tokens(part.first, words, pairs, mix(context * _TRIPLE + mix(words)) | _ONE, before, context, bounds)
 
 
 def _keys_of(slices: list[Tokens]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of some texts in ascending order, and how often each occurs."""
-    return np.unique(np.concatenate([k for t in slices for k in (t.words, t.pairs)]), return_counts=True)
+    return np.unique(np.concatenate([k for t in slices for k in t.keys]), return_counts=True)
 
 
 def _send_counts(shards: int):
@@ -77,7 +87,7 @@ def _send_counts(shards: int):
         if not all(taught):
             known = np.array(taught)
             inside = [known[t.first:t.first + len(t.bounds) - 1].repeat(np.diff(t.bounds)) for t in slices]
-            own = np.concatenate([k[i] for t, i in zip(slices, inside) for k in (t.words, t.pairs)])
+            own = np.concatenate([k[i] for t, i in zip(slices, inside) for k in t.keys])
             count = np.bincount(np.searchsorted(keys, own), minlength=len(keys))
         rows = shard_cuts(keys, shards)
         return pa.RecordBatch.from_arrays(
@@ -161,21 +171,30 @@ def context_bucket(count: np.ndarray) -> np.ndarray:
     return np.frexp(count.astype(np.float64))[1]
 
 
+SEEN_WORDS = 64  # the first bucket of pairs never seen, which go by the last word
+
+
+def _estimates(t: Tokens, count, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's bucket, and the estimates of the triple, the pair and the word."""
+    context, before = count(t.context), count(t.before)
+    bucket = np.where(context > 0, context_bucket(context), SEEN_WORDS + context_bucket(before))
+    parts = zip(t.keys[::-1], (context, before, max(tokens, 1)))
+    return bucket, np.stack([count(k) / np.maximum(n, 1) for k, n in parts], axis=1)
+
+
 def _held_out_grid(tokens: int):
     """How often held-out tokens have which estimates, in groups of nearly equal ones."""
     def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
-        groups = [np.zeros((0, 3), np.int64)]
+        groups = [np.zeros((0, 4), np.int64)]
         for _, slices, count in _fragments(docs, sums):
-            words, pairs, before = (np.concatenate(x) for x in zip(*(
-                (t.words, t.pairs, t.before) for t in slices)))
-            context = count(before) - count(before, "tuning")
-            groups.append(np.stack([
-                context_bucket(context),
-                _grid((count(pairs) - count(pairs, "tuning")) / np.maximum(context, 1)),
-                _grid((count(words) - count(words, "tuning")) / max(tokens, 1))], axis=1))
+            others = lambda keys, count=count: count(keys) - count(keys, "tuning")
+            for t in slices:
+                bucket, estimates = _estimates(t, others, tokens)
+                groups.append(np.concatenate([bucket[:, None], _grid(estimates)], axis=1))
         found, n = np.unique(np.concatenate(groups), axis=0, return_counts=True)
-        return pa.table({"bucket": found[:, 0].astype(np.int32), "pair": found[:, 1].astype(np.int32),
-                         "word": found[:, 2].astype(np.int32), "n": n.astype(np.int64)})
+        return pa.table({"bucket": found[:, 0].astype(np.int32), "triple": found[:, 1].astype(np.int32),
+                         "pair": found[:, 2].astype(np.int32), "word": found[:, 3].astype(np.int32),
+                         "n": n.astype(np.int64)})
     return run
 
 
@@ -184,28 +203,28 @@ def _grid(p: np.ndarray) -> np.ndarray:
 
 
 def learn_weights(rows: np.ndarray, distinct: int, rounds: int = 50) -> np.ndarray:
-    """Weights of the pair, the word and any word, for each bucket, by expectation-maximisation.
+    """Weights of the triple, the pair, the word and any word, by bucket and expectation-maximisation.
 
-    ``rows``: bucket, pair and word estimate (on the grid), tokens. A bucket without held-out
+    ``rows``: bucket, triple, pair and word estimate (on the grid), tokens. A bucket without held-out
     tokens takes the weights learned from all tokens; without any, all weights are equal.
     """
-    value = lambda g: np.where(g > 0, 0.0, 10.0 ** (np.minimum(g, 0) / GRID))
-    estimates = np.stack([value(rows[:, 1]), value(rows[:, 2]),
-                          np.full(len(rows), 1 / (distinct + 1))], axis=1)
+    value = np.where(rows[:, 1:4] > 0, 0.0, 10.0 ** (np.minimum(rows[:, 1:4], 0) / GRID))
+    estimates = np.concatenate([value, np.full((len(rows), 1), 1 / (distinct + 1))], axis=1)
 
     def fit(own: np.ndarray, start: np.ndarray) -> np.ndarray:
         weights = start
         for _ in range(rounds if own.any() else 0):
             share = estimates[own] * weights
-            share *= (rows[own, 3] / share.sum(axis=1))[:, None]
+            share *= (rows[own, 4] / share.sum(axis=1))[:, None]
             weights = share.sum(axis=0) / share.sum()
             weights = np.maximum(weights, 1e-9) / np.maximum(weights, 1e-9).sum()
         return weights
 
-    overall = fit(np.ones(len(rows), bool), np.full(3, 1 / 3))
-    table = np.stack([fit(rows[:, 0] == b, overall) for b in range(64)])
-    table[0] = [0, *(table[0, 1:] / table[0, 1:].sum())]  # nothing was seen after such a word
-    return table
+    overall = fit(np.ones(len(rows), bool), np.full(4, 1 / 4))
+    table = np.stack([fit(rows[:, 0] == b, overall) for b in range(2 * SEEN_WORDS)])
+    table[SEEN_WORDS:, 0] = 0  # nothing was seen after such a pair
+    table[SEEN_WORDS, 1] = 0   # nor after such a word
+    return table / table.sum(axis=1, keepdims=True)
 
 
 def _score_block(weights: np.ndarray, tokens: int, distinct: int):
@@ -213,10 +232,9 @@ def _score_block(weights: np.ndarray, tokens: int, distinct: int):
         out = [[np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.float64, np.float64)]]
         for ids, slices, count in _fragments(docs, sums):
             for t in slices:
-                context, word = count(t.before), count(t.words)
-                w = weights[context_bucket(context)]
-                p = (w[:, 0] * count(t.pairs) / np.maximum(context, 1) + w[:, 1] * word / max(tokens, 1)
-                     + w[:, 2] / (distinct + 1))
+                bucket, estimates = _estimates(t, count, tokens)
+                w, word = weights[bucket], count(t.words)
+                p = (w[:, :3] * estimates).sum(axis=1) + w[:, 3] / (distinct + 1)
                 starts = t.bounds[:-1]
                 out.append([ids[t.first:t.first + len(starts)], np.diff(t.bounds),
                             np.add.reduceat((word > 0).astype(np.int64), starts),
@@ -254,9 +272,9 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column, work: str, *,
     Returns (id, n_tokens, n_known, train_tokens, base_score, score): tokens are the words and
     one end; known ones occur in training; ``base_score`` is that of single words with one
     added to each count; ``score`` is the interpolated model's. ``tuning`` picks the training
-    texts whose counts set the weights; without any, the three estimates weigh the same. A
-    null or empty text is its end alone. Ids are unique and not null; other columns of
-    ``docs`` are only seen by the two conditions. ``work`` is a new shared folder.
+    texts whose counts set the weights; without any, the four estimates weigh the same. A
+    null or empty text is its end alone, and an empty table gives no rows. Ids are unique and not
+    null; other columns of ``docs`` are only seen by the two conditions. ``work`` is a new shared folder.
     """
     ship_package(docs.sparkSession)
     role = F.when(~F.coalesce(training, F.lit(False)), NOT_TRAINING) \
@@ -276,9 +294,9 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column, work: str, *,
     odd = F.pmod(F.col("block"), F.lit(2)) == 1
     grid = (texts.where(odd).select("id", "block", "text").groupBy("block")
             .cogroup(sums.where(odd).groupBy("block"))
-            .applyInArrow(_held_out_grid(tokens - tuned), "bucket int, pair int, word int, n long")
-            .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
-    weights = learn_weights(grid.to_numpy(np.int64).reshape(-1, 4), distinct)
+            .applyInArrow(_held_out_grid(tokens - tuned), "bucket int, triple int, pair int, word int, n long")
+            .groupBy("bucket", "triple", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
+    weights = learn_weights(grid.to_numpy(np.int64).reshape(-1, 5), distinct)
     return (texts.select("id", "block", "text").groupBy("block").cogroup(sums.groupBy("block"))
             .applyInArrow(_score_block(weights, tokens, distinct),
                           "id long, n_tokens long, n_known long, base_score double, score double")

@@ -160,18 +160,45 @@ def test_token_files_read_back(spark, docs, texts, nothing):
     assert write(nothing).count() == 0
 
 
-def test_language_model(spark, docs, texts, nothing):
+def test_language_model(monkeypatch, spark, docs, texts, nothing):
+    table = []
+    learn = language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda *a: table.append(learn(*a)) or table[-1])
     run = lambda d: language_model.score_texts(d, F.col("doc_id") % 5 != 0, F.col("doc_id") % 5 == 1, fresh_dir(spark, "t"))
-    count = Counter(w for i, t in texts.items() if i % 5 for w in [*split(t), None])
+    rows = run(docs).collect()
+    end, count, pairs, triples = "", Counter(), Counter(), Counter()
+    for i, text in texts.items():
+        own = [*split(text), end]
+        if i % 5:
+            count.update(own)
+            pairs.update(zip([end, *own], own))
+            triples.update(zip([None, end, *own], [end, *own], own))
     total, distinct = sum(count.values()), len(count)
-    for row in run(docs).collect():
-        own = [*split(texts[row.doc_id]), None]
+
+    def probability(before, last, word):
+        context = count[end] if before is None else pairs[before, last]
+        weights = table[0][context.bit_length() if context else 64 + count[last].bit_length()]
+        return (weights[0] * triples[before, last, word] / max(context, 1) + weights[1] * pairs[last, word] / max(count[last], 1)
+                + weights[2] * count[word] / total + weights[3] / (distinct + 1))
+
+    assert len(rows) == len(texts) and table[0].sum(axis=1) == pytest.approx(1)
+    for row in rows:
+        own = [*split(texts[row.doc_id]), end]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(count[w] > 0 for w in own), total)
         assert row.base_score == pytest.approx(sum(np.log10((count[w] + 1) / (total + distinct + 1)) for w in own))
-        assert -np.inf < row.score < 0
+        assert row.score == pytest.approx(sum(map(np.log10, map(probability, [None, end, *own], [end, *own], own))))
     assert run(nothing).count() == 0
 
 
+def test_word_counts_beyond_32_bits_are_added_up():
+    keys = np.array([2, 4, 7], np.uint64)
+    part = lambda n, counts: {"block": 0, "fragment": n, "shard": 0, "ids": b"", "keys": language_model.pack_keys(keys),
+                              "counts": language_model.pack_counts(np.array(counts))}
+    sums = language_model._add_up(pa.Table.from_pylist([part(1, [1 << 32, 3, 1]), part(2, [5, 1 << 40, 1])]))
+    assert language_model.unpack_counts(sums["training"][1].as_py()).tolist() == [(1 << 32) + 5, (1 << 40) + 3, 2]
+    assert sums["tokens"][0].as_py() == (1 << 32) + (1 << 40) + 8
+
+
 def test_language_identification(spark, nothing):
     rows = [(i, t * 3, lang) for i in range(40) for t, lang in
             (("the house and the garden with this ", "en"), ("der und die das nicht mit einem ", "de"))]
