@@ -231,7 +231,7 @@ def _open_groups(percent: int):
         pairs = np.concatenate(links)
         rows = [{"id": a, "other": b} for a, b in pairs.tolist()]
         if not table["small"][0].as_py():
-            union = np.unique(np.concatenate([short_tokens(s) for s in _sets(table, order)]))
+            union = _distinct(np.concatenate([short_tokens(s) for s in _sets(table, order)]))
             rows.append({"group": int(group[0]), "part": table["part"][0].as_py(), "tokens": union.tobytes()})
         return pa.Table.from_pylist(rows, schema=_LINKS)
     return run

@@ -53,42 +53,51 @@ class Tokens:
     words: np.ndarray   # even keys
     pairs: np.ndarray   # odd keys: a word and the one before it
     triples: np.ndarray  # odd keys: a word and the two before it
-    before: np.ndarray  # the word before; the end token stands for a text's start
-    context: np.ndarray  # the pair before; the end token at a text's start
     bounds: np.ndarray
 
     @property
-    def keys(self) -> tuple[np.ndarray, ...]:
-        return self.words, self.pairs, self.triples
+    def keys(self) -> np.ndarray:
+        return np.stack([self.words, self.pairs, self.triples])
 
 
 def token_slices(texts: pa.Array) -> Iterator[Tokens]:
     for part in word_slices(texts):
         words = np.insert(part.hashes & ~_ONE, part.bounds[1:], END)
         bounds = part.bounds + np.arange(len(part.bounds))
-        before = np.concatenate([[END], words[:-1]])
+        before = np.concatenate([[END], words[:-1]])  # the end token also stands for a text's start
         # Every training text has one end, so the end's count is also that of the start.
         pairs = mix(before * _PAIR + mix(words)) | _ONE
         context = np.concatenate([[END], pairs[:-1]])
         context[bounds[:-1]] = END
-        yield Tokens(part.first, words, pairs, mix(context * _TRIPLE + mix(words)) | _ONE, before, context, bounds)
+        yield Tokens(part.first, words, pairs, mix(context * _TRIPLE + mix(words)) | _ONE, bounds)
 
 
-def _keys_of(slices: list[Tokens]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of some texts in ascending order, and how often each occurs."""
-    return np.unique(np.concatenate([k for t in slices for k in t.keys]), return_counts=True)
+def _count_keys(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and how often each occurs."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(k.ravel() for k in keys)]), return_counts=True)
+
+
+def _places(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and the place of each given key among them."""
+    coded = pa.array(np.concatenate([k.ravel() for k in keys])).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    order = np.argsort(distinct)
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    return distinct[order], rank[coded.indices.to_numpy()]
 
 
 def _send_counts(shards: int):
     """Requests of every fragment: what a task has of a block. It is named by its first id."""
     def sent(block: int, ids: list[int], taught: list[bool], texts: list[pa.Array]) -> pa.RecordBatch:
         slices = list(token_slices(pa.concat_arrays(texts)))
-        keys, count = _keys_of(slices)
-        if not all(taught):
-            known = np.array(taught)
-            inside = [known[t.first:t.first + len(t.bounds) - 1].repeat(np.diff(t.bounds)) for t in slices]
-            own = np.concatenate([k[i] for t, i in zip(slices, inside) for k in t.keys])
-            count = np.bincount(np.searchsorted(keys, own), minlength=len(keys))
+        known = np.array(taught)
+        inside = [known[t.first:t.first + len(t.bounds) - 1].repeat(np.diff(t.bounds)) for t in slices]
+        own, seen = _count_keys([t.keys[:, i] for t, i in zip(slices, inside)])
+        others, _ = _count_keys([t.keys[:, ~i] for t, i in zip(slices, inside)])
+        keys, _ = _count_keys([own, others])
+        count = np.zeros(len(keys), np.int64)
+        count[np.searchsorted(keys, own)] = seen
         rows = shard_cuts(keys, shards)
         return pa.RecordBatch.from_arrays(
             [pa.array([block] * len(rows), pa.int64()), pa.array([ids[0]] * len(rows), pa.int64()),
@@ -123,7 +132,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     """The sums for each fragment, and one row of totals (block null) of the shard's words."""
     own, counts = [unpack_keys(k.as_py()) for k in table["keys"]], [unpack_counts(c.as_py()) for c in table["counts"]]
     blocks = table["block"].to_pylist()
-    keys, place = np.unique(np.concatenate(own), return_inverse=True)
+    keys, place = _places(own)
     tuning = [c * (block & 1) for block, c in zip(blocks, counts)]
     total, tuned = (np.bincount(place, np.concatenate(c), len(keys)).astype(np.int64) for c in (counts, tuning))
     words = (keys & _ONE) == 0
@@ -146,7 +155,7 @@ _SUMS_DDL = ("block long, fragment long, shard int, ids binary, training binary,
 
 
 def _fragments(docs: pa.Table, sums: pa.Table):
-    """(ids, tokens, function from keys to their counts) of each fragment of a block."""
+    """(ids, tokens, counts by name) of each run of texts; counts are those of words, pairs, triples and the end."""
     ids = docs["id"].to_numpy()
     order = np.argsort(ids)
     sums = sums.sort_by([("fragment", "ascending"), ("shard", "ascending")])
@@ -157,13 +166,14 @@ def _fragments(docs: pa.Table, sums: pa.Table):
         own = unpack(next(i.as_py() for i in rows["ids"] if i.is_valid), "<i8")
         texts = docs["text"].take(pa.array(order[np.searchsorted(ids, own, sorter=order)]))
         slices = list(token_slices(texts))
-        keys = _keys_of(slices)[0]
+        keys, places = _places([t.keys for t in slices])
         totals = {name: np.concatenate([unpack_counts(c.as_py()) for c in rows[name]])
                   for name in ("training", "tuning") if not rows[name].null_count}
-
-        def count(wanted: np.ndarray, name: str = "training", keys=keys, totals=totals) -> np.ndarray:
-            return totals[name][np.searchsorted(keys, wanted)]
-        yield own, slices, count
+        end, at = np.searchsorted(keys, END), 0
+        for t in slices:
+            place = places[at:at + 3 * len(t.words)].reshape(3, -1)
+            at += place.size
+            yield own, t, {name: (total[place], total[end]) for name, total in totals.items()}
 
 
 def context_bucket(count: np.ndarray) -> np.ndarray:
@@ -174,23 +184,23 @@ def context_bucket(count: np.ndarray) -> np.ndarray:
 SEEN_WORDS = 64  # the first bucket of pairs never seen, which go by the last word
 
 
-def _estimates(t: Tokens, count, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+def _estimates(counts: np.ndarray, end: int, starts: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """Each token's bucket, and the estimates of the triple, the pair and the word."""
-    context, before = count(t.context), count(t.before)
+    before, context = (np.concatenate([[end], c[:-1]]) for c in counts[:2])
+    before[starts] = context[starts] = end  # every training text has one end, and so one start
     bucket = np.where(context > 0, context_bucket(context), SEEN_WORDS + context_bucket(before))
-    parts = zip(t.keys[::-1], (context, before, max(tokens, 1)))
-    return bucket, np.stack([count(k) / np.maximum(n, 1) for k, n in parts], axis=1)
+    return bucket, np.stack([counts[2] / np.maximum(context, 1), counts[1] / np.maximum(before, 1),
+                             counts[0] / max(tokens, 1)], axis=1)
 
 
 def _held_out_grid(tokens: int):
     """How often held-out tokens have which estimates, in groups of nearly equal ones."""
     def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
         groups = [np.zeros((0, 4), np.int64)]
-        for _, slices, count in _fragments(docs, sums):
-            others = lambda keys, count=count: count(keys) - count(keys, "tuning")
-            for t in slices:
-                bucket, estimates = _estimates(t, others, tokens)
-                groups.append(np.concatenate([bucket[:, None], _grid(estimates)], axis=1))
+        for _, t, found in _fragments(docs, sums):
+            (counts, end), (own, own_end) = found["training"], found["tuning"]
+            bucket, estimates = _estimates(counts - own, end - own_end, t.bounds[:-1], tokens)
+            groups.append(np.concatenate([bucket[:, None], _grid(estimates)], axis=1))
         found, n = np.unique(np.concatenate(groups), axis=0, return_counts=True)
         return pa.table({"bucket": found[:, 0].astype(np.int32), "triple": found[:, 1].astype(np.int32),
                          "pair": found[:, 2].astype(np.int32), "word": found[:, 3].astype(np.int32),
@@ -230,16 +240,16 @@ def learn_weights(rows: np.ndarray, distinct: int, rounds: int = 50) -> np.ndarr
 def _score_block(weights: np.ndarray, tokens: int, distinct: int):
     def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
         out = [[np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.float64, np.float64)]]
-        for ids, slices, count in _fragments(docs, sums):
-            for t in slices:
-                bucket, estimates = _estimates(t, count, tokens)
-                w, word = weights[bucket], count(t.words)
-                p = (w[:, :3] * estimates).sum(axis=1) + w[:, 3] / (distinct + 1)
-                starts = t.bounds[:-1]
-                out.append([ids[t.first:t.first + len(starts)], np.diff(t.bounds),
-                            np.add.reduceat((word > 0).astype(np.int64), starts),
-                            np.add.reduceat(np.log10((word + 1) / (tokens + distinct + 1)), starts),
-                            np.add.reduceat(np.log10(p), starts)])
+        for ids, t, found in _fragments(docs, sums):
+            counts, end = found["training"]
+            starts, word = t.bounds[:-1], counts[0]
+            bucket, estimates = _estimates(counts, end, starts, tokens)
+            w = weights[bucket]
+            p = (w[:, :3] * estimates).sum(axis=1) + w[:, 3] / (distinct + 1)
+            out.append([ids[t.first:t.first + len(starts)], np.diff(t.bounds),
+                        np.add.reduceat((word > 0).astype(np.int64), starts),
+                        np.add.reduceat(np.log10((word + 1) / (tokens + distinct + 1)), starts),
+                        np.add.reduceat(np.log10(p), starts)])
         return pa.table(dict(zip(("id", "n_tokens", "n_known", "base_score", "score"),
                                  (np.concatenate(x) for x in zip(*out)))))
     return run
