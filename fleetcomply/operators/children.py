@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from fleetcomply.config import DEFAULT_RULES, Rules
 from fleetcomply.functions.rules import is_antivirus_name, is_password_manager_name
 from fleetcomply.functions.text import first_non_empty, non_empty
-from fleetcomply.operators.conform import conform_child
+from fleetcomply.operators.conform import conform_child, resource_id
+from fleetcomply.sources.tables import Columns, arrival_order
 
 # Fields read from each child table (output name -> source spellings).
 UPDATE_FIELDS = {"auoptions0": ("auoptions0",)}
@@ -57,6 +58,33 @@ def ordered_list(rows: DataFrame, value_cols: list[str], alias: str) -> DataFram
              .alias(alias))
 
 
+PAGE_POSITIONS = 1000
+
+
+def paged_rows(rows: DataFrame, value_cols: list[str], positions: int = PAGE_POSITIONS) -> DataFrame:
+    """``rid``, ``page`` and ``rows``: what a device has within so many arrival positions, in order.
+
+    The rows of a device with a large share of the table spread over many tasks, and whatever
+    selects devices afterwards handles pages, not rows.
+    """
+    page = F.floor(F.col("_ord") / positions).alias("page")
+    return rows.groupBy("rid", page).agg(F.sort_array(F.collect_list(F.struct("_ord", *value_cols))).alias("rows"))
+
+
+def nested_pages(child: DataFrame, device_ids: DataFrame, positions: int = PAGE_POSITIONS) -> DataFrame:
+    """All rows of the listed devices as JSON texts: resource_id, page, rows.
+
+    A page holds each row within ``positions`` arrival positions once, so no list grows with a
+    device. Rows without a device id belong to none. ``device_ids`` has a column ``rid``.
+    """
+    cols = Columns(child)
+    rows = cols.df.select(resource_id(cols).alias("rid"), arrival_order(cols.df).alias("_ord"),
+                          F.to_json(F.struct(*cols.passthrough()), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("row"))
+    pages = paged_rows(rows.where(F.col("rid").isNotNull()), ["row"], positions)
+    return pages.join(device_ids.select("rid"), "rid", "left_semi").select(
+        F.col("rid").alias("resource_id"), "page", F.array_distinct(F.col("rows")["row"]).alias("rows"))
+
+
 # The single-row tables: (table, fields, struct column, presence flag).
 SINGLE_ROW_TABLES = (
     ("windows_update", UPDATE_FIELDS, "wu", "has_update"),

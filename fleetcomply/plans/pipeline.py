@@ -219,6 +219,10 @@ def execute(spark: SparkSession, plan: RunPlan, output_dir: str, *,
     if not rejected.isEmpty():
         outputs["rejected"] = f"{folder}/rejected"
         write_json_lines(rejected, outputs["rejected"])
+    if plan.inventory.absent:
+        outputs["absent_tables"] = f"{folder}/absent_tables"
+        write_json_lines(spark.createDataFrame([(name,) for name in plan.inventory.absent], "table string"),
+                         outputs["absent_tables"])
     accepted = gates.accepted(tagged)
     funnel = run_funnel(plan, tagged, records)
     outputs["funnel"] = f"{folder}/funnel"

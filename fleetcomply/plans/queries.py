@@ -59,6 +59,7 @@ from fleetcomply.plans.pipeline import RunOptions, RunResult, build_plan, execut
 from fleetcomply.session import checkpoint_dir, work_dir
 from fleetcomply.sources import delivery
 from fleetcomply.sources.export import read_json_lines, sample_export
+from fleetcomply.sources.preflight import preflight, source_tables
 from fleetcomply.sources.registry import CHILD_NAMES, load_inventory, registry_rows
 from fleetcomply.sources.sql import sql_query as run_sql
 from fleetcomply.sources.tables import (
@@ -191,6 +192,11 @@ def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_rows(spark, inventory, ids)
 
 
+def source_preflight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source table before a run: is it there, and how many rows are repeated, unattributable or old?"""
+    return preflight(spark, source_tables(spark, tables_dir))
+
+
 def limit_user_rows(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     return limit_users(read_table(spark, tables_dir, "users"), n)
 
@@ -334,15 +340,30 @@ def attach_many(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 ("services", "Name", "services"),
                                 ("antivirus_product", "display_name0", "antivirus"),
                                 ("firewall_product", "display_name0", "firewall")):
-        rows = ch.keyed(read_table(spark, tables_dir, table), {"v": (field,)}).join(
+        pages = ch.paged_rows(ch.keyed(read_table(spark, tables_dir, table), {"v": (field,)}), ["v"]).join(
             pairs.select(F.col("d_rid").alias("rid")).where("rid IS NOT NULL"), "rid", "left_semi")
-        lists = ch.ordered_list(rows, ["v"], "_l").select(
-            "rid", F.transform("_l", lambda x: x["v"]).alias(alias))
+        in_order = F.sort_array(F.collect_list(F.struct("page", F.col("rows")["v"].alias("v"))))
+        lists = pages.groupBy("rid").agg(F.flatten(in_order["v"]).alias(alias))
         out = (out.join(lists, out["resource_id"] == lists["rid"], "left").drop("rid")
                .withColumn(alias, F.coalesce(F.col(alias), F.array().cast("array<string>"))))
     return out
 
 
+def nest_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every child row of the matched devices, nested in pages: table, resource_id, page, rows.
+
+    With the user and device rows of the raw output, these pages are a device's whole raw record.
+    """
+    matched = match_with_fallback(_users(spark, tables_dir), _scoped(spark, tables_dir)).select(
+        F.col("d_rid").alias("rid"))
+    out = None
+    for name, child in load_inventory(spark, tables_dir, with_personnel=False).children.items():
+        if child is not None:
+            pages = ch.nested_pages(child, matched).select(F.lit(name).alias("table"), "resource_id", "page", "rows")
+            out = pages if out is None else out.unionByName(pages)
+    return out
+
+
 def merged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = _table_mode(spark, tables_dir)
     r = plan.records

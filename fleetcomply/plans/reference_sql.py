@@ -717,3 +717,25 @@ totals AS (
 SELECT r.target AS externalId, http_status, attempt AS attempts, message,
        coalesce(http_status = 429 OR http_status >= 500, true) AS retryable, failures
 FROM ranked r JOIN totals USING (target) WHERE place = 1 AND failed"""
+SERVICE_PRESSURE_SQL = f"""
+SELECT {nt('operation')} AS operation, time_bucket(INTERVAL 5 minutes, sent_at) AS window_start, count(*) AS requests,
+       count(*) FILTER (attempt > 1) AS retries, count(*) FILTER (http_status = 429) AS rate_limited,
+       count(*) FILTER (http_status >= 500) AS server_errors, count(*) FILTER (http_status IS NULL) AS no_response
+FROM (SELECT DISTINCT * FROM service_attempts) GROUP BY ALL"""
+_CHILD_IDS = {"installed_software": "resource_id"}
+_REQUIRED = ("users", "devices", "windows_update", "installed_software")
+
+
+def _profile(table: str) -> str:
+    rid, child = _CHILD_IDS.get(table, "ResourceID"), table not in ("users", "devices")
+    unknown = f"{rid} IS NOT NULL AND {rid} NOT IN (SELECT ResourceID FROM devices WHERE ResourceID IS NOT NULL)"
+    return f"""
+SELECT '{table}' AS "table", {table in _REQUIRED} AS required, true AS present, count(*) AS rows,
+       count(*) - count(DISTINCT _ord) AS repeated_rows, count(*) FILTER ({rid} IS NULL) AS null_ids,
+       count(*) FILTER ({unknown if child else 'false'}) AS unknown_ids,
+       {'max(timestamp0)' if child else 'NULL::TIMESTAMPTZ'} AS newest_scan
+FROM {table}"""
+
+
+SOURCE_PREFLIGHT_SQL = " UNION ALL ".join(map(_profile, (
+    *_REQUIRED, "antivirus_product", "firewall_product", "bitlocker", "screensaver", "services", "network_adapter")))

@@ -39,6 +39,12 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def store_version(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the new current version under ``root`` and read them back."""
+    newest = max(_versions(spark, root), default=0)
+    return materialize(rows, f"{root}/v{newest + 1:06d}")
+
+
 def write_snapshot(spark: SparkSession, root: str, new: DataFrame, key: str = "externalId",
                    initial: DataFrame | None = None) -> DataFrame:
     """Apply ``new`` to the current snapshot under ``root`` and make the result current.
@@ -51,5 +57,4 @@ def write_snapshot(spark: SparkSession, root: str, new: DataFrame, key: str = "e
         old = spark.read.parquet(existing)
     else:
         old = new.limit(0) if initial is None else initial
-    newest = max(_versions(spark, root), default=0)
-    return materialize(upsert(old, new, key), f"{root}/v{newest + 1:06d}")
+    return store_version(spark, root, upsert(old, new, key))

@@ -21,6 +21,7 @@ from fleetcomply.config import DEFAULT_RULES, Rules
 from fleetcomply.functions.text import non_empty
 from fleetcomply.operators.conform import conform_child
 from fleetcomply.sources.tables import null_tokens
+from fleetcomply.streaming.updates import write_updates
 
 _APP = "array<struct<name:string,version:string,description:string>>"
 
@@ -47,33 +48,7 @@ def run_app_list_stream(spark: SparkSession, source: str, schema: StructType,
               .parquet(source))
     firsts = (_items(stream, rules).groupBy("rid", "name", "version")
               .agg(F.min("_ord").alias("first")))
-    done = []
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        if max_batches is not None and len(done) >= max_batches:
-            raise _Stop()
-        batch.write.mode("overwrite").parquet(f"{state_dir}/updates/batch={batch_id}")
-        done.append(batch_id)
-
-    query = (firsts.writeStream.outputMode("update").foreachBatch(write_updates)
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    try:
-        query.awaitTermination()
-    except Exception as exc:
-        if not _is_stop(exc):
-            raise
-    finally:
-        query.stop()
-    return len(done)
-
-
-class _Stop(Exception):
-    """Raised inside a micro-batch to stop the stream before it writes."""
-
-
-def _is_stop(exc: BaseException) -> bool:
-    return "_Stop" in str(exc) or isinstance(exc, _Stop)
+    return write_updates(firsts, state_dir, max_batches)
 
 
 def current_app_lists(spark: SparkSession, state_dir: str) -> DataFrame:

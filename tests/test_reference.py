@@ -85,6 +85,7 @@ REPORTS = [
     ("leaver_devices", "LEAVER_DEVICES_SQL"),
     ("delivery_receipts_by_status", "DELIVERY_RECEIPTS_BY_STATUS_SQL"),
     ("undelivered_records", "UNDELIVERED_RECORDS_SQL"),
+    ("source_preflight", "SOURCE_PREFLIGHT_SQL"),
 ]
 
 # Whole runs, checked on the table set with nulls, repeats and repeated keys.

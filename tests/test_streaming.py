@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from fleetcomply.plans import queries as q
+from fleetcomply.plans import reference_sql
 from fleetcomply.plans.pipeline import build_plan, execute
 from fleetcomply.session import materialize_once
 from fleetcomply.sources.delivery import ValidatingTransport
@@ -14,7 +16,8 @@ from fleetcomply.sources.registry import load_inventory
 from fleetcomply.sources.tables import read_raw
 from fleetcomply.streaming.app_lists import current_app_lists, run_app_list_stream
 from fleetcomply.streaming.resumable import run_resumable
-from rows import assert_same_rows, spark_rows
+from fleetcomply.streaming.service_pressure import current_pressure, run_pressure_stream
+from rows import assert_same_rows, duck, duck_rows, spark_rows
 
 
 def test_app_list_stream_survives_a_stop(spark, sf0001, scratch_dir):
@@ -73,3 +76,34 @@ def test_incomplete_table_is_not_taken_for_the_whole(spark, scratch_dir):
     os.rename(f"{path}/_SUCCESS", f"{scratch_dir}/marker")  # as an interrupted write leaves it
     assert materialize_once(spark.range(7), path).count() == 7
     assert materialize_once(spark.range(9), path).count() == 7
+
+
+def test_service_pressure_counts_late_and_repeated_rows_once(spark, odd, scratch_dir):
+    log = read_raw(spark, odd, "service_attempts")
+    landing, state = f"{scratch_dir}/attempts", f"{scratch_dir}/pressure"
+    for i in range(4):
+        log.where(F.pmod("_ord", F.lit(4)) == i).coalesce(1).write.parquet(f"{landing}/part={i}")
+    assert run_pressure_stream(spark, landing, log.schema, state, max_batches=2) == 2
+    early = current_pressure(spark, state).agg(F.sum("requests")).first()[0]
+    log.where("_ord % 4 < 2").coalesce(1).write.parquet(f"{landing}/part=4")  # rows counted before the stop come again
+    assert run_pressure_stream(spark, landing, log.schema, state) == 3
+    got = current_pressure(spark, state)
+    assert early < got.agg(F.sum("requests")).first()[0]
+    assert_same_rows(spark_rows(got), duck_rows(duck(odd), reference_sql.SERVICE_PRESSURE_SQL))
+
+
+def test_service_pressure_forgets_what_is_too_old(spark, scratch_dir):
+    schema = "operation string, http_status long, attempt long, sent_at timestamp, _ord long"
+    start = dt.datetime(2026, 3, 1, 12, 5, tzinfo=dt.timezone.utc)
+    rows = [("lookup", 200, 1, start, 1), ("NULL", None, 2, start - dt.timedelta(microseconds=1), 2),
+            ("lookup", 503, 1, start + dt.timedelta(days=3), 3), ("lookup", 503, 1, start + dt.timedelta(days=3), 4),
+            ("lookup", 429, 1, start, 5)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{scratch_dir}/in/part={i}")
+    found = {}
+    for keep in (None, "1 day"):
+        state = f"{scratch_dir}/{keep}"
+        run_pressure_stream(spark, f"{scratch_dir}/in", spark.read.parquet(f"{scratch_dir}/in/part=0").schema, state, forget_after=keep)
+        found[keep] = {(r.operation, r.window_start.minute, r.window_start.day): tuple(r)[2:] for r in current_pressure(spark, state).collect()}
+    assert found[None] == {("lookup", 5, 1): (2, 0, 1, 0, 0), (None, 0, 1): (1, 1, 0, 0, 1), ("lookup", 5, 4): (2, 0, 0, 2, 0)}
+    assert found["1 day"] == found[None] | {("lookup", 5, 1): (1, 0, 0, 0, 0)}
