@@ -6,6 +6,9 @@ matches. The longest one whose words are still free is marked in both, again and
 no match is left. The share of the item's words that are marked tells how much of it the text
 holds, in whatever order its parts stand.
 
+A word that stands in a text and an item very often makes very many pairs of equal runs. Where they
+are too many to hold, the matches are followed word by word instead, with the same result.
+
 The benchmark is taken in blocks of bounded size; every block is compared with all texts.
 """
 
@@ -24,6 +27,7 @@ from fleetcomply.session import ship_package
 
 BLOCK_BYTES = 8 << 20
 PREFILTER_BITS = 20
+MOST_SEEDS = 1 << 20  # pairs of equal runs of one text that are in memory at once
 
 
 def tile(text_at: np.ndarray, item_at: np.ndarray, run: int) -> list[tuple[int, int, int]]:
@@ -48,6 +52,34 @@ def tile(text_at: np.ndarray, item_at: np.ndarray, run: int) -> list[tuple[int,
     return tiles
 
 
+def tile_by_rows(places: np.ndarray, runs: np.ndarray, item_runs: np.ndarray, run: int) -> list[tuple[int, int, int]]:
+    """The same tiles as ``tile``, in memory that grows with the text and the item, not with their product.
+
+    ``places`` are the text's words where a run of the item starts, ``runs`` the hashes of these runs, and
+    ``item_runs`` those of the item's runs.
+    """
+    tiles, item_free, item_at = [], np.ones(len(item_runs), bool), np.arange(len(item_runs))
+    of_run = {h: item_runs == h for h in np.unique(runs, return_counts=True)[0]}
+    while len(places):
+        best, length, before = (0, 0, 0), np.zeros(len(item_runs), np.int64), -2
+        for at, h in zip(places.tolist(), runs):
+            grown = np.ones(len(length), np.int64)
+            if at == before + 1:
+                grown[1:] += length[:-1]
+            length, before = np.where(of_run[h] & item_free, grown, 0), at
+            longest = int(length.max())
+            if longest and longest >= -best[0]:
+                best = min(best, (-longest, int(item_at[length == longest][0]) - longest + 1, at - longest + 1))
+        if not best[0]:
+            break
+        b, a, n = best[1], best[2], run - 1 - best[0]
+        tiles.append((a, b, n))
+        free = (places + run <= a) | (places >= a + n)
+        places, runs = places[free], runs[free]
+        item_free &= (item_at + run <= b) | (item_at >= b + n)
+    return tiles
+
+
 class BenchmarkBlock:
     """Some items, with the places of their runs ordered by hash."""
 
@@ -68,13 +100,29 @@ class BenchmarkBlock:
         self.likely = np.zeros(1 << PREFILTER_BITS, bool)
         self.likely[self.hashes >> np.uint64(64 - PREFILTER_BITS)] = True
 
-    def seeds(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (place in ``hashes``, place in the block) of equal runs."""
+    def seeds(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``hashes`` of runs that items have, and for each the first such run of the block and their number."""
         at = np.flatnonzero(self.likely[hashes >> np.uint64(64 - PREFILTER_BITS)])
         low = np.searchsorted(self.hashes, hashes[at], "left")
         count = np.searchsorted(self.hashes, hashes[at], "right") - low
+        return at[count > 0], low[count > 0], count[count > 0]
+
+    def tilings(self, at: np.ndarray, low: np.ndarray, count: np.ndarray):
+        """(item, tiles) for the items that share a run with a text; ``at`` are places in the text."""
+        if count.sum() > MOST_SEEDS:
+            for item in np.unique(np.concatenate([self.items[a:a + n] for a, n in set(zip(low.tolist(), count.tolist()))])):
+                own = np.flatnonzero(self.items == item)
+                runs = np.zeros(self.places[own].max() + 1, np.uint64)
+                runs[self.places[own]] = self.hashes[own]
+                held = np.isin(self.hashes[low], runs)
+                yield int(item), tile_by_rows(at[held], self.hashes[low[held]], runs, self.run)
+            return
         before = np.repeat(np.cumsum(count) - count, count)
-        return np.repeat(at, count), np.repeat(low, count) + np.arange(count.sum()) - before
+        text_at, seed = np.repeat(at, count), np.repeat(low, count) + np.arange(count.sum()) - before
+        order = np.argsort(self.items[seed], kind="stable")
+        text_at, seed = text_at[order], seed[order]
+        for rows in np.split(np.arange(len(seed)), np.flatnonzero(np.diff(self.items[seed])) + 1):
+            yield int(self.items[seed[rows[0]]]), tile(text_at[rows], self.places[seed[rows]], self.run)
 
 
 def _search(shared, threshold: float):
@@ -84,17 +132,13 @@ def _search(shared, threshold: float):
             found = []
             for words in word_slices(batch.column(1)):
                 hashes, bounds = shingles(words, block.run)
-                text_at, seed = block.seeds(hashes)
-                doc = np.searchsorted(bounds, text_at, "right") - 1
+                at, low, count = block.seeds(hashes)
+                doc = np.searchsorted(bounds, at, "right") - 1
                 whole = np.diff(words.bounds)[doc] >= block.run
-                text_at, seed, doc = text_at[whole], seed[whole], doc[whole]
-                order = np.lexsort((block.items[seed], doc))
-                text_at, seed, doc = text_at[order], seed[order], doc[order]
-                item = block.items[seed]
-                cuts = np.flatnonzero((np.diff(doc) != 0) | (np.diff(item) != 0)) + 1
-                for rows in np.split(np.arange(len(doc)), cuts) if len(doc) else ():
-                    d, i = int(doc[rows[0]]), int(item[rows[0]])
-                    tiles = tile(text_at[rows] - bounds[d], block.places[seed[rows]], block.run)
+                at, low, count, doc = at[whole], low[whole], count[whole], doc[whole]
+                cuts = [0, *(np.flatnonzero(np.diff(doc)) + 1), len(doc)] if len(doc) else []
+                for d, i, tiles in ((int(doc[a]), i, tiles) for a, b in zip(cuts, cuts[1:])
+                                    for i, tiles in block.tilings(at[a:b] - bounds[doc[a]], low[a:b], count[a:b])):
                     covered = sum(n for _, _, n in tiles) / block.words[i]
                     if covered >= threshold:
                         first = words.bounds[d]

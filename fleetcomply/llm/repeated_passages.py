@@ -24,6 +24,7 @@ LEAST_GAP = 8    # no end this close after another possible one: runs of one byt
 MOST_BYTES = 512
 
 _EXACT = mix(np.arange(1, 257, dtype=np.uint64))
+_SECOND = mix(_EXACT + np.uint64(1))
 _GEAR = (_EXACT >> np.uint64(32)).astype(np.uint32)
 
 
@@ -49,7 +50,10 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(texts: DataFrame) -> DataFrame:
-    """(id, start, end, digest) of every chunk of (id, text); places are UTF-8 bytes."""
+    """(id, start, end, digest) of every chunk of (id, text); places are UTF-8 bytes.
+
+    A digest has 128 bits, from two independent hashes, so that different chunks share none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,10 +65,11 @@ def text_chunks(texts: DataFrame) -> DataFrame:
                     [batch.column(0).slice(first).take(pa.array(text)),
                      pa.array((starts - offsets[text]).astype(np.int32)),
                      pa.array((ends - offsets[text]).astype(np.int32)),
-                     pa.array(hash_spans(data, starts, _EXACT).view(np.int64))],
+                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(np.stack(
+                         [hash_spans(data, starts, codes) for codes in (_EXACT, _SECOND)], axis=1))]).cast(pa.binary())],
                     ["id", "start", "end", "digest"])
 
-    return texts.mapInArrow(run, "id long, start int, end int, digest long")
+    return texts.mapInArrow(run, "id long, start int, end int, digest binary")
 
 
 def _joined(min_bytes: int):

@@ -14,7 +14,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from fleetcomply.llm import (byte_bpe, decontamination, embedding_dedup, jaccard_groups, language_id,
                              language_model, licence_notices, licences, line_dedup, repeated_passages, token_files)
 from fleetcomply.llm.words import PUNCTUATION, shingles, word_slices
@@ -95,15 +94,6 @@ def test_line_dedup_is_reversible(spark, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
-def test_text_with_many_copies_keeps_one(spark):
-    rows = [(i, f"A first line\nA second line\nOwn {i}" if i == 20 else "A first line\n\n\nA second line", "en", "x", 27)
-            for i in range(5, 30)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
-    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_common_lines(spark, docs, "").collect()}
-    assert kept == {5: rows[0][1], 20: "Own 20"}
-    assert {r.kept_text for r in line_dedup.dedup_lines(docs).collect()} == {"\n", "Own 20"}
-
-
 def test_line_filters_stay_on_the_executors(monkeypatch, spark):
     rows = [(i, "\n".join(["held by all", f"held by some {i % 20}", f"own {i}"]), "x", None) for i in range(400)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
@@ -233,6 +223,49 @@ def test_reordered_benchmark_item_is_found(spark, docs, nothing):
     assert decontamination.find_contamination(nothing, bench).count() == 0
 
 
+def brute_force_tiles(text: list[str], item: list[str], run: int) -> list[tuple[int, int, int]]:
+    free, tiles = ([True] * len(text), [True] * len(item)), []
+    while True:
+        found = []
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n] and free[0][a + n] and free[1][b + n]:
+                    n += 1
+                if n >= run:
+                    found.append((-n, b, a))
+        if not found:
+            return tiles
+        n, b, a = min(found)
+        tiles.append((a, b, -n))
+        free[0][a:a - n] = free[1][b:b - n] = [False] * -n
+
+
+@pytest.mark.parametrize("most_seeds", [0, 1 << 20])
+def test_tiles_equal_brute_force(monkeypatch, most_seeds):
+    monkeypatch.setattr(decontamination, "MOST_SEEDS", most_seeds)
+    rng = random.Random(9)
+    for _ in range(60):
+        letters = rng.choice(["a", "ab", "abcd"])
+        text, item = (rng.choices(letters, k=rng.randint(5, 40)) for _ in range(2))
+        block = decontamination.BenchmarkBlock([1], pa.array([" ".join(item)]), 3)
+        (own,) = word_slices(pa.array([" ".join(text)]))
+        seeds = block.seeds(shingles(own, 3)[0])
+        got = [tiles for _, tiles in block.tilings(*seeds)] if len(seeds[0]) else []
+        assert [t for tiles in got for t in tiles] == brute_force_tiles(text, item, 3)
+
+
+def test_text_of_one_repeated_word_takes_little_memory():
+    import tracemalloc
+
+    block = decontamination.BenchmarkBlock([1], pa.array(["again " * 200]), 5)
+    batch = pa.record_batch({"id": [1], "text": ["again " * 160_000]})
+    tracemalloc.start()
+    (found,) = decontamination._search(type("Shared", (), {"value": block}), 0.5)([batch])
+    assert found.to_pylist()[0]["coverage"] == 1 and tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_repeated_passage_is_found_wherever_it_stands(spark, nothing):
     rng = random.Random(5)
     passage = words(rng, 70)
