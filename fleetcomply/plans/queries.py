@@ -56,7 +56,7 @@ from fleetcomply.operators.signals import PAYLOAD_DDL, features, payload
 from fleetcomply.operators.signals import sandbox_rewrite as rewrite_domain
 from fleetcomply.operators.signals import test_overlay as overlay
 from fleetcomply.plans.pipeline import RunOptions, RunResult, build_plan, execute, limit_users
-from fleetcomply.session import checkpoint_dir, work_dir
+from fleetcomply.session import checkpoint_dir, materialize, work_dir
 from fleetcomply.sources import delivery
 from fleetcomply.sources.export import read_json_lines, sample_export
 from fleetcomply.sources.preflight import preflight, source_tables
@@ -566,8 +566,13 @@ def sandbox_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rewrite_domain(device_payload(spark, tables_dir), *SANDBOX_DOMAINS)
 
 
+def _gated(spark, plan):
+    """Payloads with their rejection reasons, over records stored once: the last gate reads them twice."""
+    return plan.tagged(materialize(plan.records, _run_dir(spark, "records")))
+
+
 def _tagged(spark, tables_dir):
-    return _table_mode(spark, tables_dir).tagged()
+    return _gated(spark, _table_mode(spark, tables_dir))
 
 
 def gate_personnel_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -602,8 +607,8 @@ def duplicate_external_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fleet reports
 
 def _accepted_run(spark, tables_dir):
-    """The accepted rows of a full table-mode run, as a lazy frame (no outputs written)."""
-    return gates.accepted(_plan(spark, tables_dir).tagged())
+    """The accepted rows of a full table-mode run without its outputs."""
+    return gates.accepted(_gated(spark, _plan(spark, tables_dir)))
 
 
 def fleet_compliance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
