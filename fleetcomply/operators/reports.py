@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcomply.config import DEFAULT_RULES, Rules
-from fleetcomply.functions.rules import product_state_label, valid_serial
+from fleetcomply.functions.rules import matches_signatures, product_state_label, valid_serial
 from fleetcomply.functions.text import non_empty, strip
 from fleetcomply.operators.conform import EXCLUSION_REASONS, conform_child
 from fleetcomply.operators.scope import device_id_set, device_ids
@@ -176,6 +176,30 @@ def software_version_drift(software: DataFrame) -> DataFrame:
         (F.col("devices") + F.col("top.n")).alias("drifted_devices"))
 
 
+def software_overlap(devices_c: DataFrame, software: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For every two products of a signature list: devices with both, only the first, only the second.
+
+    The devices of a product are kept as bitmaps of 64 device ids, so two products are compared
+    by bitmap, not by device. Products no device has together are listed with ``both`` 0.
+    """
+    names = conform_child(software, {"name": ("product_name_0",)}).select("rid", "name").where("rid IS NOT NULL").distinct()
+    lists = F.array(*[F.when(matches_signatures(F.col("name"), signatures), F.lit(title)) for title, signatures in (
+        ("antivirus", rules.antivirus_signatures), ("password_manager", rules.password_manager_signatures))])
+    known = (names.withColumn("list", F.explode(F.array_compact(lists)))
+             .join(device_ids(devices_c), "rid", "left_semi"))
+    maps = known.groupBy("list", "name", F.shiftright("rid", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(rid & 63 AS int))")).alias("bits"))
+    a, b = maps.toDF("list", "product_a", "word", "bits_a"), maps.toDF("list", "product_b", "word", "bits_b")
+    both = (a.join(b, ["list", "word"]).where("product_a < product_b").groupBy("list", "product_a", "product_b")
+            .agg(F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))).alias("both")))
+    totals = maps.groupBy("list", "name").agg(F.sum(F.bit_count("bits")).alias("devices"))
+    pairs = (totals.toDF("list", "product_a", "devices_a").join(totals.toDF("list", "product_b", "devices_b"), "list")
+             .where("product_a < product_b").join(both, ["list", "product_a", "product_b"], "left"))
+    shared = F.coalesce("both", F.lit(0))
+    return pairs.select("list", "product_a", "product_b", shared.alias("both"), (F.col("devices_a") - shared).alias("only_a"),
+                        (F.col("devices_b") - shared).alias("only_b"))
+
+
 def child_coverage(spark, scoped: DataFrame, children: dict[str, DataFrame | None]) -> DataFrame:
     """Per child table: scoped device ids with at least one row, and without."""
     ids = device_id_set(scoped)

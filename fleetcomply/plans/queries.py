@@ -25,7 +25,7 @@ from fleetcomply.functions.rules import (
 )
 from fleetcomply.functions.text import parse_flag
 from fleetcomply.operators import children as ch
-from fleetcomply.operators import delivery_log, gates, identity, reports
+from fleetcomply.operators import delivery_log, gates, identity, periods, reports
 from fleetcomply.operators import personnel as hr
 from fleetcomply.operators.conform import (
     DEVICE_DOMAIN,
@@ -636,6 +636,16 @@ def software_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.software_version_drift(_software(spark, tables_dir))
 
 
+def software_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two security products: devices with both, or with one only. Finds doubled tools and unfinished replacements."""
+    return reports.software_overlap(_devices(spark, tables_dir), _software(spark, tables_dir))
+
+
+def encryption_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each drive was unencrypted, to judge what was exposed if the device was lost."""
+    return periods.encryption_gaps(read_table(spark, tables_dir, "bitlocker"))
+
+
 def eligible_device_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.eligible_device_exclusions(_devices(spark, tables_dir))
 
@@ -691,3 +701,8 @@ def delivery_receipts_by_status(spark: SparkSession, tables_dir: str) -> DataFra
 def undelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose newest delivery failed, and whether sending them again can help."""
     return delivery_log.undelivered_records(read_table(spark, tables_dir, "service_attempts"))
+
+
+def service_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the compliance service was in trouble, for how long, and how much traffic it hit."""
+    return periods.service_outages(read_table(spark, tables_dir, "service_attempts"))

@@ -739,3 +739,55 @@ FROM {table}"""
 
 SOURCE_PREFLIGHT_SQL = " UNION ALL ".join(map(_profile, (
     *_REQUIRED, "antivirus_product", "firewall_product", "bitlocker", "screensaver", "services", "network_adapter")))
+
+ENCRYPTION_GAPS_SQL = f"""
+WITH scans AS (
+  SELECT ResourceID AS resource_id, upper(coalesce({ne(nt('DriveLetter'))}, 'C:')) AS drive, timestamp0 AS seen,
+         coalesce({strip(nt('ProtectionStatus'))} = '1' AND {as_int(nt('EncryptionPercentage'))} = 100, false) AS encrypted
+  FROM bitlocker WHERE ResourceID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY resource_id, drive, seen ORDER BY _ord DESC) = 1),
+placed AS (
+  SELECT *, lead(seen) OVER w AS following, row_number() OVER w
+         - row_number() OVER (PARTITION BY resource_id, drive, encrypted ORDER BY seen) AS series
+  FROM scans WINDOW w AS (PARTITION BY resource_id, drive ORDER BY seen))
+SELECT resource_id, drive, min(seen) AS unencrypted_from, max(seen) AS last_seen,
+       arg_max({{'next': following}}, seen).next AS encrypted_at, count(*) AS scans
+FROM placed WHERE NOT encrypted GROUP BY resource_id, drive, series"""
+
+SERVICE_OUTAGES_SQL = f"""
+WITH requests AS (
+  SELECT DISTINCT _ord, {nt('operation')} AS operation, {nt('target')} AS target, sent_at,
+         coalesce(http_status >= 500, true) AS failed FROM service_attempts),
+starts AS (
+  SELECT *, coalesce(sent_at - lag(sent_at) OVER (PARTITION BY operation ORDER BY sent_at) > INTERVAL 15 SECOND, true) AS fresh
+  FROM requests WHERE failed),
+numbered AS (
+  SELECT *, sum(fresh::INT) OVER (PARTITION BY operation ORDER BY sent_at ROWS UNBOUNDED PRECEDING) AS outage FROM starts),
+outages AS (
+  SELECT operation, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS failures, count(DISTINCT target) AS targets
+  FROM numbered GROUP BY operation, outage)
+SELECT o.*, (SELECT count(*) FROM requests r WHERE r.operation IS NOT DISTINCT FROM o.operation
+             AND r.sent_at BETWEEN o.started_at AND o.ended_at) AS attempts
+FROM outages o"""
+
+SOFTWARE_OVERLAP_SQL = f"""
+WITH items AS (
+  SELECT DISTINCT resource_id AS rid, {nt('product_name_0')} AS name FROM installed_software
+  WHERE resource_id IN (SELECT ResourceID FROM devices WHERE ResourceID IS NOT NULL)),
+listed AS (
+  SELECT 'antivirus' AS list, * FROM items WHERE regexp_matches(lower(name), '{AV_RE}')
+  UNION ALL SELECT 'password_manager', * FROM items WHERE regexp_matches(lower(name), '{PM_RE}')),
+products AS (SELECT list, name, list(rid) AS devices FROM listed GROUP BY ALL)
+SELECT a.list, a.name AS product_a, b.name AS product_b, len(list_intersect(a.devices, b.devices)) AS "both",
+       len(a.devices) - len(list_intersect(a.devices, b.devices)) AS only_a,
+       len(b.devices) - len(list_intersect(a.devices, b.devices)) AS only_b
+FROM products a JOIN products b ON a.list = b.list AND a.name < b.name"""
+
+SIGNAL_CHANGES_SQL = f"""
+WITH scans AS (
+  SELECT 'encryptionEnabled' AS signal, ResourceID AS resource_id, _ord, timestamp0,
+         coalesce({strip(nt('ProtectionStatus'))} = '1' AND {as_int(nt('EncryptionPercentage'))} = 100, false) AS enabled FROM bitlocker
+  UNION SELECT 'screenLockEnabled', ResourceID, _ord, timestamp0, {flag(nt('IsEnabled'))} AND {flag(nt('IsSecure'))} FROM screensaver
+  UNION SELECT 'autoUpdateEnabled', RESOURCEID, _ord, timestamp0, coalesce({strip(nt('auoptions0'))} = '4', false) FROM windows_update)
+SELECT signal, resource_id, enabled, _ord AS changed_ord, timestamp0 AS scanned_at FROM scans WHERE resource_id IS NOT NULL
+QUALIFY enabled <> lag(enabled) OVER (PARTITION BY signal, resource_id ORDER BY _ord)"""

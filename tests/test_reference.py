@@ -86,6 +86,9 @@ REPORTS = [
     ("delivery_receipts_by_status", "DELIVERY_RECEIPTS_BY_STATUS_SQL"),
     ("undelivered_records", "UNDELIVERED_RECORDS_SQL"),
     ("source_preflight", "SOURCE_PREFLIGHT_SQL"),
+    ("encryption_gaps", "ENCRYPTION_GAPS_SQL"),
+    ("service_outages", "SERVICE_OUTAGES_SQL"),
+    ("software_overlap", "SOFTWARE_OVERLAP_SQL"),
 ]
 
 # Whole runs, checked on the table set with nulls, repeats and repeated keys.

@@ -17,6 +17,7 @@ from fleetcomply.sources.tables import read_raw
 from fleetcomply.streaming.app_lists import current_app_lists, run_app_list_stream
 from fleetcomply.streaming.resumable import run_resumable
 from fleetcomply.streaming.service_pressure import current_pressure, run_pressure_stream
+from fleetcomply.streaming.signal_changes import run_signal_stream, signal_changes
 from rows import assert_same_rows, duck, duck_rows, spark_rows
 
 
@@ -107,3 +108,21 @@ def test_service_pressure_forgets_what_is_too_old(spark, scratch_dir):
         found[keep] = {(r.operation, r.window_start.minute, r.window_start.day): tuple(r)[2:] for r in current_pressure(spark, state).collect()}
     assert found[None] == {("lookup", 5, 1): (2, 0, 1, 0, 0), (None, 0, 1): (1, 1, 0, 0, 1), ("lookup", 5, 4): (2, 0, 0, 2, 0)}
     assert found["1 day"] == found[None] | {("lookup", 5, 1): (1, 0, 0, 0, 0)}
+
+
+def test_signal_changes_are_neither_lost_nor_repeated(spark, odd, scratch_dir):
+    state, sources = f"{scratch_dir}/signals", {}
+    for table in ("bitlocker", "screensaver", "windows_update"):
+        rows = read_raw(spark, odd, table)
+        size = rows.agg(F.max("_ord")).first()[0] // 3 + 1
+        for i in range(3):
+            rows.where(F.floor(F.col("_ord") / size) == i).coalesce(1).write.parquet(f"{scratch_dir}/{table}/part={i}")
+        sources[table] = (f"{scratch_dir}/{table}", rows.schema)
+    assert run_signal_stream(spark, sources, state, max_batches=1) == 1
+    early = signal_changes(spark, state).count()
+    again = read_raw(spark, odd, "bitlocker")  # every row comes a second time after the stop
+    again.coalesce(1).write.parquet(f"{scratch_dir}/bitlocker/part=3")
+    assert run_signal_stream(spark, sources, state) == 3
+    found = spark_rows(signal_changes(spark, state))
+    assert early < len(found)
+    assert_same_rows(found, duck_rows(duck(odd), reference_sql.SIGNAL_CHANGES_SQL))
