@@ -354,3 +354,24 @@ def test_embedding_components(monkeypatch, spark):
         want = (int(linked[i].sum()) - 1, int(component[i])) if i < 150 else (0, i)
         assert got[i] == (*want, want[1] == i)
     assert embedding_dedup.embedding_components(vectors.where("false"), fresh_dir(spark, "t")).count() == 0
+
+
+def test_far_tiles_of_embeddings_are_not_compared(monkeypatch, spark):
+    """In clustered vectors, the vectors sent grow in step with a label, not with its square."""
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 50)
+    rng = np.random.default_rng(4)
+    centres = np.linalg.qr(rng.normal(size=(embedding_dedup.LEADING, embedding_dedup.LEADING)))[0]
+    sent = []
+    for clusters in (4, 8, 16):
+        x = np.repeat(centres[:clusters], 100, axis=0) + rng.normal(size=(clusters * 100, embedding_dedup.LEADING)) * 0.02
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        turn = np.linalg.svd(x - x.mean(axis=0))[2].T
+        leads = spark.createDataFrame([(i, "a", len(v), [*map(float, v), 0.0]) for i, v in enumerate(x @ turn)],
+                                      "id long, label string, size int, lead array<double>")
+        placed = embedding_dedup.place_in_tiles(leads)
+        tiles = {r.id: r.tile for r in placed.collect()}
+        pairs = {(r.a, r.b) for r in embedding_dedup.near_tiles(placed, 0.93).collect()}
+        for i, j in zip(*np.nonzero(x @ x.T >= 0.93)):
+            assert tuple(sorted((tiles[i], tiles[j]))) in pairs
+        sent.append(sum(1 for t in tiles.values() for pair in pairs if t in pair))
+    assert sent[1] < 3 * sent[0] and sent[2] < 3 * sent[1]
