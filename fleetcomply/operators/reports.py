@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcomply.config import DEFAULT_RULES, Rules
-from fleetcomply.functions.rules import matches_signatures, product_state_label, valid_serial
+from fleetcomply.functions.rules import matches_signatures, product_state_enabled, product_state_label, valid_serial
 from fleetcomply.functions.text import non_empty, strip
 from fleetcomply.operators.conform import EXCLUSION_REASONS, conform_child
 from fleetcomply.operators.scope import device_id_set, device_ids
+from fleetcomply.operators.signals import sensor_present
 
 NO_NAME = "(no name)"
 SIX_SIGNALS = ("antivirusEnabled", "passwordManagerEnabled", "autoUpdateEnabled",
@@ -89,6 +90,25 @@ def fleet_compliance_summary(accepted: DataFrame) -> DataFrame:
         F.count_if(all_six).alias("all_six"))
 
 
+UNCONFIRMED_INPUTS = ("d_rid", "d_sense", "av_names", "av_reg_names", "av_reg_rows")
+
+
+def unconfirmed_antivirus(accepted: DataFrame, antivirus: DataFrame) -> DataFrame:
+    """Accepted devices that count as protected only by registered products, none known to be enabled.
+
+    ``accepted`` has the payload fields and the record columns ``UNCONFIRMED_INPUTS``. ``state`` is
+    ``DISABLED`` if that is known of all the device's products, else ``UNKNOWN``.
+    """
+    rows = conform_child(antivirus, {"state": ("product_state0",)}).where("rid IS NOT NULL")
+    enabled = product_state_enabled(F.col("state"))
+    states = rows.groupBy("rid").agg(F.max(F.coalesce(enabled, F.lit(False))).alias("on"),
+                                     F.min(F.coalesce(~enabled, F.lit(False))).alias("off"))
+    no_other_sign = (F.coalesce(F.size("av_names"), F.lit(0)) <= 0) & ~sensor_present(F.col("d_sense"))
+    return (accepted.where(no_other_sign & (F.col("av_reg_rows") > 0)).join(states, F.col("d_rid") == F.col("rid")).where(~F.col("on"))
+            .select("externalId", "personnelId", "alias", F.coalesce("av_reg_names", F.array().cast("array<string>")).alias("products"),
+                    F.when(F.col("off"), F.lit("DISABLED")).otherwise(F.lit("UNKNOWN")).alias("state")))
+
+
 def user_compliance_rollup(accepted: DataFrame) -> DataFrame:
     """Per personnelId: devices, devices meeting the core three and all six signals."""
     def all_true(names):

@@ -615,6 +615,14 @@ def fleet_compliance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fleet_compliance_summary(_accepted_run(spark, tables_dir))
 
 
+def unconfirmed_antivirus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted devices whose antivirus is registered but not known to be enabled."""
+    plan = _plan(spark, tables_dir)
+    records = materialize(plan.records, _run_dir(spark, "records"))
+    tagged = gates.tag_rejections(payload(records, plan.has_services, keep=reports.UNCONFIRMED_INPUTS))
+    return reports.unconfirmed_antivirus(gates.accepted(tagged), read_table(spark, tables_dir, "antivirus_product"))
+
+
 def user_compliance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.user_compliance_rollup(_accepted_run(spark, tables_dir))
 
@@ -706,3 +714,9 @@ def undelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def service_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When the compliance service was in trouble, for how long, and how much traffic it hit."""
     return periods.service_outages(read_table(spark, tables_dir, "service_attempts"))
+
+
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the compliance service lacks, and what it keeps though the current run no longer reports it."""
+    return delivery_log.delivery_reconciliation(read_table(spark, tables_dir, "service_attempts"),
+                                                _gated(spark, _plan(spark, tables_dir)))

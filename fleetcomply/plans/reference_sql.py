@@ -791,3 +791,23 @@ WITH scans AS (
   UNION SELECT 'autoUpdateEnabled', RESOURCEID, _ord, timestamp0, coalesce({strip(nt('auoptions0'))} = '4', false) FROM windows_update)
 SELECT signal, resource_id, enabled, _ord AS changed_ord, timestamp0 AS scanned_at FROM scans WHERE resource_id IS NOT NULL
 QUALIFY enabled <> lag(enabled) OVER (PARTITION BY signal, resource_id ORDER BY _ord)"""
+
+UNCONFIRMED_ANTIVIRUS_SQL = run_ctes(active=True) + f"""
+, labels AS (SELECT ResourceID AS rid, list(DISTINCT {state_label(nt('product_state0'))}) AS labels
+             FROM antivirus_product WHERE ResourceID IS NOT NULL GROUP BY 1)
+SELECT t.externalId, t.personnelId, t.alias, coalesce(r.av_reg_names, []) AS products,
+       CASE WHEN labels = ['DISABLED'] THEN 'DISABLED' ELSE 'UNKNOWN' END AS state
+FROM tagged t JOIN r USING (u_ord, d_ord) JOIN labels ON labels.rid = r.d_rid
+WHERE t.rejection_reason IS NULL AND r.av_names IS NULL AND coalesce({strip('r.d_sense')}, '') = ''
+  AND NOT list_contains(labels, 'ENABLED')"""
+
+DELIVERY_RECONCILIATION_SQL = run_ctes(active=True) + f"""
+, held AS (SELECT {nt('target')} AS id, max(sent_at) AS last_delivered FROM service_attempts
+           WHERE operation = 'deliver' AND http_status < 400 AND {nt('target')} IS NOT NULL GROUP BY 1),
+current AS (SELECT externalId AS id FROM tagged WHERE rejection_reason IS NULL)
+SELECT id AS externalId, 'missing' AS state, NULL::TIMESTAMPTZ AS last_delivered, []::VARCHAR[] AS reasons
+FROM current WHERE id NOT IN (SELECT id FROM held)
+UNION ALL
+SELECT id, 'obsolete', last_delivered, coalesce(
+  (SELECT list_sort(list(DISTINCT rejection_reason)) FROM tagged t WHERE t.externalId = held.id), [])
+FROM held WHERE id NOT IN (SELECT id FROM current)"""

@@ -102,6 +102,8 @@ RUNS = [
     ("fleet_compliance_summary", "FLEET_COMPLIANCE_SUMMARY_SQL"),
     ("user_compliance_rollup", "USER_COMPLIANCE_ROLLUP_SQL"),
     ("department_compliance_gaps", "DEPARTMENT_COMPLIANCE_GAPS_SQL"),
+    ("unconfirmed_antivirus", "UNCONFIRMED_ANTIVIRUS_SQL"),
+    ("delivery_reconciliation", "DELIVERY_RECONCILIATION_SQL"),
 ]
 
 
