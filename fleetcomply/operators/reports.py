@@ -90,13 +90,13 @@ def fleet_compliance_summary(accepted: DataFrame) -> DataFrame:
         F.count_if(all_six).alias("all_six"))
 
 
-UNCONFIRMED_INPUTS = ("d_rid", "d_sense", "av_names", "av_reg_names", "av_reg_rows")
+ANTIVIRUS_INPUTS = ("d_rid", "d_sense", "av_names", "av_reg_names", "av_reg_rows")
 
 
 def unconfirmed_antivirus(accepted: DataFrame, antivirus: DataFrame) -> DataFrame:
     """Accepted devices that count as protected only by registered products, none known to be enabled.
 
-    ``accepted`` has the payload fields and the record columns ``UNCONFIRMED_INPUTS``. ``state`` is
+    ``accepted`` has the payload fields and the record columns ``ANTIVIRUS_INPUTS``. ``state`` is
     ``DISABLED`` if that is known of all the device's products, else ``UNKNOWN``.
     """
     rows = conform_child(antivirus, {"state": ("product_state0",)}).where("rid IS NOT NULL")
@@ -109,6 +109,28 @@ def unconfirmed_antivirus(accepted: DataFrame, antivirus: DataFrame) -> DataFram
                     F.when(F.col("off"), F.lit("DISABLED")).otherwise(F.lit("UNKNOWN")).alias("state")))
 
 
+def rule_change_preview(accepted: DataFrame, software: DataFrame, new: Rules, present: Rules = DEFAULT_RULES) -> DataFrame:
+    """Accepted devices whose antivirus or password-manager verdict would change under ``new`` signature lists.
+
+    ``products`` are the device's installed names that only one of the two lists matches.
+    ``accepted`` has the payload fields and the record columns ``ANTIVIRUS_INPUTS``.
+    """
+    names = conform_child(software, {"name": ("product_name_0",)}).where("rid IS NOT NULL").select("rid", "name")
+    registered = sensor_present(F.col("d_sense")) | F.coalesce(F.col("av_reg_rows") > 0, F.lit(False))
+    parts = []
+    for signal, field, other in (("antivirusEnabled", "antivirus_signatures", registered),
+                                 ("passwordManagerEnabled", "password_manager_signatures", F.lit(False))):
+        matched = names.withColumns({"old": matches_signatures(F.col("name"), getattr(present, field)),
+                                     "new": matches_signatures(F.col("name"), getattr(new, field))}).where("old OR new")
+        devices = matched.groupBy("rid").agg(
+            F.max("old").alias("old"), F.max("new").alias("new"),
+            F.sort_array(F.collect_set(F.when(F.col("old") != F.col("new"), F.col("name")))).alias("products")).where("old != new")
+        parts.append(accepted.where(~other).join(devices, F.col("d_rid") == F.col("rid")).select(
+            "externalId", "personnelId", F.lit(signal).alias("signal"), F.col("old").alias("enabled_before"),
+            F.col("new").alias("enabled_after"), "products"))
+    return parts[0].unionByName(parts[1])
+
+
 def user_compliance_rollup(accepted: DataFrame) -> DataFrame:
     """Per personnelId: devices, devices meeting the core three and all six signals."""
     def all_true(names):

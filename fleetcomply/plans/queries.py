@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcomply.config import DEFAULT_RULES, Rules
 from fleetcomply.functions.rules import (
     external_id,
     is_antivirus_name,
@@ -70,6 +72,10 @@ from fleetcomply.sources.tables import (
     strip_internal,
 )
 
+# Signature lists under review: Defender no longer counts as antivirus, KeePassXC counts as a password manager.
+PROPOSED_RULES = replace(
+    DEFAULT_RULES, antivirus_signatures=tuple(s for s in DEFAULT_RULES.antivirus_signatures if s != "defender"),
+    password_manager_signatures=(*DEFAULT_RULES.password_manager_signatures, "keepassxc"))
 SANDBOX_DOMAINS = ("@corp.example", "@sandbox.corp.example")
 
 
@@ -615,12 +621,22 @@ def fleet_compliance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fleet_compliance_summary(_accepted_run(spark, tables_dir))
 
 
-def unconfirmed_antivirus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted devices whose antivirus is registered but not known to be enabled."""
+def _accepted_with_antivirus_inputs(spark, tables_dir):
+    """Accepted payloads of a full run, with the record columns that decide on antivirus."""
     plan = _plan(spark, tables_dir)
     records = materialize(plan.records, _run_dir(spark, "records"))
-    tagged = gates.tag_rejections(payload(records, plan.has_services, keep=reports.UNCONFIRMED_INPUTS))
-    return reports.unconfirmed_antivirus(gates.accepted(tagged), read_table(spark, tables_dir, "antivirus_product"))
+    return gates.accepted(gates.tag_rejections(payload(records, plan.has_services, keep=reports.ANTIVIRUS_INPUTS)))
+
+
+def unconfirmed_antivirus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted devices whose antivirus is registered but not known to be enabled."""
+    return reports.unconfirmed_antivirus(_accepted_with_antivirus_inputs(spark, tables_dir),
+                                         read_table(spark, tables_dir, "antivirus_product"))
+
+
+def rule_change_preview(spark: SparkSession, tables_dir: str, new: Rules = PROPOSED_RULES) -> DataFrame:
+    """Whose verdict would change under new signature lists, and through which products."""
+    return reports.rule_change_preview(_accepted_with_antivirus_inputs(spark, tables_dir), _software(spark, tables_dir), new)
 
 
 def user_compliance_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -811,3 +811,21 @@ UNION ALL
 SELECT id, 'obsolete', last_delivered, coalesce(
   (SELECT list_sort(list(DISTINCT rejection_reason)) FROM tagged t WHERE t.externalId = held.id), [])
 FROM held WHERE id NOT IN (SELECT id FROM current)"""
+
+_NEW_AV_RE = _sig_re(tuple(s for s in R.antivirus_signatures if s != "defender"))
+_NEW_PM_RE = _sig_re((*R.password_manager_signatures, "keepassxc"))
+
+
+def _verdict_changes(signal: str, old: str, new: str, otherwise: str) -> str:
+    return f"""
+SELECT externalId, personnelId, '{signal}' AS signal, bool_or(old) AS enabled_before, bool_or(new) AS enabled_after,
+       list_sort(list(DISTINCT name) FILTER (WHERE old <> new)) AS products
+FROM (SELECT t.externalId, t.personnelId, i.name, regexp_matches(lower(i.name), '{old}') AS old, regexp_matches(lower(i.name), '{new}') AS new
+      FROM tagged t JOIN r USING (u_ord, d_ord) JOIN sw_items i ON i.rid = r.d_rid
+      WHERE t.rejection_reason IS NULL AND NOT ({otherwise}))
+GROUP BY externalId, personnelId HAVING bool_or(old) <> bool_or(new)"""
+
+
+RULE_CHANGE_PREVIEW_SQL = run_ctes(active=True) + _verdict_changes(
+    "antivirusEnabled", AV_RE, _NEW_AV_RE, f"coalesce({strip('r.d_sense')}, '') <> '' OR r.av_rows > 0"
+) + "\nUNION ALL" + _verdict_changes("passwordManagerEnabled", PM_RE, _NEW_PM_RE, "false")

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from fleetcomply.config import DEFAULT_RULES
 from fleetcomply.plans import queries as q
 from fleetcomply.plans import reference_sql as ref
 from rows import assert_same_rows, duck, duck_rows, spark_rows
@@ -102,6 +103,7 @@ RUNS = [
     ("fleet_compliance_summary", "FLEET_COMPLIANCE_SUMMARY_SQL"),
     ("user_compliance_rollup", "USER_COMPLIANCE_ROLLUP_SQL"),
     ("department_compliance_gaps", "DEPARTMENT_COMPLIANCE_GAPS_SQL"),
+    ("rule_change_preview", "RULE_CHANGE_PREVIEW_SQL"),
     ("unconfirmed_antivirus", "UNCONFIRMED_ANTIVIRUS_SQL"),
     ("delivery_reconciliation", "DELIVERY_RECONCILIATION_SQL"),
 ]
@@ -136,5 +138,9 @@ def test_run_matches_reference_on_odd_rows(spark, odd, odd_duck, job, sql):
     assert_same_rows(actual, duck_rows(odd_duck, getattr(ref, sql)))
 
 
+def test_unchanged_lists_change_no_verdict(spark, odd):
+    assert q.rule_change_preview(spark, odd, DEFAULT_RULES).isEmpty()
+
+
 def test_reference_tables_present():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
