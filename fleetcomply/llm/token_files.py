@@ -107,7 +107,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, *, end_id: in
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
-    name = path if "://" in path or path.startswith("file:") else f"file://{path}"
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)  # without a scheme, it is in Spark's default store
+    name = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
