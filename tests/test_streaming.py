@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fleetcomply.plans import queries as q
@@ -17,7 +18,7 @@ from fleetcomply.sources.tables import read_raw
 from fleetcomply.streaming.app_lists import current_app_lists, run_app_list_stream
 from fleetcomply.streaming.resumable import run_resumable
 from fleetcomply.streaming.service_pressure import current_pressure, run_pressure_stream
-from fleetcomply.streaming.signal_changes import run_signal_stream, signal_changes
+from fleetcomply.streaming.signal_changes import _switches, run_signal_stream, signal_changes
 from rows import assert_same_rows, duck, duck_rows, spark_rows
 
 
@@ -126,3 +127,21 @@ def test_signal_changes_are_neither_lost_nor_repeated(spark, odd, scratch_dir):
     found = spark_rows(signal_changes(spark, state))
     assert early < len(found)
     assert_same_rows(found, duck_rows(duck(odd), reference_sql.SIGNAL_CHANGES_SQL))
+
+
+def test_signal_switches_of_many_devices_are_found_in_one_call():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def switches(*rows):
+        batch = pd.DataFrame(rows, columns=["resource_id", "_ord", "enabled", "micros"]).assign(signal="s")
+        found = pd.concat(_switches(("s", 0), iter([batch]), state))
+        return list(found[["resource_id", "changed_ord", "enabled", "scanned_micros"]].itertuples(index=False, name=None))
+
+    state = State()
+    assert switches((7, 3, True, 30), (8, 1, True, 10), (7, 2, False, 20), (8, 4, True, 40)) == [(7, 3, True, 30)]
+    assert switches((8, 5, False, 50), (7, 2, False, 20), (9, 6, True, 60), (8, 5, False, 50)) == [(8, 5, False, 50)]
+    assert switches((7, 7, False, 70), (9, 8, True, 80)) == [(7, 7, False, 70)]
