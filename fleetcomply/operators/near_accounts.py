@@ -3,6 +3,9 @@
 Two names that differ by one inserted, deleted or replaced character become equal when at most one
 character is left out of each. So every name is indexed under itself and under all its shortened
 forms, and an equi-join on those finds all candidates; no name is compared with all others.
+
+The forms take many times the room of the accounts they come from, which Spark's size estimates
+miss: it would send them whole to every executor, by way of the driver. So both joins ask for a merge.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ def near_accounts(users_c: DataFrame, devices_c: DataFrame) -> DataFrame:
     """
     users = _accounts(users_c, "u_name", "u_domain", "u_ord", "users")
     devices = (_accounts(devices_c, "d_user", "d_domain", "d_ord", "devices")
-               .join(users.select("name"), "name", "left_anti"))
+               .join(users.select("name").hint("merge"), "name", "left_anti"))
     pairs = (_indexed(devices).withColumnRenamed("name", "device_name")
-             .join(_indexed(users).withColumnRenamed("name", "user_name"), ["domain", "form"])
+             .join(_indexed(users).withColumnRenamed("name", "user_name").hint("merge"), ["domain", "form"])
              .where(F.levenshtein("device_name", "user_name", 1) == 1))
     return pairs.select("domain", "device_name", "user_name", "devices", "users").distinct()

@@ -72,6 +72,14 @@ def one_apart(a, b):
     return len(long) - len(short) == 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
 
+def test_near_accounts_are_never_sent_whole(spark, capsys):
+    users = spark.createDataFrame([("anna", "corp", 1)], "u_name string, u_domain string, u_ord long")
+    devices = spark.createDataFrame([("ana", "corp", 1)], "d_user string, d_domain string, d_ord long")
+    near_accounts(users, devices).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_near_accounts_equal_brute_force(spark):
     names = ["".join(p) for n in range(1, 5) for p in itertools.product("aé😀", repeat=n)]
     rng = random.Random(3)
