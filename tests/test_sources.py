@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
 
 from fleetcomply.operators.signals import PAYLOAD_DDL, PAYLOAD_FIELDS
 from fleetcomply.plans import queries as q
+from fleetcomply.sources.export import write_json_lines
 from fleetcomply.sources.files import read_csv_parts, read_roster
 from fleetcomply.sources.snapshot import current_version, upsert, write_snapshot
 from fleetcomply.sources.sql import sql_query
@@ -121,3 +123,10 @@ def test_run_outputs_are_complete(spark, sf0001, scratch_dir):
     assert receipts == result.accepted.count()
     payloads = spark.read.schema(PAYLOAD_DDL).json(out["payloads"])
     assert payloads.count() == result.tagged.count()
+
+
+def test_run_outputs_are_compressed_and_keep_nulls(spark, scratch_dir):
+    write_json_lines(spark.sql("SELECT id, CAST(NULL AS string) AS x FROM range(3)").coalesce(1), f"{scratch_dir}/out")
+    (name,) = [n for n in os.listdir(f"{scratch_dir}/out") if n.startswith("part-")]
+    with gzip.open(f"{scratch_dir}/out/{name}", "rt", encoding="utf-8") as lines:
+        assert lines.read().splitlines() == [f'{{"id":{i},"x":null}}' for i in range(3)]
