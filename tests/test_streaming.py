@@ -16,7 +16,7 @@ from fleetcomply.sources.delivery import ValidatingTransport
 from fleetcomply.sources.registry import load_inventory
 from fleetcomply.sources.tables import read_raw
 from fleetcomply.streaming.app_lists import current_app_lists, run_app_list_stream
-from fleetcomply.streaming.resumable import run_resumable
+from fleetcomply.streaming.resumable import _static_table, run_resumable
 from fleetcomply.streaming.service_pressure import current_pressure, run_pressure_stream
 from fleetcomply.streaming.signal_changes import _switches, run_signal_stream, signal_changes
 from rows import assert_same_rows, duck, duck_rows, spark_rows
@@ -145,3 +145,19 @@ def test_signal_switches_of_many_devices_are_found_in_one_call():
     assert switches((7, 3, True, 30), (8, 1, True, 10), (7, 2, False, 20), (8, 4, True, 40)) == [(7, 3, True, 30)]
     assert switches((8, 5, False, 50), (7, 2, False, 20), (9, 6, True, 60), (8, 5, False, 50)) == [(8, 5, False, 50)]
     assert switches((7, 7, False, 70), (9, 8, True, 80)) == [(7, 7, False, 70)]
+
+
+def test_static_tables_of_a_batched_run_are_not_gathered_in_the_driver(spark, scratch_dir, capsys):
+    table = _static_table(spark.range(5).withColumn("x", F.lit("same text")), f"{scratch_dir}/table")
+    spark.range(3).join(table, "id", "left").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
+def test_app_list_stream_keeps_no_state_that_grows(spark, scratch_dir):
+    schema = "ResourceID long, product_name_0 string, product_version_0 string, _ord long"
+    for i, rows in enumerate([[(1, "b", "1", 5), (1, "a", None, 7)], [(1, "a", None, 2), (1, "b", "1", 9)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/in/part={i}")
+    types = spark.read.parquet(f"{scratch_dir}/in/part=0").schema
+    assert run_app_list_stream(spark, f"{scratch_dir}/in", types, f"{scratch_dir}/out") == 2
+    assert [tuple(a)[:2] for a in current_app_lists(spark, f"{scratch_dir}/out").first().apps] == [("a", "Unknown"), ("b", "1")]
+    assert not os.path.exists(f"{scratch_dir}/out/checkpoint/state")
