@@ -2,13 +2,14 @@
 
 Rows arrive as files in a landing folder, in any order and late rows included; no row
 is dropped for lateness, and first-seen order is the row's arrival position ``_ord``,
-not its scan time. The stream keeps one state entry per distinct (device, name,
-version) with the smallest ``_ord`` seen, in Spark's checkpointed state store; the
-aggregation is keyed by all three, so a device with a tenth of all rows still spreads
-over every partition. Each micro-batch appends its changed entries to an updates
-folder (one sub-folder per batch id, overwritten if the batch is replayed), so a
+not its scan time. Each micro-batch finds the smallest ``_ord`` of every distinct (device,
+name, version) among its own rows; the aggregation is keyed by all three, so a device with
+a tenth of all rows still spreads over every partition. It writes these entries to an
+updates folder (one sub-folder per batch id, overwritten if the batch is replayed), so a
 restart resumes from the checkpoint without losing or double-counting rows.
-``current_app_lists`` folds the updates into one ordered list per device at any time.
+``current_app_lists`` folds the updates into one ordered list per device at any time. The
+smallest of the smallest is the first, so the stream needs no state of its own, and a batch
+costs as much as its rows, however many came before.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ def _items(rows: DataFrame, rules: Rules) -> DataFrame:
                     .alias("version")))
 
 
+def _firsts(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("rid", "name", "version").agg(F.min("first").alias("first"))
+
+
 def run_app_list_stream(spark: SparkSession, source: str, schema: StructType,
                         state_dir: str, *, files_per_trigger: int = 1,
                         max_batches: int | None = None, rules: Rules = DEFAULT_RULES) -> int:
@@ -46,15 +51,12 @@ def run_app_list_stream(spark: SparkSession, source: str, schema: StructType,
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source))
-    firsts = (_items(stream, rules).groupBy("rid", "name", "version")
-              .agg(F.min("_ord").alias("first")))
-    return write_updates(firsts, state_dir, max_batches)
+    return write_updates(_items(stream, rules).withColumnRenamed("_ord", "first"), state_dir, max_batches, _firsts)
 
 
 def current_app_lists(spark: SparkSession, state_dir: str) -> DataFrame:
     """resource_id and apps: each device's first-seen distinct (name, version) list."""
-    updates = spark.read.parquet(f"{state_dir}/updates").drop("batch")
-    firsts = updates.groupBy("rid", "name", "version").agg(F.min("first").alias("first"))
+    firsts = _firsts(spark.read.parquet(f"{state_dir}/updates"))
     return firsts.groupBy("rid").agg(
         F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(),
                                            F.struct("first", "name", "version")))).alias("_l")
