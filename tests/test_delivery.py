@@ -142,3 +142,19 @@ def test_lookup_statuses_builds_the_personnel_table(spark, scratch_dir):
     got = {r.email: (r.employment_status, r.lookup_error) for r in table.collect()}
     assert got == {"ann@x.example": ("CURRENT_EMPLOYEE", False), "gone@x.example": (None, False),
                    "locked@x.example": (None, True)}
+
+
+def test_sending_tasks_hold_few_records_at_a_time(spark, scratch_dir, monkeypatch):
+    def count_records(transport, policy):
+        def sizes(batches):
+            for i, batch in enumerate(batches):
+                yield batch[["externalId", "personnelId", "alias"]].head(1).assign(
+                    part=0, seq=i, ok=True, status=200, attempts=len(batch), error=None)[dv.RECEIPT_DDL.replace(",", "").split()[::2]]
+        return sizes
+
+    usual = spark.conf.get(dv.BATCH_CONF)
+    monkeypatch.setattr(dv, "_sender", count_records)
+    records = spark.range(1200).select(*[F.col("id").cast("string").alias(c) for c in ("externalId", "personnelId", "alias")])
+    held = dv.deliver(spark, records, dv.ValidatingTransport(), f"{scratch_dir}/sizes", parallelism=1)
+    assert sorted(r.attempts for r in held.collect()) == [200, 500, 500]
+    assert spark.conf.get(dv.BATCH_CONF) == usual
