@@ -17,7 +17,7 @@ from fleetcomply.sources.registry import load_inventory
 from fleetcomply.sources.tables import read_raw
 from fleetcomply.streaming.app_lists import current_app_lists, run_app_list_stream
 from fleetcomply.streaming.resumable import _static_table, run_resumable
-from fleetcomply.streaming.service_pressure import current_pressure, run_pressure_stream
+from fleetcomply.streaming.service_pressure import COUNTS, _added, current_pressure, run_pressure_stream
 from fleetcomply.streaming.signal_changes import _switches, run_signal_stream, signal_changes
 from rows import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -161,3 +161,19 @@ def test_app_list_stream_keeps_no_state_that_grows(spark, scratch_dir):
     assert run_app_list_stream(spark, f"{scratch_dir}/in", types, f"{scratch_dir}/out") == 2
     assert [tuple(a)[:2] for a in current_app_lists(spark, f"{scratch_dir}/out").first().apps] == [("a", "Unknown"), ("b", "1")]
     assert not os.path.exists(f"{scratch_dir}/out/checkpoint/state")
+
+
+def test_service_pressure_remembers_a_row_in_one_bit():
+    class State:
+        exists, get, hasTimedOut = False, None, False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def added(*places):
+        rows = pd.DataFrame({"place": places, "operation": None, "sent_micros": 5, "window_micros": 0} | dict.fromkeys(COUNTS, 1))
+        return pd.concat(_added((0,), iter([rows]), state))["requests"].sum()
+
+    state = State()
+    assert [added(*range(9000), 3), added(8999, 9000), added(9000)] == [9000, 1, 0]
+    assert len(state.get[0]) == 2048
