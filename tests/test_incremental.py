@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,23 @@ def test_pages_hold_all_rows_and_stay_small(spark, odd):
     assert_same_rows(spark_rows(back), spark_rows(software.where("resource_id IS NOT NULL").distinct()))
 
 
+def test_rows_are_shuffled_once_to_their_pages(spark, capsys):
+    rows = spark.createDataFrame([(1, "a", 5), (1, "b", 3), (1, "c", 1200), (2, "d", 4), (1, "e", None), (None, "f", 6)],
+                                 "resource_id bigint, name string, _ord bigint")
+    ids = spark.createDataFrame([(1,), (1,), (None,)], "rid bigint")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many ids to broadcast
+    try:
+        pages = nested_pages(rows, ids)
+        pages.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len([names for names in shuffled if re.search(r"(row|rows|buf)#", names)]) == 1
+    found = {(r.resource_id, r.page): [json.loads(row)["name"] for row in r.rows] for r in pages.collect()}
+    assert found == {(1, 0): ["b", "a"], (1, 1): ["c"], (1, None): ["e"]}
+
+
 def test_nested_records_cover_every_child_table(spark, sf0001):
     counts = {r.table: r.n for r in q.nest_record(spark, sf0001).groupBy("table").agg(F.count_distinct("resource_id").alias("n")).collect()}
     assert len(counts) == 8 and min(counts.values()) > 0
